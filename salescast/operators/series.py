@@ -74,6 +74,18 @@ def pack_series(
     ).where(F.col("n") > 0)
 
 
+def spread(packed: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition packed series by key ahead of model fitting.
+
+    Packed rows are small in bytes but costly to fit, so adaptive execution
+    would merge them into very few tasks. An explicit partition count keeps
+    every core busy: by default twice the cluster's default parallelism.
+    """
+    if partitions is None:
+        partitions = max(2 * packed.sparkSession.sparkContext.defaultParallelism, 2)
+    return packed.repartition(partitions, *keys)
+
+
 def unpack_series(packed: DataFrame, keys: list[str], arrays: dict[str, str] | None = None) -> DataFrame:
     """Long frame from packed rows: ``keys..., ds, <arrays>``.
 
