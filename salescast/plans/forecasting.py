@@ -20,7 +20,6 @@ from salescast.operators.series import spread, train_length, unpack_series
 from salescast.sources.sinks import reliable_checkpoint
 from salescast.plans.study import CUTOFF, HORIZON, ITEM_KEYS, SEASON, packed_item_series
 
-CUTOFF_DATE = F.to_date(F.lit(CUTOFF + "-01"))
 
 
 def split_items(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON) -> DataFrame:
