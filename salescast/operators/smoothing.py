@@ -318,6 +318,11 @@ def forecast_arrays(model: str, horizon: int) -> Column:
     if model == "holt":
         fit = F.col("holt")
         return F.array(*[fit["level"] + F.lit(float(h)) * fit["trend"] for h in range(1, horizon + 1)])
+    if model == "hw":
+        fit = F.col("hw")
+        return F.array(
+            *[fit["level"] + F.lit(float(h)) * fit["trend"] + F.element_at(fit["season"], h) for h in range(1, horizon + 1)]
+        )
     raise ValueError(f"unknown model {model}")
 
 

@@ -14,11 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.stats import Z80, Z95
-from salescast.operators import evaluate, smoothing
+from salescast.operators import evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
 from salescast.operators.series import spread, train_length, unpack_series
 from salescast.sources.sinks import reliable_checkpoint
-from salescast.plans.study import CUTOFF, HORIZON, ITEM_KEYS, SEASON, packed_item_series
+from salescast.plans.study import (
+    CUTOFF,
+    HORIZON,
+    ITEM_KEYS,
+    SEASON,
+    STORE_KEYS,
+    packed_item_series,
+    packed_store_series,
+)
 
 
 
@@ -317,3 +325,83 @@ def kpss_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary differences each item's training series needs, by KPSS at 5%."""
     split = split_items(spark, data_dir).where(F.col("n_train") >= smoothing.SES_MIN_LENGTH)
     return split.select("item_id", evaluate.kpss_order(F.col("y_train")).alias("k")).select("item_id", "k.d", "k.kpss_stat")
+
+
+# -- Holt-Winters -----------------------------------------------------------
+
+SPLIT_COLUMNS = ["start", "n", "n_train", "y_train", "y_test"]
+
+
+def _fit_hw(split: DataFrame, keys: list[str], params: tuple[float, float, float] | None = None) -> DataFrame:
+    """Holt-Winters fits of the split rows, stored (one row per series)."""
+    fitted = seasonal.fit_holt_winters(split, keys, "y_train", SEASON, params=params, carry=SPLIT_COLUMNS)
+    return reliable_checkpoint(fitted)
+
+
+def _hw_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
+    rows = smoothing.forecast_rows(fitted, keys, "hw", HORIZON, _origin())
+    return rows.select(*keys, "ds", "h", "yhat", F.col("hw")["sse"].alias("sse"))
+
+
+def holt_winters_fixed_forecast(
+    spark: SparkSession, data_dir: str, alpha: float = 0.5, beta: float = 0.1, gamma: float = 0.1
+) -> DataFrame:
+    """Additive Holt-Winters with given parameters and least-squares initial states."""
+    return _hw_rows(_fit_hw(split_items(spark, data_dir), ITEM_KEYS, (alpha, beta, gamma)), ITEM_KEYS)
+
+
+def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive Holt-Winters estimated per item on its training months."""
+    return _hw_rows(_fit_hw(split_items(spark, data_dir), ITEM_KEYS), ITEM_KEYS)
+
+
+def split_stores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+    """Packed restaurant series split at the cutoff, spread and stored."""
+    packed = packed_store_series(spark, data_dir)
+    n_train = train_length(cutoff)
+    split = packed.select("store_id", "start", "n", "y", n_train.alias("n_train")).select(
+        "*",
+        F.when(F.col("n_train") > 0, F.slice("y", F.lit(1), F.col("n_train"))).alias("y_train"),
+        F.slice("y", F.col("n_train") + 1, F.lit(horizon)).alias("y_test"),
+    )
+    return reliable_checkpoint(spread(split, STORE_KEYS))
+
+
+def store_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive Holt-Winters per restaurant over 2018-01 to 2021-09."""
+    return _hw_rows(_fit_hw(split_stores(spark, data_dir), STORE_KEYS), STORE_KEYS)
+
+
+MODEL_ORDER = ["ses", "holt", "holt_winters"]
+
+
+def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Per item, the simplest of SES, Holt and Holt-Winters within 5% of the best RMSE.
+
+    All three fits read the same stored split; their test RMSEs are joined
+    on the item key (one row per item on each side) and compared in place.
+    """
+    split = split_items(spark, data_dir)
+    both = _scored(_fit_both(split)).select(
+        "item_id",
+        F.col("acc_ses")["rmse"].alias("rmse_ses"),
+        F.col("acc_holt")["rmse"].alias("rmse_holt"),
+    )
+    hw = _fit_hw(split, ITEM_KEYS)
+    hw_test = F.slice(smoothing.forecast_arrays("hw", HORIZON), F.lit(1), F.size("y_test"))
+    hw_rmse = hw.select(
+        "item_id", evaluate.accuracy(F.col("y_test"), hw_test, F.col("y_train"), SEASON)["rmse"].alias("rmse_holt_winters")
+    )
+    scores = both.join(hw_rmse, "item_id", "left")
+    rmses = [F.col(f"rmse_{m}") for m in MODEL_ORDER]
+    best = F.least(*rmses)
+    limit = best * F.lit(1.0 + tolerance)
+    choice = F.lit(None).cast("string")
+    chosen_rmse = F.lit(None).cast("double")
+    for m, r in reversed(list(zip(MODEL_ORDER, rmses))):
+        ok = r.isNotNull() & (r <= limit)
+        choice = F.when(ok, F.lit(m)).otherwise(choice)
+        chosen_rmse = F.when(ok, r).otherwise(chosen_rmse)
+    return scores.select(
+        "item_id", choice.alias("model"), chosen_rmse.alias("rmse"), best.alias("best_rmse")
+    ).where(F.col("model").isNotNull())
