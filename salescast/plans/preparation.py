@@ -132,6 +132,11 @@ SELECT
     AS clean_rows
 """
 
+STREAMING_SALES_AUDIT_SQL = f"""
+SELECT total_sales, null_dates, min_date, max_date, invalid_item_id, invalid_item_count, clean_rows
+FROM ({SALES_AUDIT_SQL}) a
+"""
+
 MONTHS_OBSERVED_SQL = f"""
 SELECT item_id, CAST(count(*) AS BIGINT) AS months_observed
 FROM ({ITEM_MONTHS_SQL}) m GROUP BY item_id
