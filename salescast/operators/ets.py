@@ -1,0 +1,304 @@
+"""Automatic exponential smoothing (additive errors) per series, by AICc.
+
+Candidates, written ETS(error, trend, season):
+
+    ETS(A,N,N)  ETS(A,A,N)  ETS(A,Ad,N)  ETS(A,N,A)  ETS(A,A,A)  ETS(A,Ad,A)
+
+State recursion (phi = 1 without damping, b = 0 without trend, s = 0
+without season)::
+
+    e_t = y_t - (l_(t-1) + phi b_(t-1) + s_(t-m))
+    l_t = l_(t-1) + phi b_(t-1) + alpha e_t
+    b_t = phi b_(t-1) + beta e_t
+    s_t = s_(t-m) + gamma e_t
+    yhat_(n+h) = l_n + (phi + ... + phi^h) b_n + s_(n+h-m)
+
+Bounds: 0.0001 <= alpha <= 0.9999, 0.0001 <= beta <= alpha,
+0.0001 <= gamma <= 1 - alpha, 0.8 <= phi <= 0.98. For fixed parameters the
+errors are affine in the initial states, which therefore follow by least
+squares (seasonal ones summing to zero); the parameters are searched on a
+coarse grid refined by shrinking steps along each axis. Each candidate is
+scored by the Gaussian log-likelihood of its one-step errors, and the one
+with the lowest AICc wins; a model is only a candidate when the series has
+more than k + 4 points (k counts parameters, initial states and the error
+variance). Multiplicative forms are not among the candidates.
+
+Like Holt-Winters, fitting runs in ``mapInPandas``: each Arrow batch of
+packed series is fitted with NumPy, vectorised across series and
+parameter candidates.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+P_MIN = 0.0001
+P_MAX = 0.9999
+PHI_MIN = 0.8
+PHI_MAX = 0.98
+
+CANDIDATES = [("N", "N"), ("A", "N"), ("Ad", "N"), ("N", "A"), ("A", "A"), ("Ad", "A")]
+COARSE = {
+    "alpha": [P_MIN, 0.05, 0.15, 0.3, 0.5, 0.7, 0.9, P_MAX],
+    "beta": [P_MIN, 0.01, 0.05, 0.2, 0.5],
+    "gamma": [P_MIN, 0.05, 0.2, 0.5, 0.9],
+    "phi": [0.8, 0.9, 0.98],
+}
+ZOOM_STEPS = [0.05, 0.02, 0.008, 0.003, 0.001, 0.0004, 0.00015]
+CHUNK = 128
+
+
+def model_name(trend: str, season: str) -> str:
+    return f"ETS(A,{trend},{season})"
+
+
+def _active(trend: str, season: str) -> list[str]:
+    names = ["alpha"]
+    if trend != "N":
+        names.append("beta")
+    if season != "N":
+        names.append("gamma")
+    if trend == "Ad":
+        names.append("phi")
+    return names
+
+
+def _feasible(p: np.ndarray) -> np.ndarray:
+    """Clip parameter arrays (..., 4: alpha, beta, gamma, phi) into bounds."""
+    a = np.clip(p[..., 0], P_MIN, P_MAX)
+    b = np.clip(p[..., 1], P_MIN, a)
+    g = np.clip(p[..., 2], P_MIN, np.maximum(1.0 - a, P_MIN))
+    f = np.clip(p[..., 3], PHI_MIN, PHI_MAX)
+    return np.stack([a, b, g, f], axis=-1)
+
+
+def ets_least_squares(y: np.ndarray, par: np.ndarray, m: int, trend: str, season: str) -> dict[str, np.ndarray]:
+    """SSE, end states and forecasts helpers for every series and candidate.
+
+    ``y`` is (S, n); ``par`` is (S, K, 4) holding alpha, beta, gamma, phi.
+    """
+    S, n = y.shape
+    K = par.shape[1]
+    has_b = trend != "N"
+    has_s = season != "N"
+    p = 1 + int(has_b) + (m if has_s else 0)
+    C = p + 1
+    level = np.zeros((S, K, C))
+    slope = np.zeros((S, K, C))
+    ring = np.zeros((S, K, C, m if has_s else 1))
+    level[:, :, 1] = 1.0
+    col = 2
+    if has_b:
+        slope[:, :, col] = 1.0
+        col += 1
+    if has_s:
+        for k in range(m):
+            ring[:, :, col + k, k] = 1.0
+    a = par[:, :, 0][:, :, None]
+    b = par[:, :, 1][:, :, None]
+    g = par[:, :, 2][:, :, None]
+    phi = (par[:, :, 3] if trend == "Ad" else np.ones((S, K)))[:, :, None]
+    gram = np.zeros((S, K, p, p))
+    cross = np.zeros((S, K, p))
+    sq = np.zeros((S, K))
+    for t in range(n):
+        pos = t % m if has_s else 0
+        damped = phi * slope if has_b else 0.0
+        seas = ring[:, :, :, pos] if has_s else 0.0
+        e = -(level + damped + seas)
+        e[:, :, 0] += y[:, t][:, None]
+        base = e[:, :, 0]
+        unit = e[:, :, 1:]
+        sq += base * base
+        cross += unit * base[:, :, None]
+        gram += unit[:, :, :, None] * unit[:, :, None, :]
+        level = level + damped + a * e
+        if has_b:
+            slope = damped + b * e
+        if has_s:
+            ring[:, :, :, pos] = ring[:, :, :, pos] + g * e
+    if has_s:
+        Tm = np.zeros((p, p - 1))
+        Tm[: p - 1, : p - 1] = np.eye(p - 1)
+        first_season = p - m
+        Tm[p - 1, first_season:] = -1.0
+    else:
+        Tm = np.eye(p)
+    q = Tm.shape[1]
+    gz = np.einsum("ip,skpq,qj->skij", Tm.T, gram, Tm, optimize=True)
+    cz = np.einsum("ip,skp->ski", Tm.T, cross, optimize=True)
+    scale = np.maximum(np.einsum("skii->sk", gz) / q, 1e-12)
+    z = -np.linalg.solve(gz + 1e-10 * scale[:, :, None, None] * np.eye(q), cz[..., None])[..., 0]
+    sse = np.maximum(sq + np.einsum("ski,ski->sk", cz, z), 0.0)
+    x = np.einsum("pi,ski->skp", Tm, z)
+    coef = np.concatenate([np.ones((S, K, 1)), x], axis=2)
+    out = {
+        "sse": sse,
+        "level": np.einsum("skc,skc->sk", level, coef),
+        "trend": np.einsum("skc,skc->sk", slope, coef) if has_b else np.zeros((S, K)),
+        "phi": phi[:, :, 0],
+    }
+    if has_s:
+        end_ring = np.einsum("skcm,skc->skm", ring, coef)
+        out["season"] = end_ring[:, :, [(n + j) % m for j in range(m)]]
+    else:
+        out["season"] = np.zeros((S, K, m))
+    return out
+
+
+def _coarse_grid(trend: str, season: str) -> np.ndarray:
+    names = _active(trend, season)
+    fixed = {"alpha": 0.5, "beta": P_MIN, "gamma": P_MIN, "phi": PHI_MAX}
+    rows = []
+    for combo in itertools.product(*[COARSE[k] for k in names]):
+        values = dict(fixed, **dict(zip(names, combo)))
+        if values["beta"] > values["alpha"] or values["gamma"] > 1 - values["alpha"] + 1e-12:
+            continue
+        rows.append([values["alpha"], values["beta"], values["gamma"], values["phi"]])
+    return _feasible(np.unique(np.array(rows), axis=0))
+
+
+def ets_search(y: np.ndarray, m: int, trend: str, season: str) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Least-squares parameters of one ETS form for every series in ``y``."""
+    S = y.shape[0]
+    grid = _coarse_grid(trend, season)
+    par = np.broadcast_to(grid, (S,) + grid.shape).copy()
+    fit = ets_least_squares(y, par, m, trend, season)
+    rows = np.arange(S)
+    best = np.argmin(fit["sse"], axis=1)
+    cur = par[rows, best]
+    cur_sse = fit["sse"][rows, best]
+    axes = [i for i, k in enumerate(["alpha", "beta", "gamma", "phi"]) if k in _active(trend, season)]
+    moves = [np.zeros(4)]
+    for i in axes:
+        for sign in (-1.0, 1.0):
+            v = np.zeros(4)
+            v[i] = sign
+            moves.append(v)
+    moves = np.array(moves)
+    for step in ZOOM_STEPS:
+        for _ in range(2):
+            cand = _feasible(cur[:, None, :] + step * moves[None, :, :])
+            f = ets_least_squares(y, cand, m, trend, season)
+            k = np.argmin(f["sse"], axis=1)
+            better = f["sse"][rows, k] < cur_sse
+            cur = np.where(better[:, None], cand[rows, k], cur)
+            cur_sse = np.where(better, f["sse"][rows, k], cur_sse)
+    final = ets_least_squares(y, cur[:, None, :], m, trend, season)
+    return cur, {k: v[:, 0] for k, v in final.items()}
+
+
+def n_parameters(trend: str, season: str, m: int) -> int:
+    """Smoothing parameters, free initial states and the error variance."""
+    k = len(_active(trend, season))
+    k += 1 + (1 if trend != "N" else 0) + (m - 1 if season != "N" else 0)
+    return k + 1
+
+
+def information(sse: np.ndarray, n: int, k: int) -> dict[str, np.ndarray]:
+    """Gaussian log-likelihood, AIC, AICc and BIC of additive-error fits."""
+    safe = np.maximum(sse, 1e-300)
+    loglik = -0.5 * n * (np.log(2 * math.pi * safe / n) + 1)
+    aic = -2 * loglik + 2 * k
+    aicc = aic + 2 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else np.full_like(aic, np.inf)
+    bic = aic + k * (math.log(n) - 2)
+    return {"loglik": loglik, "aic": aic, "aicc": aicc, "bic": bic}
+
+
+def auto_ets(y: np.ndarray, m: int, horizon: int) -> list[dict]:
+    """Best additive-error ETS form by AICc and its forecasts, per series."""
+    S, n = y.shape
+    best: list[dict | None] = [None] * S
+    for trend, season in CANDIDATES:
+        k = n_parameters(trend, season, m)
+        if season != "N" and n < 2 * m:
+            continue
+        if n <= k + 4:
+            continue
+        par, fit = ets_search(y, m, trend, season)
+        info = information(fit["sse"], n, k)
+        for i in range(S):
+            score = info["aicc"][i]
+            if best[i] is not None and not score < best[i]["aicc"]:
+                continue
+            phi = fit["phi"][i]
+            damp = np.cumsum(phi ** np.arange(1, horizon + 1)) if trend != "N" else np.zeros(horizon)
+            season_part = fit["season"][i][[(h - 1) % m for h in range(1, horizon + 1)]]
+            yhat = fit["level"][i] + damp * fit["trend"][i] + season_part
+            best[i] = {
+                "model": model_name(trend, season),
+                "alpha": float(par[i, 0]),
+                "beta": float(par[i, 1]) if trend != "N" else None,
+                "gamma": float(par[i, 2]) if season != "N" else None,
+                "phi": float(phi) if trend == "Ad" else None,
+                "sse": float(fit["sse"][i]),
+                "loglik": float(info["loglik"][i]),
+                "aic": float(info["aic"][i]),
+                "aicc": float(score),
+                "bic": float(info["bic"][i]),
+                "yhat": [float(v) for v in yhat],
+            }
+    return best
+
+
+ETS_FIT_TYPE = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("alpha", T.DoubleType()),
+        T.StructField("beta", T.DoubleType()),
+        T.StructField("gamma", T.DoubleType()),
+        T.StructField("phi", T.DoubleType()),
+        T.StructField("sse", T.DoubleType()),
+        T.StructField("loglik", T.DoubleType()),
+        T.StructField("aic", T.DoubleType()),
+        T.StructField("aicc", T.DoubleType()),
+        T.StructField("bic", T.DoubleType()),
+        T.StructField("yhat", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def fit_auto_ets(
+    packed: DataFrame,
+    keys: list[str],
+    y: str,
+    horizon: int,
+    period: int = 12,
+    min_length: int = 7,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """Add struct ``ets`` (chosen form, parameters, criteria, forecasts)."""
+    from salescast.plans.runtime import ensure_package_on_workers
+
+    ensure_package_on_workers(packed.sparkSession)
+    passed = keys + (carry or [])
+    schema = T.StructType([packed.schema[c] for c in passed] + [T.StructField("ets", ETS_FIT_TYPE)])
+    source = packed.select(*passed, packed[y].alias("_y")).where(f"size(_y) >= {int(min_length)}")
+
+    def run(batches):
+        for pdf in batches:
+            yield _fit_frame(pdf, passed, horizon, period)
+
+    return source.mapInPandas(run, schema)
+
+
+def _fit_frame(pdf: pd.DataFrame, passed: list[str], horizon: int, period: int) -> pd.DataFrame:
+    fits: list[dict | None] = [None] * len(pdf)
+    if len(pdf):
+        lengths = pdf["_y"].map(len).to_numpy()
+        for n in np.unique(lengths):
+            where = np.flatnonzero(lengths == n)
+            for start in range(0, len(where), CHUNK):
+                part = where[start : start + CHUNK]
+                y = np.stack([np.asarray(pdf["_y"].iat[i], dtype=float) for i in part])
+                for j, fit in zip(part, auto_ets(y, period, horizon)):
+                    fits[j] = fit
+    out = {c: pdf[c].to_numpy() for c in passed}
+    out["ets"] = fits
+    return pd.DataFrame(out)

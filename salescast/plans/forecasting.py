@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.stats import Z80, Z95
-from salescast.operators import evaluate, seasonal, smoothing
+from salescast.operators import ets, evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
-from salescast.operators.series import spread, train_length, unpack_series
+from salescast.operators.series import centred_average, spread, train_length, unpack_series
 from salescast.sources.sinks import reliable_checkpoint
 from salescast.plans.study import (
     CUTOFF,
@@ -405,3 +405,51 @@ def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05)
     return scores.select(
         "item_id", choice.alias("model"), chosen_rmse.alias("rmse"), best.alias("best_rmse")
     ).where(F.col("model").isNotNull())
+
+
+# -- Automatic ETS and the moving-average model ---------------------------------
+
+
+def _ets_rows(fitted: DataFrame, keys: list[str], origin: Column, skip: int = 0) -> DataFrame:
+    """Long rows of ``ets.yhat`` from the month after ``origin``, dropping ``skip`` leading steps."""
+    rows = fitted.where(F.col("ets").isNotNull()).select(
+        *keys, origin.alias("_origin"), F.col("ets"), F.posexplode(F.col("ets")["yhat"]).alias("_pos", "yhat")
+    )
+    step = F.col("_pos") + 1
+    return rows.where(step > skip).select(
+        *keys,
+        F.add_months(F.col("_origin"), step).alias("ds"),
+        (step - skip).cast("int").alias("h"),
+        F.col("ets")["model"].alias("model"),
+        "yhat",
+        F.col("ets")["aicc"].alias("aicc"),
+    )
+
+
+def auto_ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive-error ETS form chosen by AICc per item; three-month forecasts."""
+    split = split_items(spark, data_dir)
+    fitted = reliable_checkpoint(
+        ets.fit_auto_ets(split, ITEM_KEYS, "y_train", HORIZON, SEASON, carry=["start", "n_train"])
+    )
+    return _ets_rows(fitted, ITEM_KEYS, _origin())
+
+
+def ma_forecast(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Centred moving average of the training months, forecast by automatic ETS.
+
+    The centred average has no value for the last order // 2 training
+    months, so its forecast starts that many months earlier; those steps
+    are dropped and the rows kept cover the same test months as the other
+    models.
+    """
+    half = order // 2
+    split = split_items(spark, data_dir)
+    smoothed = split.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), order)).withColumn(
+        "y_ma", F.slice(F.col("_ma"), F.lit(half + 1), F.greatest(F.col("n_train") - 2 * half, F.lit(0)))
+    )
+    fitted = reliable_checkpoint(
+        ets.fit_auto_ets(smoothed, ITEM_KEYS, "y_ma", HORIZON + half, SEASON, carry=["start", "n_train"])
+    )
+    origin = F.add_months(F.col("start"), F.col("n_train") - 1 - half)
+    return _ets_rows(fitted, ITEM_KEYS, origin, skip=half)
