@@ -1,0 +1,509 @@
+"""Automatic seasonal ARIMA per series: differencing, exhaustive order search, exact likelihood.
+
+For each training series y (period m = 12):
+
+1. D = 1 when the series has more than 2m points and the strength of its
+   periodic STL season exceeds 0.64; then d <= 2 from repeated KPSS level
+   tests at 5% on the seasonally differenced series.
+2. Every order with p, q <= min(5, n / 3), P, Q <= min(2, n / (3m)) and
+   p + q + P + Q <= 5 is fitted, each with and without a constant when
+   d + D <= 1 (a mean when d + D = 0, a drift when it is 1).
+3. The differenced series w follows the multiplicative ARMA
+   phi(B) Phi(B^m) (w - mu) = theta(B) Theta(B^m) e. Its exact Gaussian
+   log-likelihood comes from the Cholesky factor of the n x n covariance
+   of w (exact autocovariances of the ARMA model); sigma^2 and mu are profiled
+   out in closed form. Coefficients are searched through partial
+   autocorrelations (tanh of free values), so every candidate is
+   stationary and invertible; all orders of a series are searched together
+   by a shrinking-step pattern search, and fits with a characteristic root
+   of modulus under 1.01 are rejected. The lowest AICc wins.
+4. Forecasts are the exact conditional means given the observed w, with
+   conditional covariances, integrated back through the differencing.
+
+Fitting runs in ``mapInPandas``, vectorised with NumPy across the series of
+a batch that share their length and differencing.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+MAX_ORDER = 5
+ROUNDS = 22
+ROOT_LIMIT = 1.01
+# Free values are kept where tanh stays below 0.99 in magnitude.
+U_LIMIT = 2.65
+CHUNK = 64
+
+
+# -- differencing ----------------------------------------------------------
+
+
+def _kpss_stat(x: np.ndarray) -> float | None:
+    n = len(x)
+    e = x - x.mean()
+    if n < 2 or float(e @ e) <= 1e-12 * max(1.0, float(x @ x)):
+        return None
+    lags = int(math.floor(3 * math.sqrt(n) / 13))
+    s2 = (e @ e) / n + 2 / n * sum((1 - k / (lags + 1)) * float(e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    if s2 <= 0:
+        return None
+    return float((np.cumsum(e) ** 2).sum() / (n * n * s2))
+
+
+def ordinary_differences(x: np.ndarray, critical: float = 0.463, max_d: int = 2) -> int:
+    d = 0
+    cur = x
+    while d < max_d:
+        stat = _kpss_stat(cur)
+        if stat is None or stat <= critical:
+            break
+        cur = np.diff(cur)
+        d += 1
+    return d
+
+
+def seasonal_differences(x: np.ndarray, m: int, threshold: float = 0.64) -> int:
+    from salescast.operators.decompose import stl_matrices
+
+    n = len(x)
+    if n <= 2 * m:
+        return 0
+    ms, mt = stl_matrices(n, m)
+    season = x @ ms
+    trend = x @ mt
+    remainder = x - season - trend
+    denom = np.var(remainder + season)
+    if denom <= 1e-12 * max(1.0, float(x @ x) / n):
+        return 0
+    strength = max(0.0, 1.0 - np.var(remainder) / denom)
+    return int(strength > threshold)
+
+
+def difference(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    out = np.asarray(x, dtype=float)
+    for _ in range(D):
+        out = out[m:] - out[:-m]
+    for _ in range(d):
+        out = np.diff(out)
+    return out
+
+
+# -- ARMA pieces -------------------------------------------------------------
+
+
+def _from_partials(u: np.ndarray) -> np.ndarray:
+    """AR coefficients (phi_1..phi_k, w_t = sum phi_i w_(t-i)) from free values (..., k)."""
+    r = np.tanh(u)
+    k = r.shape[-1]
+    phi = np.zeros_like(r)
+    for j in range(k):
+        prev = phi[..., :j].copy()
+        phi[..., j] = r[..., j]
+        if j:
+            phi[..., :j] = prev - r[..., j : j + 1] * prev[..., ::-1]
+    return phi
+
+
+def _expand(nonseasonal: np.ndarray, seasonal: np.ndarray, m: int, sign: float) -> np.ndarray:
+    """Coefficients of the product polynomial, as phi_i (sign=+1) or theta_i (sign=-1)."""
+    lead = np.ones(nonseasonal.shape[:-1] + (1,))
+    a = np.concatenate([lead, -nonseasonal], axis=-1)
+    P = seasonal.shape[-1]
+    b = np.zeros(seasonal.shape[:-1] + (P * m + 1,))
+    b[..., 0] = 1.0
+    for i in range(P):
+        b[..., (i + 1) * m] = -seasonal[..., i]
+    out = np.zeros(a.shape[:-1] + (a.shape[-1] + b.shape[-1] - 1,))
+    for i in range(a.shape[-1]):
+        out[..., i : i + b.shape[-1]] += a[..., i : i + 1] * b
+    return -out[..., 1:] if sign > 0 else out[..., 1:]
+
+
+def _toeplitz(g: np.ndarray, n: int) -> np.ndarray:
+    idx = np.abs(np.arange(n)[:, None] - np.arange(n)[None, :])
+    return g[..., idx]
+
+
+def _coefficients(u: np.ndarray, order: tuple[int, int, int, int]) -> tuple[np.ndarray, ...]:
+    p, q, P, Q = order
+    parts = np.split(u, np.cumsum([p, q, P])[:3], axis=-1) if u.shape[-1] else [u[..., :0]] * 4
+    ar = _from_partials(parts[0])
+    ma = -_from_partials(parts[1])
+    sar = _from_partials(parts[2])
+    sma = -_from_partials(parts[3])
+    return ar, ma, sar, sma
+
+
+def _full_polynomials(u: np.ndarray, order, m: int) -> tuple[np.ndarray, np.ndarray]:
+    ar, ma, sar, sma = _coefficients(u, order)
+    full_ar = _expand(ar, sar, m, +1.0)
+    full_ma = _expand(-ma, -sma, m, -1.0)
+    return full_ar, full_ma
+
+
+def _max_inverse_root(coefs: np.ndarray) -> np.ndarray:
+    """Largest |1/root| of 1 - c_1 z - ... - c_k z^k for each row (0 when k = 0)."""
+    S, k = coefs.shape
+    if k == 0:
+        return np.zeros(S)
+    comp = np.zeros((S, k, k))
+    comp[:, 0, :] = coefs
+    if k > 1:
+        comp[:, 1:, :-1] = np.eye(k - 1)
+    return np.abs(np.linalg.eigvals(comp)).max(axis=1)
+
+
+def orders_for(n: int, m: int) -> list[tuple[int, int, int, int]]:
+    max_p = min(MAX_ORDER, n // 3)
+    max_sp = min(2, n // (3 * m))
+    out = []
+    for p, q, P, Q in itertools.product(range(max_p + 1), range(max_p + 1), range(max_sp + 1), range(max_sp + 1)):
+        if p + q + P + Q <= MAX_ORDER:
+            out.append((p, q, P, Q))
+    return out
+
+
+def _integration_map(y: np.ndarray, d: int, D: int, m: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """y_(n+h) = base_h + sum_j A[h, j] w_(n+1+j), undoing (1-B^m)^D then (1-B)^d.
+
+    ``levels[i]`` is y after the first i differences (seasonal ones first);
+    each step back adds the lagged value of the level above, known from the
+    past for the first ``lag`` horizons and from earlier horizons after.
+    """
+    lags = [m] * D + [1] * d
+    levels = [np.asarray(y, dtype=float)]
+    for lag in lags:
+        levels.append(levels[-1][lag:] - levels[-1][:-lag])
+    base = np.zeros(horizon)
+    A = np.eye(horizon)
+    for level_index in range(len(lags) - 1, -1, -1):
+        lag = lags[level_index]
+        past = levels[level_index]
+        new_base = np.zeros(horizon)
+        new_A = np.zeros((horizon, horizon))
+        for h in range(horizon):
+            if h >= lag:
+                new_base[h] = base[h] + new_base[h - lag]
+                new_A[h] = A[h] + new_A[h - lag]
+            else:
+                new_base[h] = base[h] + past[len(past) + h - lag]
+                new_A[h] = A[h]
+        base, A = new_base, new_A
+    return base, A
+
+
+def auto_arima(y_list: list[np.ndarray], m: int, horizon: int) -> list[dict | None]:
+    """Chosen model, coefficients and forecasts for each training series."""
+    results: list[dict | None] = [None] * len(y_list)
+    groups: dict[tuple[int, int, int], list[int]] = {}
+    for i, y in enumerate(y_list):
+        y = np.asarray(y, dtype=float)
+        D = seasonal_differences(y, m)
+        d = ordinary_differences(difference(y, 0, D, m))
+        groups.setdefault((len(y), d, D), []).append(i)
+    for (n, d, D), members in groups.items():
+        for start in range(0, len(members), CHUNK):
+            part = members[start : start + CHUNK]
+            _fit_group([np.asarray(y_list[i], dtype=float) for i in part], part, n, d, D, m, horizon, results)
+    return results
+
+
+def exact_autocov(ar: np.ndarray, ma: np.ndarray, lags: int) -> np.ndarray:
+    """Unit-variance ARMA autocovariances gamma_0..gamma_(lags-1), exactly.
+
+    ``ar`` (..., p) and ``ma`` (..., q) may be zero-padded. Solves the
+    (p+1)-equation system for gamma_0..gamma_p, then recurses.
+    """
+    shape = ar.shape[:-1]
+    p, q = ar.shape[-1], ma.shape[-1]
+    theta = np.concatenate([np.ones(shape + (1,)), ma], axis=-1)
+    psi = np.zeros(shape + (q + 1,))
+    psi[..., 0] = 1.0
+    for j in range(1, q + 1):
+        v = theta[..., j].copy()
+        for i in range(1, min(j, p) + 1):
+            v += ar[..., i - 1] * psi[..., j - i]
+        psi[..., j] = v
+    c = np.zeros(shape + (max(p, q) + 1,))
+    for k in range(q + 1):
+        c[..., k] = (theta[..., k:] * psi[..., : q + 1 - k]).sum(-1)
+    A = np.broadcast_to(np.eye(p + 1), shape + (p + 1, p + 1)).copy()
+    for k in range(p + 1):
+        for i in range(1, p + 1):
+            A[..., k, abs(k - i)] -= ar[..., i - 1]
+    head = np.linalg.solve(A, c[..., : p + 1, None])[..., 0]
+    gam = np.zeros(shape + (max(lags, p + 1),))
+    gam[..., : p + 1] = head
+    for k in range(p + 1, lags):
+        v = c[..., k].copy() if k < c.shape[-1] else np.zeros(shape)
+        for i in range(1, p + 1):
+            v += ar[..., i - 1] * gam[..., k - i]
+        gam[..., k] = v
+    return gam[..., :lags]
+
+
+def _padded_polynomials(u: np.ndarray, models: list, m: int, p_max: int, q_max: int) -> tuple[np.ndarray, np.ndarray]:
+    """Full AR and MA coefficients of every model, zero-padded: u is (S, M, K, k_max)."""
+    lead = u.shape[:-1]
+    ar = np.zeros(lead + (p_max,))
+    ma = np.zeros(lead + (q_max,))
+    for j, (order, _constant) in enumerate(models):
+        k = sum(order)
+        full_ar, full_ma = _full_polynomials(u[:, j, :, :k], order, m)
+        ar[:, j, :, : full_ar.shape[-1]] = full_ar
+        ma[:, j, :, : full_ma.shape[-1]] = full_ma
+    return ar, ma
+
+
+def _profiled_loglik(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, constant: np.ndarray) -> dict[str, np.ndarray]:
+    """Exact log-likelihood with sigma^2 (and the mean where ``constant``) profiled out.
+
+    The Durbin-Levinson recursion on the model's autocovariances gives the
+    one-step prediction errors of w and their variances, which is the exact
+    Gaussian likelihood in O(n^2) per candidate. The same filter applied to
+    a column of ones gives the GLS estimate of the mean.
+    """
+    S, n = w.shape
+    lead = ar.shape[:-1]
+    g = exact_autocov(ar, ma, n).reshape(-1, n)
+    N = g.shape[0]
+    series = np.broadcast_to(np.arange(S).reshape((S,) + (1,) * (len(lead) - 1)), lead).reshape(-1)
+    x = w[series]
+    ones = np.ones(n)
+    phi = np.zeros((N, n))
+    v = g[:, 0].copy()
+    valid = v > 0
+    ew = np.zeros((N, n))
+    e1 = np.zeros((N, n))
+    var = np.zeros((N, n))
+    ew[:, 0] = x[:, 0]
+    e1[:, 0] = 1.0
+    var[:, 0] = v
+    for t in range(1, n):
+        if t == 1:
+            k = g[:, 1] / np.where(valid, v, 1.0)
+        else:
+            k = (g[:, t] - (phi[:, : t - 1] * g[:, t - 1 : 0 : -1]).sum(1)) / np.where(valid, v, 1.0)
+            phi[:, : t - 1] = phi[:, : t - 1] - k[:, None] * phi[:, t - 2 :: -1][:, : t - 1]
+        phi[:, t - 1] = k
+        v = v * (1.0 - k * k)
+        valid &= v > 1e-12 * g[:, 0]
+        past_w = x[:, t - 1 :: -1][:, :t]
+        ew[:, t] = x[:, t] - (phi[:, :t] * past_w).sum(1)
+        e1[:, t] = 1.0 - phi[:, :t].sum(1) * ones[0]
+        var[:, t] = np.where(valid, v, 1.0)
+    flat_const = constant.reshape((1,) * (len(lead) - 2) + constant.shape[-2:]) if constant.ndim else constant
+    has_mean = np.broadcast_to(flat_const, lead).reshape(-1)
+    wv = 1.0 / var
+    mu = np.where(has_mean, (e1 * ew * wv).sum(1) / (e1 * e1 * wv).sum(1), 0.0)
+    e = ew - mu[:, None] * e1
+    sigma2 = (e * e * wv).sum(1) / n
+    logdet = 0.5 * np.log(var).sum(1)
+    ll = -0.5 * n * np.log(2 * math.pi * np.maximum(sigma2, 1e-300)) - logdet - 0.5 * n
+    ll = np.where(valid, ll, -np.inf)
+    return {"loglik": ll.reshape(lead), "sigma2": sigma2.reshape(lead), "mu": mu.reshape(lead)}
+
+
+def _fit_group(ys, index, n, d, D, m, horizon, results) -> None:
+    w = np.stack([difference(y, d, D, m) for y in ys])
+    nw = w.shape[1]
+    if nw < 3:
+        return
+    S = len(ys)
+    constants = [False, True] if d + D <= 1 else [False]
+    models = [(order, c) for order in orders_for(n, m) for c in constants]
+    models = [(o, c) for o, c in models if nw - (sum(o) + int(c) + 1) - 1 > 0]
+    if not models:
+        return
+    M = len(models)
+    k_max = max(sum(o) for o, _ in models)
+    p_max = max(o[0] + o[2] * m for o, _ in models) or 1
+    q_max = max(o[1] + o[3] * m for o, _ in models) or 1
+    constant = np.array([c for _, c in models])[None, :, None]
+    scale = np.maximum(np.abs(w).max(axis=1), 1.0)
+    ws = w / scale[:, None]
+    u = np.zeros((S, M, k_max))
+    ar, ma = _padded_polynomials(u[:, :, None, :], models, m, p_max, q_max)
+    cur = {key: v[:, :, 0] for key, v in _profiled_loglik(ws, ar, ma, constant).items()}
+    if k_max:
+        moves = np.concatenate([np.eye(k_max), -np.eye(k_max)], axis=0)
+        valid = np.array([[i < sum(o) for i in range(k_max)] for o, _ in models], dtype=float)
+        flat_w = np.ptp(w, axis=1) <= 1e-12 * np.maximum(1.0, np.abs(w).max(axis=1))
+        step = np.where(flat_w[:, None], 0.0, np.full((S, M), 0.6))
+        for _ in range(ROUNDS):
+            delta = moves[None, None, :, :] * valid[None, :, None, :] * step[:, :, None, None]
+            cand = np.clip(u[:, :, None, :] + delta, -U_LIMIT, U_LIMIT)
+            ar, ma = _padded_polynomials(cand, models, m, p_max, q_max)
+            f = _profiled_loglik(ws, ar, ma, constant)
+            j = np.argmax(f["loglik"], axis=2)
+            pick = np.take_along_axis
+            best_ll = pick(f["loglik"], j[..., None], axis=2)[..., 0]
+            better = best_ll > cur["loglik"] + 1e-9
+            u = np.where(better[..., None], pick(cand, j[..., None, None], axis=2)[:, :, 0, :], u)
+            for key in cur:
+                cur[key] = np.where(better, pick(f[key], j[..., None], axis=2)[..., 0], cur[key])
+            step = np.where(better, step, step * 0.5)
+    ks = np.array([sum(o) + int(c) + 1 for o, c in models])[None, :]
+    ll = cur["loglik"] - nw * np.log(scale)[:, None]
+    aic = -2 * ll + 2 * ks
+    aicc = aic + 2 * ks * (ks + 1) / (nw - ks - 1)
+    bic = aic + ks * (math.log(nw) - 2)
+    ar, ma = _padded_polynomials(u[:, :, None, :], models, m, p_max, q_max)
+    roots_ok = (_max_inverse_root(ar.reshape(S * M, -1)) < 1 / ROOT_LIMIT) & (
+        _max_inverse_root(ma.reshape(S * M, -1)) < 1 / ROOT_LIMIT
+    )
+    flat = np.ptp(w, axis=1) <= 1e-12 * np.maximum(1.0, np.abs(w).max(axis=1))
+    ok = roots_ok.reshape(S, M) | flat[:, None]
+    score = np.where(ok, aicc, np.inf)
+    for j in range(S):
+        b = int(np.argmin(score[j]))
+        if not np.isfinite(score[j, b]):
+            continue
+        order, has_constant = models[b]
+        k = sum(order)
+        coefs = [c[0] for c in _coefficients(u[j : j + 1, b, :k], order)]
+        chosen = {
+            "constant": bool(has_constant),
+            "u": u[j, b, :k].copy(),
+            "ar": coefs[0].tolist(),
+            "ma": coefs[1].tolist(),
+            "sar": coefs[2].tolist(),
+            "sma": coefs[3].tolist(),
+            "mu": float(cur["mu"][j, b] * scale[j]),
+            "sigma2": float(cur["sigma2"][j, b] * scale[j] ** 2),
+            "loglik": float(ll[j, b]),
+            "aic": float(aic[j, b]),
+            "aicc": float(aicc[j, b]),
+            "bic": float(bic[j, b]),
+        }
+        chosen.update(_forecast(ys[j], w[j], chosen, d, D, m, horizon))
+        chosen["se_coef"] = _standard_errors(ws[j], chosen["u"], order, m, bool(has_constant))
+        chosen.pop("u")
+        p, q, P, Q = order
+        chosen.update({"p": p, "d": d, "q": q, "sp": P, "sd": D, "sq": Q})
+        results[index[j]] = chosen
+
+
+def _standard_errors(w: np.ndarray, u: np.ndarray, order, m: int, constant: bool) -> list[float | None]:
+    """Standard errors of the coefficients (ar, ma, sar, sma in order).
+
+    The observed information comes from a central-difference Hessian of the
+    profiled log-likelihood in the free values, mapped to the coefficients
+    by the delta method. Entries are None where the Hessian is not negative
+    definite.
+    """
+    k = len(u)
+    if k == 0:
+        return []
+    h = 1e-3
+    eye = np.eye(k)
+    points = [u]
+    for i in range(k):
+        for j in range(k):
+            for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
+                points.append(u + h * (si * eye[i] + sj * eye[j]))
+    pts = np.array(points)[None, None, :, :]
+    p_max = max(order[0] + order[2] * m, 1)
+    q_max = max(order[1] + order[3] * m, 1)
+    ar, ma = _padded_polynomials(pts, [(order, constant)], m, p_max, q_max)
+    ll = _profiled_loglik(w[None, :], ar, ma, np.array([constant])[None, :, None])["loglik"][0, 0]
+    hess = np.zeros((k, k))
+    idx = 1
+    for i in range(k):
+        for j in range(k):
+            pp, pm, mp, mm = ll[idx : idx + 4]
+            hess[i, j] = (pp - pm - mp + mm) / (4 * h * h)
+            idx += 4
+    try:
+        cov_u = np.linalg.inv(-hess)
+    except np.linalg.LinAlgError:
+        return [None] * k
+    if not np.all(np.isfinite(cov_u)) or np.any(np.diag(cov_u) <= 0):
+        return [None] * k
+
+    def coefs(v):
+        return np.concatenate([c[0] for c in _coefficients(v[None, :], order)])
+
+    jac = np.stack([(coefs(u + h * eye[i]) - coefs(u - h * eye[i])) / (2 * h) for i in range(k)], axis=1)
+    var = np.diag(jac @ cov_u @ jac.T)
+    return [float(math.sqrt(v)) if v > 0 else None for v in var]
+
+
+def _forecast(y, w, fit, d, D, m, horizon) -> dict:
+    n = len(w)
+    order = (len(fit["ar"]), len(fit["ma"]), len(fit["sar"]), len(fit["sma"]))
+    full_ar, full_ma = _full_polynomials(fit["u"][None, :], order, m)
+    # Prediction weights do not depend on sigma^2, so they come from the
+    # unit-variance covariance (a perfect fit has sigma^2 = 0).
+    g = exact_autocov(full_ar, full_ma, n + horizon)[0]
+    G = _toeplitz(g, n + horizon)
+    past, future = slice(0, n), slice(n, n + horizon)
+    mu = fit["mu"] if fit["constant"] else 0.0
+    Gpp = G[past, past] + 1e-10 * g[0] * np.eye(n)
+    weights = np.linalg.solve(Gpp, G[past, future]).T
+    mean_w = mu + weights @ (w - mu)
+    cov_w = fit["sigma2"] * (G[future, future] - weights @ G[past, future])
+    base, A = _integration_map(y, d, D, m, horizon)
+    mean_y = base + A @ mean_w
+    var_y = np.maximum(np.diag(A @ cov_w @ A.T), 0.0)
+    return {"yhat": mean_y.tolist(), "se": np.sqrt(var_y).tolist()}
+
+
+ARIMA_FIT_TYPE = T.StructType(
+    [
+        T.StructField("p", T.IntegerType()),
+        T.StructField("d", T.IntegerType()),
+        T.StructField("q", T.IntegerType()),
+        T.StructField("sp", T.IntegerType()),
+        T.StructField("sd", T.IntegerType()),
+        T.StructField("sq", T.IntegerType()),
+        T.StructField("constant", T.BooleanType()),
+        T.StructField("ar", T.ArrayType(T.DoubleType())),
+        T.StructField("ma", T.ArrayType(T.DoubleType())),
+        T.StructField("sar", T.ArrayType(T.DoubleType())),
+        T.StructField("sma", T.ArrayType(T.DoubleType())),
+        T.StructField("se_coef", T.ArrayType(T.DoubleType())),
+        T.StructField("mu", T.DoubleType()),
+        T.StructField("sigma2", T.DoubleType()),
+        T.StructField("loglik", T.DoubleType()),
+        T.StructField("aic", T.DoubleType()),
+        T.StructField("aicc", T.DoubleType()),
+        T.StructField("bic", T.DoubleType()),
+        T.StructField("yhat", T.ArrayType(T.DoubleType())),
+        T.StructField("se", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def fit_auto_arima(
+    packed: DataFrame,
+    keys: list[str],
+    y: str,
+    horizon: int,
+    period: int = 12,
+    min_length: int = 7,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """Add struct ``arima`` (orders, coefficients, criteria, forecasts)."""
+    from salescast.plans.runtime import ensure_package_on_workers
+
+    ensure_package_on_workers(packed.sparkSession)
+    passed = keys + (carry or [])
+    schema = T.StructType([packed.schema[c] for c in passed] + [T.StructField("arima", ARIMA_FIT_TYPE)])
+    source = packed.select(*passed, packed[y].alias("_y")).where(f"size(_y) >= {int(min_length)}")
+
+    def run(batches):
+        for pdf in batches:
+            fits = auto_arima([np.asarray(v, dtype=float) for v in pdf["_y"]], period, horizon) if len(pdf) else []
+            out = {c: pdf[c].to_numpy() for c in passed}
+            out["arima"] = fits
+            yield pd.DataFrame(out)
+
+    return source.mapInPandas(run, schema)

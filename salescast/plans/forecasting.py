@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.stats import Z80, Z95
-from salescast.operators import ets, evaluate, seasonal, smoothing
+from salescast.operators import arima, ets, evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
 from salescast.operators.series import centred_average, spread, train_length, unpack_series
 from salescast.sources.sinks import reliable_checkpoint
@@ -30,14 +30,21 @@ from salescast.plans.study import (
 
 
 
-def split_items(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+def split_items(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = CUTOFF,
+    horizon: int = HORIZON,
+    item_filter: list[int] | None = None,
+) -> DataFrame:
     """Packed item series with n_train, y_train and the test actuals y_test.
 
     The result is checkpointed: every model of a job reads these rows, and
     the fits then start from stored arrays instead of recomputing the
-    series from raw sales (also after a lost executor).
+    series from raw sales (also after a lost executor). ``item_filter``
+    keeps only the given items; the filter reaches the sales scan.
     """
-    packed = packed_item_series(spark, data_dir)
+    packed = packed_item_series(spark, data_dir, item_filter)
     n_train = train_length(cutoff)
     split = packed.select(
         "item_id",
@@ -453,3 +460,240 @@ def ma_forecast(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame
     )
     origin = F.add_months(F.col("start"), F.col("n_train") - 1 - half)
     return _ets_rows(fitted, ITEM_KEYS, origin, skip=half)
+
+
+# -- ARIMA and the five-model study --------------------------------------------
+
+MODELS = ["ma", "ses", "holt", "holt_winters", "arima"]
+# Simplest first: the order in which "about as good" models are preferred.
+SIMPLICITY = ["ses", "holt", "ma", "holt_winters", "arima"]
+
+
+def _fit_arima(split: DataFrame, keys: list[str], y: str = "y_train") -> DataFrame:
+    """Automatic ARIMA fits of the split rows, stored (one row per series)."""
+    fitted = arima.fit_auto_arima(split, keys, y, HORIZON, SEASON, carry=["start", "n", "n_train", "y_train", "y_test"])
+    return reliable_checkpoint(fitted)
+
+
+def auto_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen seasonal ARIMA order and criteria per item (training months)."""
+    fitted = _fit_arima(split_items(spark, data_dir), ITEM_KEYS)
+    a = F.col("arima")
+    return fitted.where(a.isNotNull()).select(
+        "item_id",
+        a["p"].alias("p"),
+        a["d"].alias("d"),
+        a["q"].alias("q"),
+        a["sp"].alias("seasonal_p"),
+        a["sd"].alias("seasonal_d"),
+        a["sq"].alias("seasonal_q"),
+        a["constant"].alias("constant"),
+        a["sigma2"].alias("sigma2"),
+        a["loglik"].alias("loglik"),
+        a["aic"].alias("aic"),
+        a["aicc"].alias("aicc"),
+        a["bic"].alias("bic"),
+    )
+
+
+def _arima_interval_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
+    a = F.col("arima")
+    rows = fitted.where(a.isNotNull()).select(
+        *keys,
+        _origin().alias("_origin"),
+        F.posexplode(F.arrays_zip(a["yhat"].alias("yhat"), a["se"].alias("se"))).alias("_pos", "_f"),
+    )
+    yhat, se = F.col("_f")["yhat"], F.col("_f")["se"]
+    return rows.select(
+        *keys,
+        F.add_months("_origin", F.col("_pos") + 1).alias("ds"),
+        (F.col("_pos") + 1).cast("int").alias("h"),
+        yhat.alias("yhat"),
+        (yhat - F.lit(Z80) * se).alias("lo80"),
+        (yhat + F.lit(Z80) * se).alias("hi80"),
+        (yhat - F.lit(Z95) * se).alias("lo95"),
+        (yhat + F.lit(Z95) * se).alias("hi95"),
+    )
+
+
+def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month forecasts with 80% and 95% intervals from each item's ARIMA."""
+    return _arima_interval_rows(_fit_arima(split_items(spark, data_dir), ITEM_KEYS), ITEM_KEYS)
+
+
+def arima_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen order, each coefficient with its standard error, and the criteria."""
+    fitted = _fit_arima(split_items(spark, data_dir), ITEM_KEYS)
+    a = F.col("arima")
+    order = F.format_string(
+        "ARIMA(%d,%d,%d)(%d,%d,%d)[12]", a["p"], a["d"], a["q"], a["sp"], a["sd"], a["sq"]
+    )
+
+    def named(prefix: str, field: str) -> Column:
+        return F.transform(a[field], lambda v, i: F.struct(F.concat(F.lit(prefix), (i + 1).cast("string")).alias("term"), v.alias("estimate")))
+
+    terms = F.concat(named("ar", "ar"), named("ma", "ma"), named("sar", "sar"), named("sma", "sma"))
+    with_se = F.zip_with(terms, a["se_coef"], lambda t, s: F.struct(t["term"].alias("term"), t["estimate"].alias("estimate"), s.alias("std_error")))
+    base = fitted.where(a.isNotNull()).select(
+        "item_id",
+        order.alias("model"),
+        a["constant"].alias("constant"),
+        a["mu"].alias("mean_or_drift"),
+        a["sigma2"].alias("sigma2"),
+        a["loglik"].alias("loglik"),
+        a["aic"].alias("aic"),
+        a["aicc"].alias("aicc"),
+        a["bic"].alias("bic"),
+        with_se.alias("coefficients"),
+    )
+    return base.select("*", F.explode_outer("coefficients").alias("c")).select(
+        "item_id",
+        "model",
+        F.col("c")["term"].alias("term"),
+        F.col("c")["estimate"].alias("estimate"),
+        F.col("c")["std_error"].alias("std_error"),
+        "constant",
+        "mean_or_drift",
+        "sigma2",
+        "loglik",
+        "aic",
+        "aicc",
+        "bic",
+    )
+
+
+def _model_forecasts(split: DataFrame, keys: list[str]) -> DataFrame:
+    """Test-month forecasts of the five models: ``keys, model, yhat array``.
+
+    Each fit frame holds one row per series; their forecast arrays are
+    stacked into one long frame.
+    """
+    both = _fit_both(split)
+    parts = [
+        both.where(F.col("ses").isNotNull()).select(*keys, F.lit("ses").alias("model"), smoothing.forecast_arrays("ses", HORIZON).alias("yhat")),
+        both.where(F.col("holt").isNotNull()).select(*keys, F.lit("holt").alias("model"), smoothing.forecast_arrays("holt", HORIZON).alias("yhat")),
+    ]
+    hw = seasonal.fit_holt_winters(split, keys, "y_train", SEASON)
+    parts.append(reliable_checkpoint(hw).select(*keys, F.lit("holt_winters").alias("model"), smoothing.forecast_arrays("hw", HORIZON).alias("yhat")))
+    half = 1
+    smoothed = split.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), 3)).withColumn(
+        "y_ma", F.slice(F.col("_ma"), F.lit(half + 1), F.greatest(F.col("n_train") - 2 * half, F.lit(0)))
+    )
+    ma_fit = reliable_checkpoint(ets.fit_auto_ets(smoothed, keys, "y_ma", HORIZON + half, SEASON))
+    parts.append(ma_fit.where(F.col("ets").isNotNull()).select(*keys, F.lit("ma").alias("model"), F.slice(F.col("ets")["yhat"], half + 1, HORIZON).alias("yhat")))
+    ar = _fit_arima(split, keys)
+    parts.append(ar.where(F.col("arima").isNotNull()).select(*keys, F.lit("arima").alias("model"), F.col("arima")["yhat"].alias("yhat")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _evaluate(split: DataFrame, keys: list[str]) -> DataFrame:
+    forecasts = _model_forecasts(split, keys)
+    scored = forecasts.join(split.select(*keys, "y_train", "y_test"), keys)
+    test_f = F.slice(F.col("yhat"), F.lit(1), F.size("y_test"))
+    acc = evaluate.accuracy(F.col("y_test"), test_f, F.col("y_train"), SEASON)
+    return scored.where(F.size("y_test") > 0).select(*keys, "model", acc.alias("a")).select(*keys, "model", "a.*")
+
+
+def all_item_forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-month accuracy of the five models for every item."""
+    return _evaluate(split_items(spark, data_dir), ITEM_KEYS)
+
+
+def store_forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-month accuracy of the five models for every restaurant series."""
+    return _evaluate(split_stores(spark, data_dir), STORE_KEYS)
+
+
+def _choose(scores: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """Per series, the simplest model with RMSE within (1 + tolerance) of the best."""
+    rank = F.array_position(F.array(*[F.lit(m) for m in SIMPLICITY]), F.col("model"))
+    best = scores.groupBy(*keys).agg(F.min("rmse").alias("best_rmse"))
+    ok = scores.join(best, keys).where(F.col("rmse") <= F.lit(1.0 + tolerance) * F.col("best_rmse"))
+    return ok.groupBy(*keys).agg(F.min_by("model", rank).alias("model"), F.min("best_rmse").alias("best_rmse"))
+
+
+def baseline_forecast(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Choose each item's simplest adequate model on the holdout, refit on all months, forecast.
+
+    The refit uses every month through the last one and forecasts the
+    three months after it.
+    """
+    split = split_items(spark, data_dir)
+    choice = _choose(_evaluate(split, ITEM_KEYS), ITEM_KEYS, tolerance)
+    full = reliable_checkpoint(
+        spread(
+            split.join(choice, ITEM_KEYS).select(
+                "item_id", "model", "start", "n", F.col("n").alias("n_train"), F.col("y").alias("y_train"), F.col("y").alias("y_test")
+            ),
+            ITEM_KEYS,
+        )
+    )
+    parts = []
+    for name in MODELS:
+        subset = full.where(F.col("model") == name)
+        parts.append(_model_forecasts_for(subset, name).select("item_id", F.lit(name).alias("model"), "yhat", "start", "n"))
+    rows = reduce(DataFrame.unionByName, parts).select(
+        "item_id", "model", F.add_months("start", F.col("n") - 1).alias("_origin"), F.posexplode("yhat").alias("_pos", "yhat")
+    )
+    return rows.select(
+        "item_id",
+        F.add_months("_origin", F.col("_pos") + 1).alias("ds"),
+        (F.col("_pos") + 1).cast("int").alias("h"),
+        "model",
+        "yhat",
+    )
+
+
+def _model_forecasts_for(rows: DataFrame, name: str) -> DataFrame:
+    """Forecast array of one model for the given rows (fitted on ``y_train``)."""
+    keys = ["item_id"]
+    carry = ["start", "n"]
+    if name == "ses":
+        fit = reliable_checkpoint(smoothing.fit_ses(rows))
+        return fit.select(*keys, *carry, smoothing.forecast_arrays("ses", HORIZON).alias("yhat"))
+    if name == "holt":
+        fit = reliable_checkpoint(smoothing.fit_holt(rows))
+        return fit.select(*keys, *carry, smoothing.forecast_arrays("holt", HORIZON).alias("yhat"))
+    if name == "holt_winters":
+        fit = reliable_checkpoint(seasonal.fit_holt_winters(rows, keys, "y_train", SEASON, carry=carry))
+        return fit.select(*keys, *carry, smoothing.forecast_arrays("hw", HORIZON).alias("yhat"))
+    if name == "ma":
+        smoothed = rows.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), 3)).withColumn(
+            "y_ma", F.slice(F.col("_ma"), F.lit(2), F.greatest(F.col("n_train") - 2, F.lit(0)))
+        )
+        fit = reliable_checkpoint(ets.fit_auto_ets(smoothed, keys, "y_ma", HORIZON + 1, SEASON, carry=carry))
+        return fit.where(F.col("ets").isNotNull()).select(*keys, *carry, F.slice(F.col("ets")["yhat"], 2, HORIZON).alias("yhat"))
+    fit = reliable_checkpoint(arima.fit_auto_arima(rows, keys, "y_train", HORIZON, SEASON, carry=carry))
+    return fit.where(F.col("arima").isNotNull()).select(*keys, *carry, F.col("arima")["yhat"].alias("yhat"))
+
+
+def single_item_forecast_study(spark: SparkSession, data_dir: str, item_id: int = 25, tolerance: float = 0.05) -> DataFrame:
+    """The forecasting study for one item as one long report.
+
+    Sections: 'series' (each month's units and split), 'forecast' (each
+    model's test-month forecasts), 'accuracy' (each model's eight measures)
+    and 'choice' (the simplest adequate model). The item filter reaches the
+    sales scan, so only that item's lines are read.
+    """
+    split = split_items(spark, data_dir, item_filter=[item_id])
+    series_rows = unpack_series(
+        split.withColumn("split", F.transform(F.sequence(F.lit(1), F.col("n")), lambda t: F.when(t <= F.col("n_train"), "train").otherwise("test"))),
+        ITEM_KEYS,
+        {"value": "y", "name": "split"},
+    ).select("item_id", F.lit("series").alias("section"), "ds", "name", "value")
+    forecasts = _model_forecasts(split, ITEM_KEYS).join(split.select("item_id", "start", "n_train"), "item_id")
+    fc_rows = forecasts.select(
+        "item_id", "model", F.add_months("start", F.col("n_train") - 1).alias("_origin"), F.posexplode("yhat").alias("_pos", "value")
+    ).select("item_id", F.lit("forecast").alias("section"), F.add_months("_origin", F.col("_pos") + 1).alias("ds"), F.col("model").alias("name"), "value")
+    scores = _evaluate(split, ITEM_KEYS)
+    measures = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u"]
+    stacked = scores.select(
+        "item_id", "model", F.explode(F.array(*[F.struct(F.lit(m).alias("m"), F.col(m).alias("v")) for m in measures])).alias("mv")
+    ).select(
+        "item_id", F.lit("accuracy").alias("section"), F.lit(None).cast("date").alias("ds"),
+        F.concat_ws(":", "model", F.col("mv")["m"]).alias("name"), F.col("mv")["v"].alias("value"),
+    )
+    chosen = _choose(scores, ITEM_KEYS, tolerance).select(
+        "item_id", F.lit("choice").alias("section"), F.lit(None).cast("date").alias("ds"), F.col("model").alias("name"), F.col("best_rmse").alias("value")
+    )
+    return reduce(DataFrame.unionByName, [series_rows, fc_rows, stacked, chosen])

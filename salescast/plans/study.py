@@ -9,6 +9,7 @@ Every job takes the folder holding the input tables as an argument.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.operators import prepare, series
 from salescast.sources import read_menu, read_sales
@@ -30,9 +31,11 @@ def item_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.item_month_units(read_sales(spark, data_dir), read_menu(spark, data_dir))
 
 
-def packed_item_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_item_series(spark: SparkSession, data_dir: str, item_filter: list[int] | None = None) -> DataFrame:
     """Regular item series from first sale to the study's last month, packed."""
     months = item_months(spark, data_dir).select("item_id", "ds", "units")
+    if item_filter:
+        months = months.where(F.col("item_id").isin(item_filter))
     return series.pack_series(months, ITEM_KEYS, end=END_MONTH)
 
 
