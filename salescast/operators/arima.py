@@ -311,6 +311,50 @@ def _profiled_loglik(w: np.ndarray, ar: np.ndarray, ma: np.ndarray, constant: np
     return {"loglik": ll.reshape(lead), "sigma2": sigma2.reshape(lead), "mu": mu.reshape(lead)}
 
 
+def _search(ws: np.ndarray, flat_w: np.ndarray, models: list, m: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Pattern search of every model for every series, one batch per parameter count.
+
+    Models with the same number of free values are searched together, each
+    round evaluating +/- one step along every axis of every model at once.
+    Returns the free values (S, M, k_max) and the fits (S, M).
+    """
+    S = ws.shape[0]
+    M = len(models)
+    k_max = max(sum(o) for o, _ in models)
+    u = np.zeros((S, M, k_max))
+    cur = {key: np.zeros((S, M)) for key in ("loglik", "sigma2", "mu")}
+    groups: dict[int, list[int]] = {}
+    for i, (order, _c) in enumerate(models):
+        groups.setdefault(sum(order), []).append(i)
+    for k, members in groups.items():
+        sub = [models[i] for i in members]
+        p_max = max(o[0] + o[2] * m for o, _ in sub) or 1
+        q_max = max(o[1] + o[3] * m for o, _ in sub) or 1
+        constant = np.array([c for _, c in sub])[None, :, None]
+        us = np.zeros((S, len(sub), k))
+        ar, ma = _padded_polynomials(us[:, :, None, :], sub, m, p_max, q_max)
+        fit = {key: v[:, :, 0] for key, v in _profiled_loglik(ws, ar, ma, constant).items()}
+        if k:
+            moves = np.concatenate([np.eye(k), -np.eye(k)], axis=0)
+            step = np.where(flat_w[:, None], 0.0, np.full((S, len(sub)), 0.6))
+            for _ in range(ROUNDS):
+                cand = np.clip(us[:, :, None, :] + moves[None, None, :, :] * step[:, :, None, None], -U_LIMIT, U_LIMIT)
+                ar, ma = _padded_polynomials(cand, sub, m, p_max, q_max)
+                f = _profiled_loglik(ws, ar, ma, constant)
+                j = np.argmax(f["loglik"], axis=2)
+                best_ll = np.take_along_axis(f["loglik"], j[..., None], axis=2)[..., 0]
+                better = best_ll > fit["loglik"] + 1e-9
+                chosen = np.take_along_axis(cand, j[..., None, None], axis=2)[:, :, 0, :]
+                us = np.where(better[..., None], chosen, us)
+                for key in fit:
+                    fit[key] = np.where(better, np.take_along_axis(f[key], j[..., None], axis=2)[..., 0], fit[key])
+                step = np.where(better, step, step * 0.5)
+        u[:, members, :k] = us
+        for key in cur:
+            cur[key][:, members] = fit[key]
+    return u, cur
+
+
 def _fit_group(ys, index, n, d, D, m, horizon, results) -> None:
     w = np.stack([difference(y, d, D, m) for y in ys])
     nw = w.shape[1]
@@ -326,30 +370,10 @@ def _fit_group(ys, index, n, d, D, m, horizon, results) -> None:
     k_max = max(sum(o) for o, _ in models)
     p_max = max(o[0] + o[2] * m for o, _ in models) or 1
     q_max = max(o[1] + o[3] * m for o, _ in models) or 1
-    constant = np.array([c for _, c in models])[None, :, None]
     scale = np.maximum(np.abs(w).max(axis=1), 1.0)
     ws = w / scale[:, None]
-    u = np.zeros((S, M, k_max))
-    ar, ma = _padded_polynomials(u[:, :, None, :], models, m, p_max, q_max)
-    cur = {key: v[:, :, 0] for key, v in _profiled_loglik(ws, ar, ma, constant).items()}
-    if k_max:
-        moves = np.concatenate([np.eye(k_max), -np.eye(k_max)], axis=0)
-        valid = np.array([[i < sum(o) for i in range(k_max)] for o, _ in models], dtype=float)
-        flat_w = np.ptp(w, axis=1) <= 1e-12 * np.maximum(1.0, np.abs(w).max(axis=1))
-        step = np.where(flat_w[:, None], 0.0, np.full((S, M), 0.6))
-        for _ in range(ROUNDS):
-            delta = moves[None, None, :, :] * valid[None, :, None, :] * step[:, :, None, None]
-            cand = np.clip(u[:, :, None, :] + delta, -U_LIMIT, U_LIMIT)
-            ar, ma = _padded_polynomials(cand, models, m, p_max, q_max)
-            f = _profiled_loglik(ws, ar, ma, constant)
-            j = np.argmax(f["loglik"], axis=2)
-            pick = np.take_along_axis
-            best_ll = pick(f["loglik"], j[..., None], axis=2)[..., 0]
-            better = best_ll > cur["loglik"] + 1e-9
-            u = np.where(better[..., None], pick(cand, j[..., None, None], axis=2)[:, :, 0, :], u)
-            for key in cur:
-                cur[key] = np.where(better, pick(f[key], j[..., None], axis=2)[..., 0], cur[key])
-            step = np.where(better, step, step * 0.5)
+    flat_w = np.ptp(w, axis=1) <= 1e-12 * np.maximum(1.0, np.abs(w).max(axis=1))
+    u, cur = _search(ws, flat_w, models, m)
     ks = np.array([sum(o) + int(c) + 1 for o, c in models])[None, :]
     ll = cur["loglik"] - nw * np.log(scale)[:, None]
     aic = -2 * ll + 2 * ks
