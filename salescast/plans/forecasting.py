@@ -29,7 +29,6 @@ from salescast.plans.study import (
 )
 
 
-
 def split_items(
     spark: SparkSession,
     data_dir: str,
