@@ -17,6 +17,7 @@ from salescast.functions.stats import Z80, Z95
 from salescast.operators import arima, ets, evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
 from salescast.operators.series import centred_average, spread, train_length, unpack_series
+from salescast.plans.preparation import REGULAR_ITEM_SERIES_SQL
 from salescast.sources.sinks import reliable_checkpoint
 from salescast.plans.study import (
     CUTOFF,
@@ -59,6 +60,32 @@ def split_items(
     return reliable_checkpoint(spread(split, ITEM_KEYS))
 
 
+# SES with alpha 0.5 and the least-squares initial level, as SQL: a recursive
+# pass from level y_1 carries the unit response w_t = (1 - alpha)^(t-1) of the
+# initial level; the best start and the minimum SSE then follow in closed form.
+SES_FIXED_FORECAST_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT item_id, ds, y FROM ({REGULAR_ITEM_SERIES_SQL}) r WHERE ds <= DATE '2021-09-01'
+), numbered AS (
+  SELECT item_id, y, row_number() OVER (PARTITION BY item_id ORDER BY ds) AS t,
+         count(*) OVER (PARTITION BY item_id) AS n
+  FROM s
+), pass(item_id, t, n, l, w, see, sew, sww) AS (
+  SELECT item_id, 0, n, y, 1.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE FROM numbered WHERE t = 1
+  UNION ALL
+  SELECT p.item_id, p.t + 1, p.n, p.l + 0.5 * (x.y - p.l), p.w * 0.5,
+         p.see + (x.y - p.l) * (x.y - p.l), p.sew + (x.y - p.l) * p.w, p.sww + p.w * p.w
+  FROM pass p JOIN numbered x ON x.item_id = p.item_id AND x.t = p.t + 1
+), fit AS (
+  SELECT item_id, see - sew * sew / sww AS sse, l + w * sew / sww AS level
+  FROM pass WHERE t = n AND n >= 7
+)
+SELECT f.item_id, CAST(DATE '2021-09-01' + INTERVAL (h) MONTH AS DATE) AS ds, CAST(h AS INTEGER) AS h,
+       f.level AS yhat, greatest(f.sse, 0.0) AS sse
+FROM fit f, range(1, 4) AS hs(h)
+"""
+
+
 def _origin() -> Column:
     return F.add_months(F.col("start"), F.col("n_train") - 1)
 
