@@ -86,6 +86,47 @@ FROM fit f, range(1, 4) AS hs(h)
 """
 
 
+# Holt with alpha 0.5 and beta 0.1 and least-squares initial level and trend,
+# as SQL: the pass from level y_1 and trend 0 carries the responses (ul, ub)
+# and (vl, vb) to a unit initial level and trend, and the 2 x 2 normal
+# equations give the best start.
+HOLT_FIXED_FORECAST_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT item_id, ds, y FROM ({REGULAR_ITEM_SERIES_SQL}) r WHERE ds <= DATE '2021-09-01'
+), numbered AS (
+  SELECT item_id, y, row_number() OVER (PARTITION BY item_id ORDER BY ds) AS t,
+         count(*) OVER (PARTITION BY item_id) AS n
+  FROM s
+), pass(item_id, t, n, l, b, ul, ub, vl, vb, see, seu, sev, suu, suv, svv) AS (
+  SELECT item_id, 0, n, y, 0.0::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 1.0::DOUBLE,
+         0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+  FROM numbered WHERE t = 1
+  UNION ALL
+  SELECT p.item_id, p.t + 1, p.n,
+         p.l + p.b + 0.5 * (x.y - p.l - p.b),
+         p.b + 0.1 * (x.y - p.l - p.b),
+         0.5 * (p.ul + p.ub), p.ub - 0.1 * (p.ul + p.ub),
+         0.5 * (p.vl + p.vb), p.vb - 0.1 * (p.vl + p.vb),
+         p.see + (x.y - p.l - p.b) * (x.y - p.l - p.b),
+         p.seu + (x.y - p.l - p.b) * (p.ul + p.ub),
+         p.sev + (x.y - p.l - p.b) * (p.vl + p.vb),
+         p.suu + (p.ul + p.ub) * (p.ul + p.ub),
+         p.suv + (p.ul + p.ub) * (p.vl + p.vb),
+         p.svv + (p.vl + p.vb) * (p.vl + p.vb)
+  FROM pass p JOIN numbered x ON x.item_id = p.item_id AND x.t = p.t + 1
+), solved AS (
+  SELECT item_id, see, seu, sev, l, b, ul, ub, vl, vb,
+         (seu * svv - sev * suv) / (suu * svv - suv * suv) AS c1,
+         (sev * suu - seu * suv) / (suu * svv - suv * suv) AS c2
+  FROM pass WHERE t = n AND n >= 9
+)
+SELECT item_id, CAST(DATE '2021-09-01' + INTERVAL (h) MONTH AS DATE) AS ds, CAST(h AS INTEGER) AS h,
+       (l + c1 * ul + c2 * vl) + h * (b + c1 * ub + c2 * vb) AS yhat,
+       greatest(see - c1 * seu - c2 * sev, 0.0) AS sse
+FROM solved, range(1, 4) AS hs(h)
+"""
+
+
 def _origin() -> Column:
     return F.add_months(F.col("start"), F.col("n_train") - 1)
 

@@ -249,3 +249,14 @@ def test_ses_fixed_forecast_matches_sql(spark, sf_dir, odd_dir, which):
     result = FC.ses_fixed_forecast(spark, data_dir)
     assert result.columns == rel.columns
     assert_same_rows(result, rel.fetchall(), rel.columns, rel=1e-7, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_holt_fixed_forecast_matches_sql(spark, sf_dir, odd_dir, which):
+    from conftest import assert_same_rows, duck_for
+
+    data_dir = sf_dir if which == "sf" else odd_dir
+    rel = duck_for(data_dir).sql(FC.HOLT_FIXED_FORECAST_SQL)
+    result = FC.holt_fixed_forecast(spark, data_dir)
+    assert result.columns == rel.columns
+    assert_same_rows(result, rel.fetchall(), rel.columns, rel=1e-6, abs_tol=1e-5)
