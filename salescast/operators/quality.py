@@ -199,3 +199,37 @@ def late_arrivals(raw_sales: DataFrame) -> DataFrame:
 def attach_store_ids(item_months: DataFrame, menu: DataFrame) -> DataFrame:
     """Join per-item rows to the menu to add ``store_id`` (inner join)."""
     return item_months.join(menu_keys(menu), "item_id", "inner")
+
+
+def demand_revisions(raw_sales: DataFrame, menu: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per sale month: menu-item units known at close, final units and the revision.
+
+    A clean line of a menu item is known at close when it was loaded (UTC
+    date) no later than ``grace_days`` after the month's last day. Lines are
+    pre-aggregated per item and month before they meet the menu.
+    """
+    date = parse_iso_date(F.col("date"))
+    units = round_units(F.col("item_count"))
+    lines = raw_sales.select(
+        "item_id", date.alias("date"), units.alias("units"), utc_date(F.col("loaded_at")).alias("load_date")
+    ).where(F.col("date").isNotNull() & F.col("item_id").isNotNull() & (F.col("units") >= 0))
+    on_time = F.col("load_date") <= F.date_add(F.last_day(F.col("date")), grace_days)
+    per_item = lines.groupBy("item_id", month_start_of(F.col("date")).alias("ds")).agg(
+        F.sum(F.when(on_time, F.col("units")).otherwise(F.lit(0))).alias("at_close"),
+        F.sum("units").alias("final"),
+    )
+    ids = menu.select(F.col("id").alias("item_id"))
+    kept = per_item.join(ids, "item_id", "left_semi")
+    monthly = kept.groupBy("ds").agg(
+        F.sum("at_close").cast("long").alias("units_at_close"), F.sum("final").cast("long").alias("units_final")
+    )
+    return monthly.select(
+        "ds",
+        "units_at_close",
+        "units_final",
+        (F.col("units_final") - F.col("units_at_close")).alias("late_units"),
+        F.when(
+            F.col("units_at_close") > 0,
+            F.lit(100.0) * (F.col("units_final") - F.col("units_at_close")) / F.col("units_at_close"),
+        ).alias("revision_pct"),
+    )

@@ -219,6 +219,25 @@ MONTHLY_DEMAND_AS_OF_SQL = MONTHLY_DEMAND_SQL.replace(
     "FROM sales_train", "FROM sales_train WHERE loaded_at < TIMESTAMPTZ '2021-10-01 00:00:00+00'"
 )
 
+MONTHLY_DEMAND_REVISIONS_SQL = f"""
+WITH c AS (
+  SELECT s.date, s.item_count, CAST(timezone('UTC', s.loaded_at) AS DATE) AS load_date
+  FROM ({CLEAN_SALES_SQL}) s JOIN menu_items i ON s.item_id = i.id
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS ds,
+       CAST(sum(CASE WHEN load_date <= last_day(date) + INTERVAL 1 DAY THEN item_count ELSE 0 END) AS BIGINT)
+         AS units_at_close,
+       CAST(sum(item_count) AS BIGINT) AS units_final,
+       CAST(sum(item_count) - sum(CASE WHEN load_date <= last_day(date) + INTERVAL 1 DAY THEN item_count ELSE 0 END)
+         AS BIGINT) AS late_units,
+       CASE WHEN sum(CASE WHEN load_date <= last_day(date) + INTERVAL 1 DAY THEN item_count ELSE 0 END) > 0
+            THEN 100.0 * (sum(item_count) - sum(CASE WHEN load_date <= last_day(date) + INTERVAL 1 DAY
+                                                     THEN item_count ELSE 0 END))
+                 / sum(CASE WHEN load_date <= last_day(date) + INTERVAL 1 DAY THEN item_count ELSE 0 END)
+       END AS revision_pct
+FROM c GROUP BY 1
+"""
+
 MONTHLY_DEMAND_SUMMARY_SQL = f"""
 WITH m AS ({MONTHLY_DEMAND_SQL}),
      v AS (SELECT 'year' AS column_name, CAST(year AS DOUBLE) AS x FROM m
@@ -368,6 +387,16 @@ def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_gaps(item_months(spark, data_dir), ITEM_KEYS)
 
 
+def monthly_demand_revisions(spark: SparkSession, data_dir: str, grace_days: int = 1) -> DataFrame:
+    """How much each month's menu-item demand grew after the month closed.
+
+    Late lines revise months that planners have already seen; this reports,
+    per sale month, the units known at close, the final units and the
+    revision in percent.
+    """
+    return quality.demand_revisions(read_sales(spark, data_dir), read_menu(spark, data_dir), grace_days)
+
+
 def monthly_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact column profile of monthly demand (quartiles interpolate)."""
     monthly = monthly_demand(spark, data_dir)

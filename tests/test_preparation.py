@@ -35,6 +35,7 @@ CASES = [
     (P.split_lengths, P.SPLIT_LENGTHS_SQL),
     (P.centred_moving_average, P.CENTRED_MOVING_AVERAGE_SQL),
     (P.store_regular_series, P.STORE_REGULAR_SERIES_SQL),
+    (P.monthly_demand_revisions, P.MONTHLY_DEMAND_REVISIONS_SQL),
 ]
 
 
