@@ -1,4 +1,4 @@
-"""Automatic exponential smoothing (additive errors) per series, by AICc.
+"""Automatic exponential smoothing per series, by AICc.
 
 Candidates, written ETS(error, trend, season):
 
@@ -21,7 +21,14 @@ coarse grid refined by shrinking steps along each axis. Each candidate is
 scored by the Gaussian log-likelihood of its one-step errors, and the one
 with the lowest AICc wins; a model is only a candidate when the series has
 more than k + 4 points (k counts parameters, initial states and the error
-variance). Multiplicative forms are not among the candidates.
+variance).
+
+When every value of a series is positive, the nine multiplicative-error
+forms ETS(M,trend,season) with season none, additive or multiplicative
+compete as well. Their initial states have no least-squares shortcut, so
+parameters and initial states are refined together by a pattern search
+that starts from the matching additive fit; their log-likelihood carries
+the -sum(log mu_t) term of relative errors, so AICc compares all forms.
 
 Like Holt-Winters, fitting runs in ``mapInPandas``: each Arrow batch of
 packed series is fitted with NumPy, vectorised across series and
@@ -194,6 +201,198 @@ def ets_search(y: np.ndarray, m: int, trend: str, season: str) -> tuple[np.ndarr
     return cur, {k: v[:, 0] for k, v in final.items()}
 
 
+# -- multiplicative error ---------------------------------------------------------
+
+MULTIPLICATIVE = [(t, sea) for sea in ("N", "A", "M") for t in ("N", "A", "Ad")]
+M_ROUNDS = 40
+
+
+def _mult_pass(y: np.ndarray, par: np.ndarray, init: np.ndarray, m: int, trend: str, season: str) -> dict[str, np.ndarray]:
+    """Multiplicative-error recursion for every series and candidate.
+
+    ``par`` is (S, K, 4) (alpha, beta, gamma, phi); ``init`` is (S, K, p)
+    holding l0, then b0 with a trend, then the m seasonal states (oldest
+    first) with a season. Returns the concentrated log-likelihood and the
+    end states; candidates whose one-step mean leaves (0, inf) get -inf.
+    """
+    S, n = y.shape
+    a, b, g = par[..., 0], par[..., 1], par[..., 2]
+    phi = par[..., 3] if trend == "Ad" else np.ones(a.shape)
+    level = init[..., 0].copy()
+    slope = init[..., 1].copy() if trend != "N" else np.zeros(a.shape)
+    off = 1 + int(trend != "N")
+    ring = init[..., off : off + m].copy() if season != "N" else None
+    ok = np.ones(a.shape, dtype=bool)
+    sq = np.zeros(a.shape)
+    logmu = np.zeros(a.shape)
+    for t in range(n):
+        base = level + phi * slope
+        pos = t % m
+        if season == "A":
+            mu = base + ring[..., pos]
+        elif season == "M":
+            mu = base * ring[..., pos]
+        else:
+            mu = base
+        ok &= mu > 0
+        safe = np.where(mu > 0, mu, 1.0)
+        e = (y[:, t][:, None] - safe) / safe
+        sq += e * e
+        logmu += np.log(safe)
+        if season == "M":
+            level = base * (1 + a * e)
+            slope = phi * slope + b * base * e
+            ring[..., pos] = ring[..., pos] * (1 + g * e)
+        else:
+            level = base + a * safe * e
+            slope = phi * slope + b * safe * e
+            if season == "A":
+                ring[..., pos] = ring[..., pos] + g * safe * e
+    ll = -0.5 * n * (np.log(2 * math.pi * np.maximum(sq, 1e-300) / n) + 1) - logmu
+    out = {"loglik": np.where(ok, ll, -np.inf), "level": level, "trend": slope, "phi": phi}
+    if season != "N":
+        out["season"] = ring[..., [(n + j) % m for j in range(m)]]
+    else:
+        out["season"] = np.zeros(a.shape + (m,))
+    return out
+
+
+def _pack_init(level0, slope0, seasonal, trend: str, season: str) -> np.ndarray:
+    parts = [level0[..., None]]
+    if trend != "N":
+        parts.append(slope0[..., None])
+    if season != "N":
+        parts.append(seasonal[..., :-1])
+    return np.concatenate(parts, axis=-1)
+
+
+def _unpack_init(free: np.ndarray, trend: str, season: str, m: int) -> np.ndarray:
+    """Full initial states from free ones: the last seasonal state closes the constraint."""
+    if season == "N":
+        return free
+    head = free[..., : free.shape[-1] - (m - 1)]
+    seas = free[..., free.shape[-1] - (m - 1) :]
+    last = (-seas.sum(-1) if season == "A" else m - seas.sum(-1))[..., None]
+    return np.concatenate([head, seas, last], axis=-1)
+
+
+def mult_search(y: np.ndarray, m: int, trend: str, season: str) -> tuple[np.ndarray, dict[str, np.ndarray], np.ndarray]:
+    """Joint search of parameters and initial states for one multiplicative-error form.
+
+    Starts from the additive least-squares fit of the matching additive form
+    and refines every free value with a shrinking-step pattern search.
+    """
+    S, n = y.shape
+    add_season = "N" if season == "N" else "A"
+    par, _additive = ets_search(y, m, trend, add_season)
+    # Initial states of the additive fit, rebuilt from its least-squares solve.
+    init_full = _initial_states(y, par, m, trend, add_season)
+    level0 = np.maximum(init_full[:, 0], 1e-6 * np.maximum(np.abs(y).mean(1), 1.0))
+    slope0 = init_full[:, 1] if trend != "N" else np.zeros(S)
+    if season == "N":
+        seasonal = np.zeros((S, m))
+    else:
+        seasonal = init_full[:, -m:]
+        if season == "M":
+            seasonal = 1.0 + seasonal / level0[:, None]
+            seasonal = np.clip(seasonal, 0.05, None)
+            seasonal = seasonal * (m / seasonal.sum(1, keepdims=True))
+    free = _pack_init(level0, slope0, seasonal, trend, season)
+    active = [i for i, k in enumerate(["alpha", "beta", "gamma", "phi"]) if k in _active(trend, season)]
+    z = np.concatenate([par[:, active], free], axis=1)
+    scale_y = np.maximum(np.abs(y).mean(1), 1e-6)
+    unit = np.concatenate([np.full((S, len(active)), 1.0), np.repeat(scale_y[:, None], free.shape[1], axis=1)], axis=1)
+    if season == "M":
+        unit[:, -(m - 1) :] = 1.0
+    dims = z.shape[1]
+    moves = np.concatenate([np.eye(dims), -np.eye(dims)], axis=0)
+
+    def evaluate(zc):
+        p = np.broadcast_to(par[:, None, :], zc.shape[:2] + (4,)).copy()
+        p[..., active] = zc[..., : len(active)]
+        p = _feasible(p)
+        init = _unpack_init(zc[..., len(active) :], trend, season, m)
+        return _mult_pass(y, p, init, m, trend, season), p
+
+    cur, _p = evaluate(z[:, None, :])
+    best_ll = cur["loglik"][:, 0]
+    step = np.full(S, 0.05)
+    rows = np.arange(S)
+    for _ in range(M_ROUNDS):
+        delta = (step[:, None, None] * unit[:, None, :]) * moves[None, :, :]
+        cand = z[:, None, :] + delta
+        f, _p = evaluate(cand)
+        ll = f["loglik"]
+        # Every axis that improves on its own moves together; if the joint
+        # step does not improve, the single best move is taken instead.
+        plus, minus = ll[:, :dims], ll[:, dims:]
+        gain_plus = np.where(plus > best_ll[:, None] + 1e-9, plus, -np.inf)
+        gain_minus = np.where(minus > best_ll[:, None] + 1e-9, minus, -np.inf)
+        direction = np.where(gain_plus >= gain_minus, 1.0, -1.0) * np.isfinite(np.maximum(gain_plus, gain_minus))
+        joint = z + direction * step[:, None] * unit
+        fj, _p = evaluate(joint[:, None, :])
+        joint_ll = fj["loglik"][:, 0]
+        j = np.argmax(ll, axis=1)
+        single_ll = ll[rows, j]
+        use_joint = joint_ll > np.maximum(best_ll, single_ll) + 1e-9
+        use_single = ~use_joint & (single_ll > best_ll + 1e-9)
+        z = np.where(use_joint[:, None], joint, np.where(use_single[:, None], cand[rows, j], z))
+        best_ll = np.where(use_joint, joint_ll, np.where(use_single, single_ll, best_ll))
+        step = np.where(use_joint | use_single, step, step * 0.6)
+    final, p = evaluate(z[:, None, :])
+    return p[:, 0, :], {k: v[:, 0] for k, v in final.items()}, best_ll
+
+
+def _initial_states(y: np.ndarray, par: np.ndarray, m: int, trend: str, season: str) -> np.ndarray:
+    """Least-squares initial states (l0, [b0], [s_1..s_m]) of an additive fit."""
+    S, n = y.shape
+    has_b = trend != "N"
+    has_s = season != "N"
+    p = 1 + int(has_b) + (m if has_s else 0)
+    C = p + 1
+    level = np.zeros((S, C))
+    slope = np.zeros((S, C))
+    ring = np.zeros((S, C, m if has_s else 1))
+    level[:, 1] = 1.0
+    col = 2
+    if has_b:
+        slope[:, col] = 1.0
+        col += 1
+    if has_s:
+        for k in range(m):
+            ring[:, col + k, k] = 1.0
+    a, b, g = par[:, 0:1], par[:, 1:2], par[:, 2:3]
+    phi = par[:, 3:4] if trend == "Ad" else np.ones((S, 1))
+    gram = np.zeros((S, p, p))
+    cross = np.zeros((S, p))
+    for t in range(n):
+        pos = t % m if has_s else 0
+        damped = phi * slope if has_b else 0.0
+        seas = ring[:, :, pos] if has_s else 0.0
+        e = -(level + damped + seas)
+        e[:, 0] += y[:, t]
+        unit = e[:, 1:]
+        cross += unit * e[:, :1]
+        gram += unit[:, :, None] * unit[:, None, :]
+        level = level + damped + a * e
+        if has_b:
+            slope = damped + b * e
+        if has_s:
+            ring[:, :, pos] = ring[:, :, pos] + g * e
+    if has_s:
+        Tm = np.zeros((p, p - 1))
+        Tm[: p - 1, : p - 1] = np.eye(p - 1)
+        Tm[p - 1, p - m :] = -1.0
+    else:
+        Tm = np.eye(p)
+    gz = np.einsum("ip,spq,qj->sij", Tm.T, gram, Tm)
+    cz = np.einsum("ip,sp->si", Tm.T, cross)
+    q = Tm.shape[1]
+    scale = np.maximum(np.einsum("sii->s", gz) / q, 1e-12)
+    z = -np.linalg.solve(gz + 1e-10 * scale[:, None, None] * np.eye(q), cz[..., None])[..., 0]
+    return np.einsum("pi,si->sp", Tm, z)
+
+
 def n_parameters(trend: str, season: str, m: int) -> int:
     """Smoothing parameters, free initial states and the error variance."""
     k = len(_active(trend, season))
@@ -215,29 +414,43 @@ def auto_ets(y: np.ndarray, m: int, horizon: int) -> list[dict]:
     """Best additive-error ETS form by AICc and its forecasts, per series."""
     S, n = y.shape
     best: list[dict | None] = [None] * S
-    for trend, season in CANDIDATES:
+    positive = (y > 0).all(axis=1)
+    forms = [("A", t, sea) for t, sea in CANDIDATES]
+    if positive.any():
+        forms += [("M", t, sea) for t, sea in MULTIPLICATIVE]
+    for error, trend, season in forms:
         k = n_parameters(trend, season, m)
         if season != "N" and n < 2 * m:
             continue
         if n <= k + 4:
             continue
-        par, fit = ets_search(y, m, trend, season)
-        info = information(fit["sse"], n, k)
+        if error == "A":
+            par, fit = ets_search(y, m, trend, season)
+            info = information(fit["sse"], n, k)
+            allowed = np.ones(S, dtype=bool)
+        else:
+            par, fit, ll = mult_search(y, m, trend, season)
+            aic = -2 * ll + 2 * k
+            aicc = aic + 2 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else np.full(S, np.inf)
+            info = {"loglik": ll, "aic": aic, "aicc": aicc, "bic": aic + k * (math.log(n) - 2)}
+            fit["sse"] = np.full(S, np.nan)
+            allowed = positive & np.isfinite(ll)
         for i in range(S):
             score = info["aicc"][i]
-            if best[i] is not None and not score < best[i]["aicc"]:
+            if not allowed[i] or (best[i] is not None and not score < best[i]["aicc"]):
                 continue
             phi = fit["phi"][i]
             damp = np.cumsum(phi ** np.arange(1, horizon + 1)) if trend != "N" else np.zeros(horizon)
             season_part = fit["season"][i][[(h - 1) % m for h in range(1, horizon + 1)]]
-            yhat = fit["level"][i] + damp * fit["trend"][i] + season_part
+            base = fit["level"][i] + damp * fit["trend"][i]
+            yhat = base * season_part if season == "M" else base + season_part
             best[i] = {
-                "model": model_name(trend, season),
+                "model": f"ETS({error},{trend},{season})",
                 "alpha": float(par[i, 0]),
                 "beta": float(par[i, 1]) if trend != "N" else None,
                 "gamma": float(par[i, 2]) if season != "N" else None,
                 "phi": float(phi) if trend == "Ad" else None,
-                "sse": float(fit["sse"][i]),
+                "sse": None if np.isnan(fit["sse"][i]) else float(fit["sse"][i]),
                 "loglik": float(info["loglik"][i]),
                 "aic": float(info["aic"][i]),
                 "aicc": float(score),

@@ -86,12 +86,27 @@ def test_short_series_get_no_decomposition(spark, sf_dir):
 
 def test_auto_ets_picks_seasonal_trend_and_constant():
     seasonal_fit = ets.auto_ets(TREND_SEASON[None, :33], 12, 3)[0]
-    assert seasonal_fit["model"] == "ETS(A,A,A)"
+    # An exact fit leaves the error type open: both error forms fit perfectly.
+    assert seasonal_fit["model"] in {"ETS(A,A,A)", "ETS(M,A,A)"}
     assert seasonal_fit["yhat"] == pytest.approx([166, 164, 164], abs=1e-3)
     flat = ets.auto_ets(np.full((1, 36), 7.0), 12, 3)[0]
     assert flat["yhat"] == pytest.approx([7, 7, 7], abs=1e-6)
 
 
+def test_auto_ets_multiplicative_season_and_zeros():
+    rng = np.random.default_rng(2)
+    ratios = np.array([0.8, 0.85, 0.9, 1.0, 1.05, 1.1, 1.25, 1.2, 1.05, 0.95, 0.9, 0.85])
+    ratios = ratios * 12 / ratios.sum()
+    t = np.arange(1, 37)
+    y = (100 + 3 * t) * ratios[(t - 1) % 12] * (1 + rng.normal(0, 0.01, 36))
+    fit = ets.auto_ets(y[None, :33], 12, 3)[0]
+    assert fit["model"].endswith(",M)")
+    truth = (100 + 3 * t[33:]) * ratios[(t[33:] - 1) % 12]
+    assert np.allclose(fit["yhat"], truth, rtol=0.05)
+    with_zero = np.concatenate([[0.0], y[1:33]])
+    assert ets.auto_ets(with_zero[None, :], 12, 3)[0]["model"].startswith("ETS(A,")
+
+
 def test_auto_ets_and_ma_cover_the_test_months(spark, sf_dir):
     for job in (FC.auto_ets_forecast, FC.ma_forecast):
         out = job(spark, sf_dir).collect()
