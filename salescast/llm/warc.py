@@ -15,11 +15,11 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm.staging import map_batches, staged
+from salescast.llm.files import open_input, open_output
+from salescast.llm.staging import broadcast_if_small, map_batches, staged
 from salescast.sources.sinks import fresh_run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -29,15 +29,7 @@ MIN_REVISIT_BYTES = 0
 FILE_BYTES = 256 << 20
 _DATE = "2024-01-01T00:00:00Z"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_CHUNK_DDL = "page_id long, record_type string, refers_to long, declared_bytes long, declared_digest string, chunk int, bytes long, digest string, last boolean"
-
-
-def _open(path: str, mode: str) -> BinaryIO:
-    store, inner = fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
-    if mode == "w":
-        store.create_dir(inner.rpartition("/")[0], recursive=True)
-        return store.open_output_stream(inner)
-    return store.open_input_stream(inner, buffer_size=CHUNK_BYTES)
+_CHUNK_DDL = "archive string, record long, page_id long, record_type string, refers_to long, declared_bytes long, declared_digest string, chunk int, bytes long, digest string, last boolean"
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -45,15 +37,17 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = staged(pages.select("page_id", F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1")), "page-digests")
     first = digests.where(F.col("size") >= min_bytes).groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    first = broadcast_if_small(staged(first.withColumnRenamed("sha1", "repeated_sha1"), "repeated-payloads"))
     return pages.select("page_id", "url", "html", F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1")).join(
-        first.withColumnRenamed("sha1", "repeated_sha1"), (F.col("sha1") == F.col("repeated_sha1")) & (F.col("size") >= min_bytes), "left"
+        first, (F.col("sha1") == F.col("repeated_sha1")) & (F.col("size") >= min_bytes), "left"
     ).select("page_id", "url", "html", "size", "sha1", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
 
 
 def _header(page_id: int, url: str | None, kind: str, digest: str, size: int, refers_to: int | None, block: int) -> bytes:
-    target = "".join(c for c in url or f"urn:page:{page_id}" if c > " ")
+    record = f"urn:page:{'' if page_id is None else page_id}"
+    target = "".join(c for c in url or record if c > " ")
     lines = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {_DATE}", f"WARC-Target-URI: {target}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record}>", f"WARC-Date: {_DATE}", f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {size}", "Content-Type: application/http; msgtype=response",
     ]
     if refers_to is not None:
@@ -74,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for i, (page_id, url, size, sha1, refers_to) in enumerate(zip(*(batch.column(k).to_pylist() for k in (0, 1, 3, 4, 5)))):
                 if out is None:
                     path, records = f"{folder}/{uuid.uuid4().hex}.warc", 0
-                    out = _open(path, "w")
+                    out = open_output(path)
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
                 payload = html[i].as_buffer() if refers_to is None and html[i].is_valid else b""
                 kind = "response" if refers_to is None else "revisit"
@@ -97,14 +91,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return map_batches(pages.select("page_id", "url", "html", "size", "sha1", "refers_to"), run, "path string, records long")
 
 
-def _lines(file: BinaryIO) -> Iterator[bytes]:
-    """Header lines up to the empty one."""
-    while line := b"".join(iter(lambda: file.read(1), b"\n")).rstrip(b"\r"):
-        yield line
-
-
-def _page(value: str | None) -> int | None:
-    return int(value.strip("<>").rpartition(":")[2]) if value else None
+def _page(value: str) -> int | None:
+    number = value.strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 class _Buffered:
@@ -113,9 +102,12 @@ class _Buffered:
     def __init__(self, file: BinaryIO):
         self._file, self._held, self._at = file, b"", 0
 
-    def read(self, n: int) -> bytes:
+    def _fill(self) -> None:
         if self._at == len(self._held):
             self._held, self._at = self._file.read(CHUNK_BYTES), 0
+
+    def read(self, n: int) -> bytes:
+        self._fill()
         part = self._held[self._at : self._at + n]
         self._at += len(part)
         return part
@@ -123,7 +115,8 @@ class _Buffered:
     def until(self, end: bytes) -> bytes:
         """Everything before ``end``, which is passed over; what is left if it never comes."""
         found = b""
-        while end not in found:
+        while not found.endswith(end):
+            self._fill()
             at = self._held.find(end[-1:], self._at)
             part = self.read(at + 1 - self._at if at >= 0 else CHUNK_BYTES)
             if not part:
@@ -132,13 +125,13 @@ class _Buffered:
         return found.removesuffix(end)
 
 
-def record_chunks(path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[dict[str, str], int, bytes, str, bool]]:
-    """(header, chunk number, data, digest of the payload so far, whether it is the last) of each record in an archive.
+def record_chunks(path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, dict[str, str], int, bytes, str, bool]]:
+    """(record number, header, chunk number, data, digest of the payload so far, whether it is the last) of each record in an archive.
 
     An empty payload has one empty chunk.
     """
-    with _open(path, "r") as raw:
-        file = _Buffered(raw)
+    with open_input(path) as raw:
+        file, record = _Buffered(raw), 0
         while head := file.until(b"\r\n\r\n"):
             header = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
             left = int(header["Content-Length"]) - len(file.until(b"\r\n\r\n")) - 4
@@ -151,11 +144,12 @@ def record_chunks(path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[d
                 left -= len(data)
                 if left and not data:
                     raise ValueError(f"{path} ends within record {header['WARC-Record-ID']}")
-                yield header, chunk, bytes(data), base64.b32encode(digest.digest()).decode(), not left
+                yield record, header, chunk, bytes(data), base64.b32encode(digest.digest()).decode(), not left
                 chunk += 1
                 if not left:
                     break
             file.until(b"\r\n\r\n")
+            record += 1
 
 
 def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True) -> DataFrame:
@@ -169,10 +163,10 @@ def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: b
         names = [part.split()[0] for part in schema.split(", ")]
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             rows, held = [], 0
-            for header, chunk, data, digest, last in record_chunks(path, chunk_bytes):
+            for record, header, chunk, data, digest, last in record_chunks(path, chunk_bytes):
                 rows.append(
                     (
-                        _page(header["WARC-Record-ID"]), header["WARC-Type"], _page(header.get("WARC-Refers-To")), int(header["X-Payload-Length"]),
+                        path, record, _page(header["WARC-Record-ID"]), header["WARC-Type"], _page(header.get("WARC-Refers-To", "")), int(header["X-Payload-Length"]),
                         header["WARC-Payload-Digest"].removeprefix("sha1:"), chunk, len(data), digest, last, *([data] if with_data else []),
                     )
                 )
@@ -188,7 +182,7 @@ def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: b
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
 
@@ -200,7 +194,7 @@ def archive_report(chunks: DataFrame) -> DataFrame:
     own = F.col("record_type") == "response"
     end = F.max(F.when(F.col("last"), F.col("digest")))
     return (
-        chunks.groupBy("page_id", "record_type", "refers_to", "declared_bytes", "declared_digest")
+        chunks.groupBy("archive", "record", "page_id", "record_type", "refers_to", "declared_bytes", "declared_digest")
         .agg(F.sum("bytes").alias("bytes"), end.alias("digest"))
         .select(
             "page_id",
