@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.staging import map_batches
-from salescast.llm.tokens import WordTokenizer, read_tokenizer
+from salescast.llm.tokens import read_tokenizer, word_tokenizer
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
@@ -125,7 +125,7 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(spec)
+        tokenizer = word_tokenizer(spec)
         key, part, system, history, turns = None, 0, None, [], []
 
         def flush() -> Iterator[pa.RecordBatch]:

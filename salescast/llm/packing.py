@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.llm.staging import map_batches, staged
-from salescast.llm.tokens import WordTokenizer, read_tokenizer
+from salescast.llm.tokens import read_tokenizer, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -42,7 +42,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen, task = WordTokenizer(spec), Counter(), TaskContext.get().partitionId()
+        tokenizer, seen, task = word_tokenizer(spec), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
 #: Distinct words kept per worker; beyond it the store starts anew, with the same results.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 _LATIN = [c for c in map(chr, range(0xDF, 0x100)) if c.isalpha()]
 _PLAIN_WORD = re.compile(f"([a-z{''.join(_LATIN)}]+)([^A-Za-z0-9'\x7f-\U0010ffff]*)")
 
@@ -35,8 +36,11 @@ class WordTokenizer:
             and self._tokenizer.normalizer.normalize_str("Abc," + whole) == "abc," + whole
         )
 
-    def _plain_ids(self, word: str) -> array:
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(word.translate(self._letters))])
+    def _plain_ids(self, part: str) -> bytes:
+        key = part.encode()
+        if key not in self._ids:
+            self._ids[key] = array("I", [t.id for t in self._tokenizer.model.tokenize(part.translate(self._letters))]).tobytes()
+        return self._ids[key]
 
     def _learn(self, words: list[bytes]) -> None:
         rest = []
@@ -44,9 +48,7 @@ class WordTokenizer:
             match = self._plain and _PLAIN_WORD.fullmatch(word.decode())
             if match:
                 ids = self._plain_ids(match[1])
-                if match[2]:
-                    ids += self._plain_ids(match[2])
-                self._ids[word] = ids.tobytes()
+                self._ids[word] = ids + self._plain_ids(match[2]) if match[2] else ids
             else:
                 rest.append(word)
         encoded = self._tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)
@@ -66,6 +68,12 @@ class WordTokenizer:
         return b"".join(map(self._ids.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(spec: str) -> WordTokenizer:
+    """The worker's tokenizer for ``spec``, shared by the tasks that it runs one after another."""
+    return WordTokenizer(spec)
+
+
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text, read by the driver and sent to the workers."""
     with open(path, encoding="utf-8") as file:
