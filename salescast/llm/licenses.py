@@ -27,32 +27,32 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Label, texts of which every match holds one (split by |), and the pattern of the license's name or identifier.
 #: Patterns see lower-case words of letters and digits with one space between them.
 LICENSES = [
-    ("mit", "mit licen", r"(?:the )?mit licen[cs]e"),
+    ("mit", "mit licen", r"mit licen[cs]e"),
     ("mit-0", "mit 0|mit no attribution", r"mit (?:0|no attribution)(?: license)?"),
-    ("x11", "x11", r"(?:the )?x11 (?:license|distribution)"),
-    ("isc", "isc licen", r"(?:the )?isc licen[cs]e"),
+    ("x11", "x11", r"x11 (?:license|distribution)"),
+    ("isc", "isc licen", r"isc licen[cs]e"),
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:version )?1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
     ("bsd-0-clause", "bsd|clause", r"(?:0bsd|(?:bsd )?(?:zero|0) clause(?: bsd)?(?: license)?)"),
     ("bsd-2-clause", "bsd|clause bsd", r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd license)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", r"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|(?:original|old) bsd)(?: license)?"),
-    ("bsd", "bsd", r"(?:the )?bsd(?: style)? licen[cs]e"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("gpl-1.0", "gpl|general public", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("gpl-2.0", "gpl|general public", r"(?:gnu )?(?:gpl ?v?|general public license )(?: ?version |v| )?2(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("gpl-3.0", "gpl|general public", r"(?:gnu )?(?:gpl ?v?|general public license )(?: ?version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("gpl", "general public", r"(?:the )?(?:gnu )?general public licen[cs]e"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
     ("lgpl-2.0", "lgpl|library general", r"(?:gnu )?(?:lgpl ?v?|library general public license )(?:version |v| )?2(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("lgpl-2.1", "lgpl|lesser general", r"(?:gnu )?(?:lgpl ?v?|lesser general public license )(?:version |v| )?2 1(?: (?:only|or (?:any )?later))?"),
     ("lgpl-3.0", "lgpl|lesser general", r"(?:gnu )?(?:lgpl ?v?|lesser general public license )(?:version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("lgpl", "lesser general", r"(?:the )?(?:gnu )?lesser general public licen[cs]e"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
     ("agpl-3.0", "agpl|affero", r"(?:gnu )?(?:agpl ?v?|affero general public license )(?:version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("agpl", "affero", r"(?:the )?(?:gnu )?affero general public licen[cs]e"),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
     ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation license(?: version)? 1 3"),
-    ("gfdl", "free documentation", r"(?:the )?(?:gnu )?free documentation licen[cs]e"),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("mpl-1.1", "mpl|mozilla public", r"(?:mpl|mozilla public license)(?: version| v)? 1 1"),
     ("mpl-2.0", "mpl|mozilla public", r"(?:mpl|mozilla public license)(?: version| v)? 2 0"),
-    ("mpl", "mozilla public", r"(?:the )?mozilla public licen[cs]e"),
+    ("mpl", "mozilla public", r"mozilla public licen[cs]e"),
     ("epl-1.0", "epl|eclipse public", r"(?:epl|eclipse public license)(?: version| v)? 1 0"),
     ("epl-2.0", "epl|eclipse public", r"(?:epl|eclipse public license)(?: version| v)? 2 0"),
     ("edl-1.0", "eclipse distribution", r"eclipse distribution license(?: version| v)?(?: 1 0)?"),
@@ -69,14 +69,14 @@ LICENSES = [
     ("afl-3.0", "afl |academic free", r"(?:afl|academic free license)(?: version| v)? 3 0"),
     ("artistic-1.0", "artistic", r"artistic license(?: version| v)? ?1(?: 0)?"),
     ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?2(?: 0)?"),
-    ("artistic", "artistic licen", r"(?:the )?(?:perl )?artistic licen[cs]e"),
-    ("zlib", "zlib", r"(?:the )?zlib(?: libpng)? licen[cs]e"),
-    ("libpng", "libpng", r"(?:the )?(?:png reference library|libpng) license"),
+    ("artistic", "artistic licen", r"(?:perl )?artistic licen[cs]e"),
+    ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
+    ("libpng", "libpng", r"(?:png reference library|libpng) license"),
     ("boost-1.0", "bsl |boost", r"(?:bsl|boost software license)(?: version| v)?(?: 1 0)?|boost license"),
     ("busl-1.1", "business source", r"business source license(?: version| v)?(?: 1 1)?"),
     ("sspl-1.0", "server side public", r"server side public license(?: version| v)?(?: 1(?: 0)?)?"),
     ("elastic-2.0", "elastic licen", r"elastic license(?: version| v)?(?: 2(?: 0)?)?"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
+    ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
     ("public-domain", "public domain", r"public domain(?: dedication)?"),
     ("cc0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),

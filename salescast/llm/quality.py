@@ -21,6 +21,7 @@ WINDOW_WORDS = 8
 BUCKETS = 1 << 14
 #: Trusted documents that the target distribution is fitted on, at most.
 TRUSTED_DOCUMENTS = 20_000
+PRIOR_COUNT = 5
 #: Least mean log-likelihood ratio of a kept document.
 MIN_SCORE = -0.1
 
@@ -97,8 +98,9 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     ``documents`` needs ``doc_id`` and ``text``; ``trusted`` holds the
     ``doc_id`` of trusted documents, of which at most ``TRUSTED_DOCUMENTS``
     (the first by hash) are used. The corpus side counts every document.
-    Buckets get one count each beforehand. Without trusted documents all
-    ratios are 0.
+    Counts are compared with those expected at corpus frequency, both raised by
+    ``PRIOR_COUNT``, so rare n-grams say little. Without trusted documents
+    all ratios are 0.
     """
     chosen = (
         trusted.select(F.col("doc_id").alias("trusted_id"))
@@ -115,13 +117,11 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
         .agg(F.count("*").alias("corpus"), F.sum("is_trusted").alias("target"))
         .collect()  # one row per bucket
     )
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in counts:
-        corpus[row["bucket"]] += row["corpus"]
-        target[row["bucket"]] += row["target"]
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+        corpus[row["bucket"]], target[row["bucket"]] = row["corpus"], row["target"]
+    expected = target.sum() * corpus / max(1, corpus.sum())
+    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
 def _judged(rows: DataFrame, ratios: np.ndarray, min_score: float) -> DataFrame:
