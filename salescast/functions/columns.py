@@ -43,13 +43,13 @@ def parse_iso_date(text: Column | str, strict: bool = False) -> Column:
     return parsed
 
 
-def round_units(count: Column | str) -> Column:
-    """Round a unit count half away from zero to a whole ``int``.
+def round_units(count: Column | str, as_type: str = "int") -> Column:
+    """Round a unit count half away from zero to a whole ``int`` (or ``as_type``).
 
     2.5 gives 3, -0.5 gives -1 and -0.4 gives 0. Null stays null, and so
-    does a value that is not a number or does not fit an ``int``.
+    does a value that is not a number or does not fit the type.
     """
-    return F.round(_col(count), 0).try_cast("int")
+    return F.round(_col(count), 0).try_cast(as_type)
 
 
 def valid_units(count: Column | str) -> Column:

@@ -200,13 +200,11 @@ def monthly_unit_quantiles(item_months: DataFrame, accuracy: int = 10_000) -> Da
 def active_items_per_month(raw_sales: DataFrame, menu: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct menu items sold per month (HyperLogLog++).
 
-    Lines are filtered to menu items by a semi join and counted with one
-    small sketch per month and partition, so the shuffle carries sketches,
-    not item ids.
+    Lines are first reduced to one row per item and month, which partial
+    aggregation does before the shuffle, so a hot item costs no more than others.
     """
     from salescast.operators.prepare import counted_units
 
-    lines = counted_units(raw_sales).select("item_id", "ds")
+    sold = counted_units(raw_sales).select("item_id", "ds").distinct()
     ids = menu.select(F.col("id").alias("item_id"))
-    sold = lines.join(ids, "item_id", "left_semi")
-    return sold.groupBy("ds").agg(F.approx_count_distinct("item_id", rsd).alias("active_items"))
+    return sold.join(ids, "item_id", "left_semi").groupBy("ds").agg(F.approx_count_distinct("item_id", rsd).alias("active_items"))

@@ -15,15 +15,13 @@ per element.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salescast.functions.stats import chi2_upper_tail
 
-# Highest KPSS lag written out; trunc(3 sqrt(n) / 13) stays below it for
-# series shorter than 1,400 months.
-MAX_KPSS_LAG = 8
-
 
 def _sum(arr: Column, f=None) -> Column:
     f = f or (lambda x: x)
@@ -147,52 +145,57 @@ def diff(x: Column) -> Column:
     return F.zip_with(_slice(x, 2, n - 1), _slice(x, 1, n - 1), lambda a, b: a - b)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def kpss_level_stat(x: Column) -> Column:
     """KPSS level-stationarity statistic with trunc(3 sqrt(n)/13) lags.
 
     Null for a constant series (no variance to test).
     """
-    n = F.size(x)
-    nd = n.cast("double")
-    total = _sum(x)
-    mean = total / nd
-    squares = _sum(x, lambda v: v * v)
-    gamma0 = squares - total * mean
-    # Partial sums P_t of x: sum S_t^2 = sum P_t^2 - 2 m sum t P_t + m^2 sum t^2.
-    sums = F.aggregate(
-        x,
-        F.struct(
-            F.lit(0.0).alias("p"),
-            F.lit(0.0).alias("t"),
-            F.lit(0.0).alias("pp"),
-            F.lit(0.0).alias("tp"),
-        ),
-        lambda acc, v: F.struct(
-            (acc["p"] + v).alias("p"),
-            (acc["t"] + 1).alias("t"),
-            (acc["pp"] + (acc["p"] + v) * (acc["p"] + v)).alias("pp"),
-            (acc["tp"] + (acc["t"] + 1) * (acc["p"] + v)).alias("tp"),
-        ),
-    )
-    t2 = nd * (nd + 1) * (2 * nd + 1) / 6
-    partial = sums["pp"] - 2 * mean * sums["tp"] + mean * mean * t2
-    lags = F.floor(F.lit(3.0) * F.sqrt(nd) / F.lit(13.0)).cast("int")
-    weighted = F.lit(0.0)
-    for k in range(1, MAX_KPSS_LAG + 1):
-        w = F.lit(1.0) - F.lit(float(k)) / (lags.cast("double") + 1)
-        weighted = weighted + F.when(lags >= k, w * _centred_autocov(x, n, mean, total, k)).otherwise(F.lit(0.0))
-    s2 = (gamma0 + F.lit(2.0) * weighted) / nd
-    constant = gamma0 <= F.lit(1e-12) * F.greatest(F.lit(1.0), squares)
-    return F.when((n >= 2) & ~constant & (s2 > 0), partial / (nd * nd * s2))
+
+    def statistic(c: Column) -> Column:
+        """From the deviations ``c`` from the mean."""
+        n = F.size(c)
+        nd = n.cast("double")
+        lags = F.floor(F.lit(3.0) * F.sqrt(nd) / F.lit(13.0)).cast("int")
+        # No lag at all gives an empty list of lags.
+        each_lag = F.slice(F.sequence(F.lit(0), lags), F.lit(2), lags)
+        weighted = F.aggregate(
+            each_lag,
+            F.lit(0.0),
+            lambda acc, k: acc + (F.lit(1.0) - k / (lags + 1)) * _sum(F.zip_with(F.slice(c, k + 1, n), F.slice(c, F.lit(1), n - k), lambda a, b: a * b)),
+        )
+        s2 = (_sum(c, lambda v: v * v) + F.lit(2.0) * weighted) / nd
+        zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("squares"))
+        partial = F.aggregate(
+            c,
+            zero,
+            lambda acc, v: F.struct((acc["sum"] + v).alias("sum"), (acc["squares"] + (acc["sum"] + v) * (acc["sum"] + v)).alias("squares")),
+            lambda acc: acc["squares"],
+        )
+        return _let(s2, lambda v: F.when(v > 0, partial / (nd * nd * v)))
+
+    def tested(v: Column) -> Column:
+        squares = F.greatest(F.lit(1.0), _sum(v, lambda a: a * a))
+        centred = _let(_sum(v) / F.size(v), lambda mean: F.transform(v, lambda a: a - mean))
+        return _let(centred, lambda c: F.when((F.size(c) >= 2) & (_sum(c, lambda a: a * a) > F.lit(1e-12) * squares), statistic(c)))
+
+    return _let(x, tested)
 
 
 def kpss_order(x: Column, critical: float = 0.463, max_d: int = 2) -> Column:
     """Differences needed by repeated KPSS level tests at 5% (at most max_d)."""
-    stats = [kpss_level_stat(x)]
-    series = x
+    levels = F.array(x)
     for _ in range(max_d):
-        series = diff(series)
-        stats.append(kpss_level_stat(series))
+        levels = _let(levels, lambda done: F.concat(done, F.array(diff(F.element_at(done, -1)))))
+    return _let(F.transform(levels, kpss_level_stat), lambda stats: _first_stationary(stats, critical, max_d))
+
+
+def _first_stationary(found: Column, critical: float, max_d: int) -> Column:
+    stats = [found[k] for k in range(max_d)]
     crit = F.lit(critical)
     d = F.lit(max_d)
     for k in range(max_d - 1, -1, -1):

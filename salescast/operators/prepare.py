@@ -109,7 +109,7 @@ def counted_units(raw: DataFrame) -> DataFrame:
     typed = slim.select(
         parse_iso_date(F.col("date")).alias("date"),
         F.col("item_id"),
-        round_units(F.col("item_count")).alias("units"),
+        round_units(F.col("item_count"), "bigint").alias("units"),
     )
     return typed.filter(F.col("date").isNotNull() & (F.col("units") >= 0)).select(
         "item_id", month_start_of(F.col("date")).alias("ds"), "units"

@@ -13,7 +13,8 @@ with 0.0001 <= alpha <= 0.9999, 0.0001 <= beta <= alpha and
 summing to zero) are chosen by least squares: for fixed parameters the
 one-step errors are affine in them, so one pass that carries the responses
 to each initial state yields the normal equations. The parameters are
-searched by a coarse grid and shrinking local grids.
+searched as shares of their bounds, since the best fit often lies on one: a
+coarse grid, then pattern searches from its best points.
 
 Why Python here: with 13 free initial states the closed-form step is a
 13 x 13 linear solve per series and candidate, which Spark's expressions
@@ -29,28 +30,28 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from salescast.operators.search import least_error
+
 PARAM_MIN = 0.0001
 PARAM_MAX = 0.9999
 HW_MIN_LENGTH = 21
 
-COARSE_ALPHA = [PARAM_MIN, 0.05, 0.15, 0.3, 0.5, 0.7, 0.9, PARAM_MAX]
-COARSE_BETA = [PARAM_MIN, 0.01, 0.05, 0.2, 0.5]
-COARSE_GAMMA = [PARAM_MIN, 0.05, 0.2, 0.5, 0.9]
-ZOOM_STEPS = [0.05, 0.02, 0.008, 0.003, 0.001, 0.0004, 0.00015]
+# Coarse grid of alpha, beta / alpha and gamma / (1 - alpha).
+COARSE_GRID = np.array(
+    list(itertools.product([0.0, 0.05, 0.15, 0.3, 0.5, 0.75, 1.0], [0.0, 0.03, 0.2, 0.6, 1.0], [0.0, 0.1, 0.3, 0.6, 1.0]))
+)
 
 # Series fitted together in one NumPy call; bounds memory per task.
-CHUNK = 256
+CHUNK = 64
 
 
-def _feasible(a: np.ndarray, b: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    a = np.clip(a, PARAM_MIN, PARAM_MAX)
-    b = np.clip(b, PARAM_MIN, a)
-    g = np.clip(g, PARAM_MIN, np.maximum(1.0 - a, PARAM_MIN))
-    return a, b, g
+def _parameters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """alpha, beta and gamma of points in the unit cube, whose edges are the bounds."""
+    a = np.clip(x[..., 0], PARAM_MIN, PARAM_MAX)
+    return a, np.clip(x[..., 1] * a, PARAM_MIN, a), np.clip(x[..., 2] * (1 - a), PARAM_MIN, np.maximum(1 - a, PARAM_MIN))
 
 
 def hw_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray, m: int) -> dict[str, np.ndarray]:
@@ -119,40 +120,12 @@ def hw_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
     }
 
 
-def _coarse_grid() -> np.ndarray:
-    out = []
-    for a, b, g in itertools.product(COARSE_ALPHA, COARSE_BETA, COARSE_GAMMA):
-        if b <= a and g <= 1 - a + 1e-12:
-            out.append((a, b, max(PARAM_MIN, min(g, 1 - a))))
-    if not out:
-        out.append((0.5, 0.1, 0.1))
-    return np.array(sorted(set(out)))
-
-
 def hw_search(y: np.ndarray, m: int) -> dict[str, np.ndarray]:
     """Best (alpha, beta, gamma) and fit for each series in ``y`` (S, n)."""
-    S = y.shape[0]
-    grid = _coarse_grid()
-    K = len(grid)
-    a = np.broadcast_to(grid[:, 0], (S, K)).copy()
-    b = np.broadcast_to(grid[:, 1], (S, K)).copy()
-    g = np.broadcast_to(grid[:, 2], (S, K)).copy()
-    fit = hw_least_squares(y, a, b, g, m)
-    best = np.argmin(fit["sse"], axis=1)
-    rows = np.arange(S)
-    cur = np.stack([a[rows, best], b[rows, best], g[rows, best]], axis=1)
-    cur_sse = fit["sse"][rows, best]
-    offsets = np.array(list(itertools.product((-1, 0, 1), repeat=3)), dtype=float)
-    for step in ZOOM_STEPS:
-        cand = cur[:, None, :] + step * offsets[None, :, :]
-        ca, cb, cg = _feasible(cand[:, :, 0], cand[:, :, 1], cand[:, :, 2])
-        f = hw_least_squares(y, ca, cb, cg, m)
-        k = np.argmin(f["sse"], axis=1)
-        better = f["sse"][rows, k] < cur_sse
-        cur = np.where(better[:, None], np.stack([ca[rows, k], cb[rows, k], cg[rows, k]], axis=1), cur)
-        cur_sse = np.where(better, f["sse"][rows, k], cur_sse)
-    final = hw_least_squares(y, cur[:, :1], cur[:, 1:2], cur[:, 2:3], m)
-    return {k: v[:, 0] for k, v in final.items()} | {"params": cur}
+    best = least_error(lambda rows, x: hw_least_squares(y[rows], *_parameters(x), m)["sse"], COARSE_GRID, len(y))
+    params = np.stack(_parameters(best), axis=1)
+    final = hw_least_squares(y, *(params[:, i : i + 1] for i in range(3)), m)
+    return {k: v[:, 0] for k, v in final.items()} | {"params": params}
 
 
 def hw_fixed(y: np.ndarray, alpha: float, beta: float, gamma: float, m: int) -> dict[str, np.ndarray]:
@@ -180,13 +153,6 @@ HW_FIT_TYPE = T.StructType(
 )
 
 
-def hw_forecast_array(fit: Column, horizon: int) -> Column:
-    """l_n + h b_n + s_(n+h-m) for h = 1..horizon (horizon <= period)."""
-    return F.array(
-        *[fit["level"] + F.lit(float(h)) * fit["trend"] + F.element_at(fit["season"], h) for h in range(1, horizon + 1)]
-    )
-
-
 def fit_holt_winters(
     packed: DataFrame,
     keys: list[str],

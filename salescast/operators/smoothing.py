@@ -25,8 +25,17 @@ Bounds: 0.0001 <= alpha <= 0.9999 and beta_min <= beta <= alpha.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salescast.operators.search import least_error
+from salescast.plans.runtime import ensure_package_on_workers
 
 ALPHA_MIN = 0.0001
 ALPHA_MAX = 0.9999
@@ -36,11 +45,8 @@ SES_GRID = [ALPHA_MIN] + [round(0.01 * i, 2) for i in range(1, 100)] + [ALPHA_MA
 # Refinement rounds for SES: (half-width in steps, step).
 SES_ZOOM = [(10, 0.001), (10, 0.0001), (10, 0.00001)]
 
-# Coarse Holt grids, denser near zero where trend smoothing usually lies.
-HOLT_ALPHA_GRID = [ALPHA_MIN, 0.005, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, ALPHA_MAX]
-HOLT_BETA_GRID = [ALPHA_MIN, 0.002, 0.01, 0.03, 0.06, 0.1, 0.2, 0.4, 0.7, ALPHA_MAX]
-HOLT_ZOOM = [(2, 0.02), (2, 0.007), (2, 0.0025), (2, 0.0008), (2, 0.00025), (2, 0.00008)]
-
+# Coarse grid of alpha and beta / alpha.
+HOLT_GRID = np.array(list(itertools.product([0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0], [0.0, 0.02, 0.1, 0.3, 0.6, 1.0])))
 
 def _clip(c: Column, lo: Column | float, hi: Column | float) -> Column:
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)
@@ -205,43 +211,43 @@ def holt_pass(y: Column, alpha: Column, beta: Column) -> Column:
     return F.aggregate(y, init, step, finish)
 
 
-def holt_search(
-    y: Column,
-    beta_min: float = ALPHA_MIN,
-    alpha_grid: list[float] | None = None,
-    beta_grid: list[float] | None = None,
-    zoom: list[tuple[int, float]] | None = None,
-) -> Column:
-    """Least-squares Holt fit over alpha and beta_min <= beta <= alpha.
-
-    Returns a struct ``alpha, beta, l0, b0, sse, level, trend``. As in
-    ``ses_search`` the coarse grid and the refinement rounds form one
-    expression.
-    """
-    alpha_grid = alpha_grid or HOLT_ALPHA_GRID
-    beta_grid = beta_grid or HOLT_BETA_GRID
-    zoom = zoom or HOLT_ZOOM
-    betas = sorted({max(beta_min, x) for x in beta_grid} | {beta_min})
-    pairs = [(a, b) for a in alpha_grid for b in betas if b <= a]
-    grid = F.array(*[F.struct(F.lit(float(a)).alias("a"), F.lit(float(b)).alias("b")) for a, b in pairs])
-    coarse = F.transform(grid, lambda p: holt_pass(y, p["a"], p["b"]))
-    a0, b0 = pairs[0]
-    best = _keep_better(holt_pass(y, F.lit(float(a0)), F.lit(float(b0))), coarse)
-    half = max(h for h, _ in zoom)
-    offsets = [(i, j) for i in range(-half, half + 1) for j in range(-half, half + 1)]
-    grid_offsets = F.array(*[F.struct(F.lit(float(i)).alias("i"), F.lit(float(j)).alias("j")) for i, j in offsets])
-    steps = F.array(*[F.lit(float(step)) for _, step in zoom])
-    lo_beta = F.lit(float(beta_min))
-
-    def refine(cur, step):
-        def candidate(o):
-            a = _clip(cur["alpha"] + o["i"] * step, ALPHA_MIN, ALPHA_MAX)
-            b = F.least(F.greatest(cur["beta"] + o["j"] * step, lo_beta), a)
-            return holt_pass(y, a, b)
-
-        return _keep_better(cur, F.transform(grid_offsets, candidate))
-
-    return F.aggregate(steps, best, refine)
+def holt_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+    """``holt_pass`` for series ``y`` (S, n) and candidates ``a``, ``b`` (S, K) at once."""
+    # Column 0 runs from level y_1 and trend 0; the others are the responses to a unit level and trend.
+    level, trend = np.zeros((3, *a.shape)), np.zeros((3, *a.shape))
+    level[0], level[1], trend[2] = y[:, :1], 1.0, 1.0
+    products = np.zeros((3, 3, *a.shape))
+    for t in range(y.shape[1]):
+        e = -(level + trend)
+        e[0] += y[:, t, None]
+        products += e[:, None] * e[None]
+        level, trend = level + trend + a * e, trend + b * e
+    (see, seu, sev), (_, suu, suv), (_, _, svv) = products
+    det = suu * svv - suv * suv
+    regular = det > 1e-12 * suu * svv
+    safe = np.where(regular, det, 1.0)
+    c1 = np.where(regular, (sev * suv - seu * svv) / safe, -seu / suu)
+    c2 = np.where(regular, (seu * suv - sev * suu) / safe, 0.0)
+    return {
+        "l0": y[:, :1] + c1,
+        "b0": c2,
+        "sse": np.maximum(see + c1 * seu + c2 * sev, 0.0),
+        "level": level[0] + c1 * level[1] + c2 * level[2],
+        "trend": trend[0] + c1 * trend[1] + c2 * trend[2],
+    }
+
+
+def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN) -> dict[str, np.ndarray]:
+    """Least-squares Holt fit of each series in ``y`` (S, n) over alpha and beta_min <= beta <= alpha."""
+
+    def parameters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a = np.clip(x[..., 0], ALPHA_MIN, ALPHA_MAX)
+        return a, np.clip(x[..., 1] * a, beta_min, a)
+
+    best = least_error(lambda rows, x: holt_least_squares(y[rows], *parameters(x))["sse"], HOLT_GRID, len(y))
+    a, b = parameters(best)
+    fit = holt_least_squares(y, a[:, None], b[:, None])
+    return {"alpha": a, "beta": b} | {k: v[:, 0] for k, v in fit.items()}
 
 
 def holt_fitted(y: Column, fit: Column) -> Column:
@@ -283,6 +289,36 @@ def fit_ses(packed: DataFrame, y: str = "y_train", n: str = "n_train", alpha: fl
     return enough.withColumn("ses", fit)
 
 
+HOLT_FIELDS = ["alpha", "beta", "l0", "b0", "sse", "level", "trend"]
+HOLT_TYPE = T.StructType([T.StructField(name, T.DoubleType()) for name in HOLT_FIELDS])
+
+
+def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> DataFrame:
+    """``packed`` with the estimated Holt fit of array ``y`` as struct ``holt``, null below 9 months.
+
+    Series of equal length are fitted together in NumPy; the other columns pass
+    through as they are.
+    """
+    ensure_package_on_workers(packed.sparkSession)
+    at = packed.columns.index(y)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = batch.column(at)
+            lengths = np.array([len(v) if v.is_valid else 0 for v in series], int)
+            fits = {name: np.full(len(series), np.nan) for name in HOLT_FIELDS}
+            for n in np.unique(lengths[lengths >= HOLT_MIN_LENGTH]):
+                rows = np.flatnonzero(lengths == n)
+                found = holt_search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n), beta_min)
+                for name in HOLT_FIELDS:
+                    fits[name][rows] = found[name]
+            short = pa.array(lengths < HOLT_MIN_LENGTH)
+            holt = pa.StructArray.from_arrays([pa.array(fits[name]) for name in HOLT_FIELDS], HOLT_FIELDS, mask=short)
+            yield pa.RecordBatch.from_arrays([*batch.columns, holt], [*batch.schema.names, "holt"])
+
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, T.StructField("holt", HOLT_TYPE)]))
+
+
 def fit_holt(
     packed: DataFrame,
     y: str = "y_train",
@@ -297,14 +333,11 @@ def fit_holt(
     Rows with fewer than 9 months are dropped, or kept with a null fit when
     ``keep_short`` is set.
     """
-    if alpha is None:
-        fit = holt_search(F.col(y), beta_min=beta_min)
-    else:
-        fit = holt_pass(F.col(y), F.lit(float(alpha)), F.lit(float(beta)))
     long_enough = F.col(n) >= HOLT_MIN_LENGTH
-    if keep_short:
-        return packed.withColumn("holt", F.when(long_enough, fit))
-    return packed.where(long_enough).withColumn("holt", fit)
+    rows = packed if keep_short else packed.where(long_enough)
+    if alpha is None:
+        return add_holt_search(rows, y, beta_min)
+    return rows.withColumn("holt", F.when(long_enough, holt_pass(F.col(y), F.lit(float(alpha)), F.lit(float(beta)))))
 
 
 def forecast_arrays(model: str, horizon: int) -> Column:

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.stats import Z80, Z95
-from salescast.operators import arima, ets, evaluate, seasonal, smoothing
+from salescast.operators import evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
-from salescast.operators.series import centred_average, spread, train_length, unpack_series
+from salescast.operators.decompose import stl_decompose
+from salescast.operators.series import spread, train_length, unpack_series
 from salescast.plans.preparation import REGULAR_ITEM_SERIES_SQL
+from salescast.sources import read_menu
 from salescast.sources.sinks import reliable_checkpoint
 from salescast.plans.study import (
     CUTOFF,
+    END_MONTH,
     HORIZON,
     ITEM_KEYS,
     SEASON,
@@ -36,6 +39,7 @@ def split_items(
     cutoff: str = CUTOFF,
     horizon: int = HORIZON,
     item_filter: list[int] | None = None,
+    end: str = END_MONTH,
 ) -> DataFrame:
     """Packed item series with n_train, y_train and the test actuals y_test.
 
@@ -44,7 +48,7 @@ def split_items(
     series from raw sales (also after a lost executor). ``item_filter``
     keeps only the given items; the filter reaches the sales scan.
     """
-    packed = packed_item_series(spark, data_dir, item_filter)
+    packed = packed_item_series(spark, data_dir, item_filter, end)
     n_train = train_length(cutoff)
     split = packed.select(
         "item_id",
@@ -354,7 +358,7 @@ def ses_holt_baseline_forecast(spark: SparkSession, data_dir: str, tolerance: fl
         full.where(F.col("model") == "ses").withColumn("ses", smoothing.ses_search(F.col("y")))
     )
     holt_part = reliable_checkpoint(
-        full.where(F.col("model") == "holt").withColumn("holt", smoothing.holt_search(F.col("y"), beta_min=0.0))
+        smoothing.add_holt_search(full.where(F.col("model") == "holt"), "y", beta_min=0.0)
     )
     origin = F.add_months(F.col("start"), F.col("n") - 1)
     parts = []
@@ -429,9 +433,9 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hw_rows(_fit_hw(split_items(spark, data_dir), ITEM_KEYS), ITEM_KEYS)
 
 
-def split_stores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON) -> DataFrame:
+def split_stores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON, end: str = END_MONTH) -> DataFrame:
     """Packed restaurant series split at the cutoff, spread and stored."""
-    packed = packed_store_series(spark, data_dir)
+    packed = packed_store_series(spark, data_dir, end)
     n_train = train_length(cutoff)
     split = packed.select("store_id", "start", "n", "y", n_train.alias("n_train")).select(
         "*",
@@ -467,300 +471,111 @@ def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05)
         "item_id", evaluate.accuracy(F.col("y_test"), hw_test, F.col("y_train"), SEASON)["rmse"].alias("rmse_holt_winters")
     )
     scores = both.join(hw_rmse, "item_id", "left")
-    rmses = [F.col(f"rmse_{m}") for m in MODEL_ORDER]
-    best = F.least(*rmses)
-    limit = best * F.lit(1.0 + tolerance)
-    choice = F.lit(None).cast("string")
-    chosen_rmse = F.lit(None).cast("double")
-    for m, r in reversed(list(zip(MODEL_ORDER, rmses))):
-        ok = r.isNotNull() & (r <= limit)
-        choice = F.when(ok, F.lit(m)).otherwise(choice)
-        chosen_rmse = F.when(ok, r).otherwise(chosen_rmse)
-    return scores.select(
-        "item_id", choice.alias("model"), chosen_rmse.alias("rmse"), best.alias("best_rmse")
-    ).where(F.col("model").isNotNull())
-
-
-# -- Automatic ETS and the moving-average model ---------------------------------
-
-
-def _ets_rows(fitted: DataFrame, keys: list[str], origin: Column, skip: int = 0) -> DataFrame:
-    """Long rows of ``ets.yhat`` from the month after ``origin``, dropping ``skip`` leading steps."""
-    rows = fitted.where(F.col("ets").isNotNull()).select(
-        *keys, origin.alias("_origin"), F.col("ets"), F.posexplode(F.col("ets")["yhat"]).alias("_pos", "yhat")
-    )
-    step = F.col("_pos") + 1
-    return rows.where(step > skip).select(
-        *keys,
-        F.add_months(F.col("_origin"), step).alias("ds"),
-        (step - skip).cast("int").alias("h"),
-        F.col("ets")["model"].alias("model"),
-        "yhat",
-        F.col("ets")["aicc"].alias("aicc"),
+    model, rmse, best = _simplest({m: F.col(f"rmse_{m}") for m in MODEL_ORDER}, tolerance)
+    return scores.select("item_id", model.alias("model"), rmse.alias("rmse"), best.alias("best_rmse")).where(
+        F.col("model").isNotNull()
     )
 
 
-def auto_ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive-error ETS form chosen by AICc per item; three-month forecasts."""
-    split = split_items(spark, data_dir)
-    fitted = reliable_checkpoint(
-        ets.fit_auto_ets(split, ITEM_KEYS, "y_train", HORIZON, SEASON, carry=["start", "n_train"])
-    )
-    return _ets_rows(fitted, ITEM_KEYS, _origin())
+def _simplest(rmses: dict[str, Column], tolerance: float) -> tuple[Column, Column, Column]:
+    """First model within ``tolerance`` of the best RMSE, its RMSE and the best; null ones are passed over."""
+    best = F.least(*rmses.values())
+    ok = {m: r.isNotNull() & (r <= best * F.lit(1.0 + tolerance)) for m, r in rmses.items()}
+    model = F.coalesce(*[F.when(ok[m], F.lit(m)) for m in rmses])
+    return model, F.coalesce(*[F.when(ok[m], r) for m, r in rmses.items()]), best
 
 
-def ma_forecast(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
-    """Centred moving average of the training months, forecast by automatic ETS.
+# -- Studies over several models --------------------------------------------
 
-    The centred average has no value for the last order // 2 training
-    months, so its forecast starts that many months earlier; those steps
-    are dropped and the rows kept cover the same test months as the other
-    models.
-    """
-    half = order // 2
-    split = split_items(spark, data_dir)
-    smoothed = split.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), order)).withColumn(
-        "y_ma", F.slice(F.col("_ma"), F.lit(half + 1), F.greatest(F.col("n_train") - 2 * half, F.lit(0)))
-    )
-    fitted = reliable_checkpoint(
-        ets.fit_auto_ets(smoothed, ITEM_KEYS, "y_ma", HORIZON + half, SEASON, carry=["start", "n_train"])
-    )
-    origin = F.add_months(F.col("start"), F.col("n_train") - 1 - half)
-    return _ets_rows(fitted, ITEM_KEYS, origin, skip=half)
+FIT_COLUMNS = {"ses": "ses", "holt": "holt", "holt_winters": "hw"}
+MIN_LENGTHS = {"ses": smoothing.SES_MIN_LENGTH, "holt": smoothing.HOLT_MIN_LENGTH, "holt_winters": seasonal.HW_MIN_LENGTH}
 
 
-# -- ARIMA and the five-model study --------------------------------------------
+def _fit_all(split: DataFrame, keys: list[str]) -> DataFrame:
+    """The split rows with 7 or more training months and their SES, Holt and Holt-Winters fits, each made once."""
+    return reliable_checkpoint(_fit_both(split).join(_fit_hw(split, keys).select(*keys, "hw"), keys, "left"))
 
-MODELS = ["ma", "ses", "holt", "holt_winters", "arima"]
-# Simplest first: the order in which "about as good" models are preferred.
-SIMPLICITY = ["ses", "holt", "ma", "holt_winters", "arima"]
 
-
-def _fit_arima(split: DataFrame, keys: list[str], y: str = "y_train") -> DataFrame:
-    """Automatic ARIMA fits of the split rows, stored (one row per series)."""
-    fitted = arima.fit_auto_arima(split, keys, y, HORIZON, SEASON, carry=["start", "n", "n_train", "y_train", "y_test"])
-    return reliable_checkpoint(fitted)
+def _test_scores(fitted: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per series and fitted model: accuracy on the test months."""
+    scores = []
+    for model, column in FIT_COLUMNS.items():
+        yhat = F.slice(smoothing.forecast_arrays(column, HORIZON), F.lit(1), F.size("y_test"))
+        acc = evaluate.accuracy(F.col("y_test"), yhat, F.col("y_train"), SEASON)
+        rows = fitted.where(F.col(column).isNotNull() & (F.size("y_test") > 0))
+        scores.append(rows.select(*keys, F.lit(model).alias("model"), acc.alias("a")).select(*keys, "model", "a.*"))
+    return reduce(DataFrame.unionByName, scores)
 
 
-def auto_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen seasonal ARIMA order and criteria per item (training months)."""
-    fitted = _fit_arima(split_items(spark, data_dir), ITEM_KEYS)
-    a = F.col("arima")
-    return fitted.where(a.isNotNull()).select(
-        "item_id",
-        a["p"].alias("p"),
-        a["d"].alias("d"),
-        a["q"].alias("q"),
-        a["sp"].alias("seasonal_p"),
-        a["sd"].alias("seasonal_d"),
-        a["sq"].alias("seasonal_q"),
-        a["constant"].alias("constant"),
-        a["sigma2"].alias("sigma2"),
-        a["loglik"].alias("loglik"),
-        a["aic"].alias("aic"),
-        a["aicc"].alias("aicc"),
-        a["bic"].alias("bic"),
-    )
+def store_smoothing_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-month accuracy of SES, Holt and Holt-Winters for every restaurant."""
+    return _test_scores(_fit_all(split_stores(spark, data_dir), STORE_KEYS), STORE_KEYS)
 
 
-def _arima_interval_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
-    a = F.col("arima")
-    rows = fitted.where(a.isNotNull()).select(
-        *keys,
-        _origin().alias("_origin"),
-        F.posexplode(F.arrays_zip(a["yhat"].alias("yhat"), a["se"].alias("se"))).alias("_pos", "_f"),
-    )
-    yhat, se = F.col("_f")["yhat"], F.col("_f")["se"]
-    return rows.select(
-        *keys,
-        F.add_months("_origin", F.col("_pos") + 1).alias("ds"),
-        (F.col("_pos") + 1).cast("int").alias("h"),
-        yhat.alias("yhat"),
-        (yhat - F.lit(Z80) * se).alias("lo80"),
-        (yhat + F.lit(Z80) * se).alias("hi80"),
-        (yhat - F.lit(Z95) * se).alias("lo95"),
-        (yhat + F.lit(Z95) * se).alias("hi95"),
-    )
+def item_forecast_report(spark: SparkSession, data_dir: str, item_id: int = 25, tolerance: float = 0.05) -> DataFrame:
+    """The forecasting study of one item as a report: section, ds, name, value.
 
-
-def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-month forecasts with 80% and 95% intervals from each item's ARIMA."""
-    return _arima_interval_rows(_fit_arima(split_items(spark, data_dir), ITEM_KEYS), ITEM_KEYS)
-
-
-def arima_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen order, each coefficient with its standard error, and the criteria."""
-    fitted = _fit_arima(split_items(spark, data_dir), ITEM_KEYS)
-    a = F.col("arima")
-    order = F.format_string(
-        "ARIMA(%d,%d,%d)(%d,%d,%d)[12]", a["p"], a["d"], a["q"], a["sp"], a["sd"], a["sq"]
-    )
-
-    def named(prefix: str, field: str) -> Column:
-        return F.transform(a[field], lambda v, i: F.struct(F.concat(F.lit(prefix), (i + 1).cast("string")).alias("term"), v.alias("estimate")))
-
-    terms = F.concat(named("ar", "ar"), named("ma", "ma"), named("sar", "sar"), named("sma", "sma"))
-    with_se = F.zip_with(terms, a["se_coef"], lambda t, s: F.struct(t["term"].alias("term"), t["estimate"].alias("estimate"), s.alias("std_error")))
-    base = fitted.where(a.isNotNull()).select(
-        "item_id",
-        order.alias("model"),
-        a["constant"].alias("constant"),
-        a["mu"].alias("mean_or_drift"),
-        a["sigma2"].alias("sigma2"),
-        a["loglik"].alias("loglik"),
-        a["aic"].alias("aic"),
-        a["aicc"].alias("aicc"),
-        a["bic"].alias("bic"),
-        with_se.alias("coefficients"),
-    )
-    return base.select("*", F.explode_outer("coefficients").alias("c")).select(
-        "item_id",
-        "model",
-        F.col("c")["term"].alias("term"),
-        F.col("c")["estimate"].alias("estimate"),
-        F.col("c")["std_error"].alias("std_error"),
-        "constant",
-        "mean_or_drift",
-        "sigma2",
-        "loglik",
-        "aic",
-        "aicc",
-        "bic",
-    )
-
-
-def _model_forecasts(split: DataFrame, keys: list[str]) -> DataFrame:
-    """Test-month forecasts of the five models: ``keys, model, yhat array``.
-
-    Each fit frame holds one row per series; their forecast arrays are
-    stacked into one long frame.
+    Sections: series (units by month, named train or test), decomposition,
+    forecast, residual_test (Ljung-Box on the SES residuals), accuracy and choice
+    (the simplest adequate model and its RMSE). Only the item's sales are read.
     """
-    both = _fit_both(split)
-    parts = [
-        both.where(F.col("ses").isNotNull()).select(*keys, F.lit("ses").alias("model"), smoothing.forecast_arrays("ses", HORIZON).alias("yhat")),
-        both.where(F.col("holt").isNotNull()).select(*keys, F.lit("holt").alias("model"), smoothing.forecast_arrays("holt", HORIZON).alias("yhat")),
-    ]
-    hw = seasonal.fit_holt_winters(split, keys, "y_train", SEASON)
-    parts.append(reliable_checkpoint(hw).select(*keys, F.lit("holt_winters").alias("model"), smoothing.forecast_arrays("hw", HORIZON).alias("yhat")))
-    half = 1
-    smoothed = split.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), 3)).withColumn(
-        "y_ma", F.slice(F.col("_ma"), F.lit(half + 1), F.greatest(F.col("n_train") - 2 * half, F.lit(0)))
-    )
-    ma_fit = reliable_checkpoint(ets.fit_auto_ets(smoothed, keys, "y_ma", HORIZON + half, SEASON))
-    parts.append(ma_fit.where(F.col("ets").isNotNull()).select(*keys, F.lit("ma").alias("model"), F.slice(F.col("ets")["yhat"], half + 1, HORIZON).alias("yhat")))
-    ar = _fit_arima(split, keys)
-    parts.append(ar.where(F.col("arima").isNotNull()).select(*keys, F.lit("arima").alias("model"), F.col("arima")["yhat"].alias("yhat")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _evaluate(split: DataFrame, keys: list[str]) -> DataFrame:
-    forecasts = _model_forecasts(split, keys)
-    scored = forecasts.join(split.select(*keys, "y_train", "y_test"), keys)
-    test_f = F.slice(F.col("yhat"), F.lit(1), F.size("y_test"))
-    acc = evaluate.accuracy(F.col("y_test"), test_f, F.col("y_train"), SEASON)
-    return scored.where(F.size("y_test") > 0).select(*keys, "model", acc.alias("a")).select(*keys, "model", "a.*")
-
-
-def all_item_forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-month accuracy of the five models for every item."""
-    return _evaluate(split_items(spark, data_dir), ITEM_KEYS)
-
-
-def store_forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-month accuracy of the five models for every restaurant series."""
-    return _evaluate(split_stores(spark, data_dir), STORE_KEYS)
+    split = split_items(spark, data_dir, item_filter=[item_id])
+    fitted = _fit_all(split, ITEM_KEYS)
+    none = F.lit(None)
 
+    def section(name: str, rows: DataFrame, value: Column, label: Column, ds: Column = none) -> DataFrame:
+        return rows.select(
+            "item_id", F.lit(name).alias("section"), ds.cast("date").alias("ds"), label.cast("string").alias("name"), value.cast("double").alias("value")
+        )
 
-def _choose(scores: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """Per series, the simplest model with RMSE within (1 + tolerance) of the best."""
-    rank = F.array_position(F.array(*[F.lit(m) for m in SIMPLICITY]), F.col("model"))
-    best = scores.groupBy(*keys).agg(F.min("rmse").alias("best_rmse"))
-    ok = scores.join(best, keys).where(F.col("rmse") <= F.lit(1.0 + tolerance) * F.col("best_rmse"))
-    return ok.groupBy(*keys).agg(F.min_by("model", rank).alias("model"), F.min("best_rmse").alias("best_rmse"))
+    def listed(rows: DataFrame, columns: list[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])
+        return rows.withColumn("pair", F.explode(pairs))
+
+    months = unpack_series(split, ITEM_KEYS, {"y": "y"}).join(split.select("item_id", _origin().alias("last")), "item_id")
+    parts = stl_decompose(split, ITEM_KEYS, "y", SEASON, carry=["start", "n"]).select("item_id", "start", "n", "y", "stl.seasonal", "stl.trend")
+    parts = unpack_series(parts, ITEM_KEYS, {"y": "y", "seasonal": "seasonal", "trend": "trend"})
+    parts = listed(parts.withColumn("remainder", F.col("y") - F.col("trend") - F.col("seasonal")), ["trend", "seasonal", "remainder"])
+    forecasts = [
+        section("forecast", smoothing.forecast_rows(fitted.where(F.col(c).isNotNull()), ITEM_KEYS, c, HORIZON, _origin()), F.col("yhat"), F.lit(m), F.col("ds"))
+        for m, c in FIT_COLUMNS.items()
+    ]
+    test = _with_residuals(fitted).select("item_id", evaluate.ljung_box(F.col("resid")).alias("t")).select("item_id", "t.*")
+    scores = _test_scores(fitted, ITEM_KEYS)
+    measures = listed(scores, [c for c in scores.columns if c not in ("item_id", "model")])
+    rmses = scores.groupBy("item_id").pivot("model", MODEL_ORDER).agg(F.first("rmse"))
+    model, rmse, _ = _simplest({m: F.col(m) for m in MODEL_ORDER}, tolerance)
+    sections = [
+        section("series", months, F.col("y"), F.when(F.col("ds") <= F.col("last"), "train").otherwise("test"), F.col("ds")),
+        section("decomposition", parts, F.col("pair.value"), F.col("pair.name"), F.col("ds")),
+        *forecasts,
+        section("residual_test", listed(test, ["n", "q", "p_value"]), F.col("pair.value"), F.col("pair.name")),
+        section("accuracy", measures, F.col("pair.value"), F.concat_ws(":", "model", "pair.name")),
+        section("choice", rmses, rmse, model),
+    ]
+    return reduce(DataFrame.unionByName, sections)
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
-    """Choose each item's simplest adequate model on the holdout, refit on all months, forecast.
+def forecast_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every menu item and model, whether it is fitted and if not, why.
 
-    The refit uses every month through the last one and forecasts the
-    three months after it.
+    ``no_sales``: no clean sales line; ``too_short``: fewer training months than
+    the model needs; ``failed``: the fit gave no finite error.
     """
     split = split_items(spark, data_dir)
-    choice = _choose(_evaluate(split, ITEM_KEYS), ITEM_KEYS, tolerance)
-    full = reliable_checkpoint(
-        spread(
-            split.join(choice, ITEM_KEYS).select(
-                "item_id", "model", "start", "n", F.col("n").alias("n_train"), F.col("y").alias("y_train"), F.col("y").alias("y_test")
-            ),
-            ITEM_KEYS,
+    errors = _fit_all(split, ITEM_KEYS).select("item_id", *[F.col(c)["sse"].alias(m) for m, c in FIT_COLUMNS.items()])
+    items = read_menu(spark, data_dir).select(F.col("id").alias("item_id"))
+    rows = items.join(split.select("item_id", "n_train"), "item_id", "left").join(errors, "item_id", "left")
+
+    def status(model: str) -> Column:
+        sse = F.col(model)
+        return (
+            F.when(F.col("n_train").isNull(), "no_sales")
+            .when(F.col("n_train") < MIN_LENGTHS[model], "too_short")
+            .when(sse.isNull() | F.isnan(sse), "failed")
+            .otherwise("fitted")
         )
-    )
-    parts = []
-    for name in MODELS:
-        subset = full.where(F.col("model") == name)
-        parts.append(_model_forecasts_for(subset, name).select("item_id", F.lit(name).alias("model"), "yhat", "start", "n"))
-    rows = reduce(DataFrame.unionByName, parts).select(
-        "item_id", "model", F.add_months("start", F.col("n") - 1).alias("_origin"), F.posexplode("yhat").alias("_pos", "yhat")
-    )
-    return rows.select(
-        "item_id",
-        F.add_months("_origin", F.col("_pos") + 1).alias("ds"),
-        (F.col("_pos") + 1).cast("int").alias("h"),
-        "model",
-        "yhat",
-    )
-
-
-def _model_forecasts_for(rows: DataFrame, name: str) -> DataFrame:
-    """Forecast array of one model for the given rows (fitted on ``y_train``)."""
-    keys = ["item_id"]
-    carry = ["start", "n"]
-    if name == "ses":
-        fit = reliable_checkpoint(smoothing.fit_ses(rows))
-        return fit.select(*keys, *carry, smoothing.forecast_arrays("ses", HORIZON).alias("yhat"))
-    if name == "holt":
-        fit = reliable_checkpoint(smoothing.fit_holt(rows))
-        return fit.select(*keys, *carry, smoothing.forecast_arrays("holt", HORIZON).alias("yhat"))
-    if name == "holt_winters":
-        fit = reliable_checkpoint(seasonal.fit_holt_winters(rows, keys, "y_train", SEASON, carry=carry))
-        return fit.select(*keys, *carry, smoothing.forecast_arrays("hw", HORIZON).alias("yhat"))
-    if name == "ma":
-        smoothed = rows.withColumn("_ma", centred_average(F.col("y_train"), F.col("n_train"), 3)).withColumn(
-            "y_ma", F.slice(F.col("_ma"), F.lit(2), F.greatest(F.col("n_train") - 2, F.lit(0)))
-        )
-        fit = reliable_checkpoint(ets.fit_auto_ets(smoothed, keys, "y_ma", HORIZON + 1, SEASON, carry=carry))
-        return fit.where(F.col("ets").isNotNull()).select(*keys, *carry, F.slice(F.col("ets")["yhat"], 2, HORIZON).alias("yhat"))
-    fit = reliable_checkpoint(arima.fit_auto_arima(rows, keys, "y_train", HORIZON, SEASON, carry=carry))
-    return fit.where(F.col("arima").isNotNull()).select(*keys, *carry, F.col("arima")["yhat"].alias("yhat"))
 
-
-def single_item_forecast_study(spark: SparkSession, data_dir: str, item_id: int = 25, tolerance: float = 0.05) -> DataFrame:
-    """The forecasting study for one item as one long report.
-
-    Sections: 'series' (each month's units and split), 'forecast' (each
-    model's test-month forecasts), 'accuracy' (each model's eight measures)
-    and 'choice' (the simplest adequate model). The item filter reaches the
-    sales scan, so only that item's lines are read.
-    """
-    split = split_items(spark, data_dir, item_filter=[item_id])
-    series_rows = unpack_series(
-        split.withColumn("split", F.transform(F.sequence(F.lit(1), F.col("n")), lambda t: F.when(t <= F.col("n_train"), "train").otherwise("test"))),
-        ITEM_KEYS,
-        {"value": "y", "name": "split"},
-    ).select("item_id", F.lit("series").alias("section"), "ds", "name", "value")
-    forecasts = _model_forecasts(split, ITEM_KEYS).join(split.select("item_id", "start", "n_train"), "item_id")
-    fc_rows = forecasts.select(
-        "item_id", "model", F.add_months("start", F.col("n_train") - 1).alias("_origin"), F.posexplode("yhat").alias("_pos", "value")
-    ).select("item_id", F.lit("forecast").alias("section"), F.add_months("_origin", F.col("_pos") + 1).alias("ds"), F.col("model").alias("name"), "value")
-    scores = _evaluate(split, ITEM_KEYS)
-    measures = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u"]
-    stacked = scores.select(
-        "item_id", "model", F.explode(F.array(*[F.struct(F.lit(m).alias("m"), F.col(m).alias("v")) for m in measures])).alias("mv")
-    ).select(
-        "item_id", F.lit("accuracy").alias("section"), F.lit(None).cast("date").alias("ds"),
-        F.concat_ws(":", "model", F.col("mv")["m"]).alias("name"), F.col("mv")["v"].alias("value"),
-    )
-    chosen = _choose(scores, ITEM_KEYS, tolerance).select(
-        "item_id", F.lit("choice").alias("section"), F.lit(None).cast("date").alias("ds"), F.col("model").alias("name"), F.col("best_rmse").alias("value")
-    )
-    return reduce(DataFrame.unionByName, [series_rows, fc_rows, stacked, chosen])
+    models = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), status(m).alias("status")) for m in FIT_COLUMNS]))
+    months = F.greatest(F.coalesce("n_train", F.lit(0)), F.lit(0)).cast("int")
+    return rows.select("item_id", months.alias("n_train"), models.alias("m")).select("item_id", "m.model", "n_train", "m.status")

@@ -424,7 +424,7 @@ def select_item_series(spark: SparkSession, data_dir: str, item_ids: list[int] |
 
     The item filter is pushed through the aggregate into the sales scan.
     """
-    item_ids = item_ids or [25]
+    item_ids = [25] if item_ids is None else item_ids
     months = item_months(spark, data_dir).where(F.col("item_id").isin(item_ids))
     return months.select(
         "item_id",
@@ -444,13 +444,14 @@ def series_head(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     return series.series_head(item_months(spark, data_dir), ITEM_KEYS, n)
 
 
-def _packed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def _packed_items(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     months = item_months(spark, data_dir).select("item_id", "ds", "units")
-    return series.pack_series(months, ITEM_KEYS, end=END_MONTH)
+    return series.pack_series(months, ITEM_KEYS, end=end)
 
 
-def regular_item_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.unpack_series(_packed_items(spark, data_dir), ITEM_KEYS)
+def regular_item_series(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
+    """Every month of each item from its first sale to ``end``, months without sales as 0."""
+    return series.unpack_series(_packed_items(spark, data_dir, end), ITEM_KEYS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -465,7 +466,7 @@ def centred_moving_average(spark: SparkSession, data_dir: str, order: int = 3) -
     return series.moving_average(_packed_items(spark, data_dir), ITEM_KEYS, order)
 
 
-def store_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_regular_series(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     stores = prepare.store_month_units(read_sales(spark, data_dir), read_menu(spark, data_dir))
-    packed = series.pack_series(stores, STORE_KEYS, end=END_MONTH, start=STORE_START)
+    packed = series.pack_series(stores, STORE_KEYS, end=end, start=STORE_START)
     return series.unpack_series(packed, STORE_KEYS)

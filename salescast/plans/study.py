@@ -31,15 +31,15 @@ def item_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.item_month_units(read_sales(spark, data_dir), read_menu(spark, data_dir))
 
 
-def packed_item_series(spark: SparkSession, data_dir: str, item_filter: list[int] | None = None) -> DataFrame:
-    """Regular item series from first sale to the study's last month, packed."""
+def packed_item_series(spark: SparkSession, data_dir: str, item_filter: list[int] | None = None, end: str = END_MONTH) -> DataFrame:
+    """Regular item series from first sale to month ``end``, packed."""
     months = item_months(spark, data_dir).select("item_id", "ds", "units")
-    if item_filter:
+    if item_filter is not None:
         months = months.where(F.col("item_id").isin(item_filter))
-    return series.pack_series(months, ITEM_KEYS, end=END_MONTH)
+    return series.pack_series(months, ITEM_KEYS, end=end)
 
 
-def packed_store_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_store_series(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     """Regular restaurant series over the study's whole calendar, packed."""
     stores = prepare.store_month_units(read_sales(spark, data_dir), read_menu(spark, data_dir))
-    return series.pack_series(stores, STORE_KEYS, end=END_MONTH, start=STORE_START)
+    return series.pack_series(stores, STORE_KEYS, end=end, start=STORE_START)

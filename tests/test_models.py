@@ -1,4 +1,4 @@
-"""Holt-Winters, STL and automatic ETS: known answers, laws and brute force."""
+"""Holt-Winters, Holt and STL: known answers, laws and brute force."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import decompose, ets, seasonal
+from salescast.operators import decompose, seasonal
 from salescast.plans import decomposition as DC
 from salescast.plans import forecasting as FC
 
@@ -82,99 +82,3 @@ def test_short_series_get_no_decomposition(spark, sf_dir):
     lengths = {r.item_id: r.n for r in FC.split_items(spark, sf_dir).collect()}
     got = {r.item_id for r in DC.seasonal_strength(spark, sf_dir).collect()}
     assert got == {i for i, n in lengths.items() if n >= 25}
-
-
-def test_auto_ets_picks_seasonal_trend_and_constant():
-    seasonal_fit = ets.auto_ets(TREND_SEASON[None, :33], 12, 3)[0]
-    # An exact fit leaves the error type open: both error forms fit perfectly.
-    assert seasonal_fit["model"] in {"ETS(A,A,A)", "ETS(M,A,A)"}
-    assert seasonal_fit["yhat"] == pytest.approx([166, 164, 164], abs=1e-3)
-    flat = ets.auto_ets(np.full((1, 36), 7.0), 12, 3)[0]
-    assert flat["yhat"] == pytest.approx([7, 7, 7], abs=1e-6)
-
-
-def test_auto_ets_multiplicative_season_and_zeros():
-    rng = np.random.default_rng(2)
-    ratios = np.array([0.8, 0.85, 0.9, 1.0, 1.05, 1.1, 1.25, 1.2, 1.05, 0.95, 0.9, 0.85])
-    ratios = ratios * 12 / ratios.sum()
-    t = np.arange(1, 37)
-    y = (100 + 3 * t) * ratios[(t - 1) % 12] * (1 + rng.normal(0, 0.01, 36))
-    fit = ets.auto_ets(y[None, :33], 12, 3)[0]
-    assert fit["model"].endswith(",M)")
-    truth = (100 + 3 * t[33:]) * ratios[(t[33:] - 1) % 12]
-    assert np.allclose(fit["yhat"], truth, rtol=0.05)
-    with_zero = np.concatenate([[0.0], y[1:33]])
-    assert ets.auto_ets(with_zero[None, :], 12, 3)[0]["model"].startswith("ETS(A,")
-
-
-def test_auto_ets_and_ma_cover_the_test_months(spark, sf_dir):
-    for job in (FC.auto_ets_forecast, FC.ma_forecast):
-        out = job(spark, sf_dir).collect()
-        assert out
-        assert {r.ds.isoformat() for r in out} == {"2021-10-01", "2021-11-01", "2021-12-01"}
-        assert {r.h for r in out} == {1, 2, 3}
-
-
-# -- ARIMA ---------------------------------------------------------------------
-
-
-def test_arima_exact_likelihood_matches_dense_gaussian():
-    from salescast.operators import arima
-
-    rng = np.random.default_rng(11)
-    w = rng.normal(0, 1, (1, 30))
-    u = np.array([[[0.3, -0.2]]])
-    ar, ma = arima._full_polynomials(u, (1, 1, 0, 0), 12)
-    got = arima._profiled_loglik(w, ar[:, None], ma[:, None], np.zeros((1, 1, 1), bool))
-    g = arima.exact_autocov(ar, ma, 30)[0, 0]
-    cov = got["sigma2"][0, 0] * arima._toeplitz(g, 30)
-    _sign, logdet = np.linalg.slogdet(cov)
-    dense = -0.5 * (30 * np.log(2 * np.pi) + logdet + w[0] @ np.linalg.solve(cov, w[0]))
-    assert got["loglik"][0, 0] == pytest.approx(dense, rel=1e-9)
-
-
-def test_arima_autocovariances_match_psi_weights():
-    from salescast.operators import arima
-
-    phi, theta = 0.5, 0.4
-    g = arima.exact_autocov(np.array([[phi]]), np.array([[theta]]), 6)[0]
-    psi = np.zeros(3000)
-    psi[0] = 1.0
-    for j in range(1, 3000):
-        psi[j] = phi * psi[j - 1] + (theta if j == 1 else 0.0)
-    want = [psi[: 3000 - h] @ psi[h:] for h in range(6)]
-    assert g == pytest.approx(want, rel=1e-10)
-
-
-def test_arima_known_series():
-    from salescast.operators import arima
-
-    rng = np.random.default_rng(3)
-    seasonal_series = TREND_SEASON + rng.normal(0, 0.3, 36)
-    fit = arima.auto_arima([seasonal_series[:33]], 12, 3)[0]
-    assert fit["sd"] == 1
-    assert fit["yhat"] == pytest.approx([166, 164, 164], abs=1.5)
-    trend = 100 + 2 * np.arange(1, 37) + rng.normal(0, 0.5, 36)
-    fit = arima.auto_arima([trend[:33]], 12, 3)[0]
-    assert fit["d"] == 1 and fit["constant"]
-    assert fit["yhat"] == pytest.approx([168, 170, 172], abs=1.5)
-    assert all(a < b for a, b in zip(fit["se"], fit["se"][1:]))
-    constant = arima.auto_arima([np.full(36, 7.0)], 12, 3)[0]
-    assert (constant["p"], constant["q"], constant["constant"]) == (0, 0, True)
-    assert constant["yhat"] == pytest.approx([7, 7, 7])
-
-
-def test_arima_orders_are_exhaustive():
-    from salescast.operators import arima
-
-    assert len(arima.orders_for(33, 12)) == 21
-    assert len(arima.orders_for(45, 12)) == 61
-    assert len(arima.orders_for(72, 12)) == 96
-
-
-def test_five_model_evaluation_covers_models(spark, sf_dir):
-    rows = FC.all_item_forecast_evaluation(spark, sf_dir).collect()
-    assert {r.model for r in rows} <= {"ma", "ses", "holt", "holt_winters", "arima"}
-    assert "arima" in {r.model for r in rows}
-    base = FC.baseline_forecast(spark, sf_dir).collect()
-    assert base and {r.ds.isoformat() for r in base} == {"2022-01-01", "2022-02-01", "2022-03-01"}
