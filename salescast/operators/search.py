@@ -23,15 +23,20 @@ def _polls(dimensions: int) -> list[np.ndarray]:
     return [moves[axes == 1], moves[axes > 1]]
 
 
-def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 3) -> np.ndarray:
+def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 4) -> np.ndarray:
     """The best point of the unit cube for each of ``series`` series.
 
-    The ``starts`` best points of ``grid`` (K, D) are refined each for itself: a
+    ``grid`` (K, D) holds equally many points for each value of the first
+    coordinate, one value after the other. The best points of the ``starts`` best
+    values, so that starts lie apart, are refined each for itself: a
     point moves to its best neighbour until none is better, then the step
     shrinks. The best refined point wins.
     """
     coarse = errors(np.arange(series), np.broadcast_to(grid, (series, *grid.shape)))
-    best = np.argsort(coarse, axis=1, kind="stable")[:, :starts]
+    each = len(grid) // len(np.unique(grid[:, 0]))
+    by_value = coarse.reshape(series, -1, each)
+    value = np.argsort(by_value.min(axis=2), axis=1, kind="stable")[:, :starts]
+    best = value * each + np.take_along_axis(by_value.argmin(axis=2), value, axis=1)
     starts = best.shape[1]
     owner = np.repeat(np.arange(series), starts)
     point, error = grid[best.ravel()].copy(), np.take_along_axis(coarse, best, axis=1).ravel()

@@ -75,9 +75,7 @@ def hw_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
     trend[:, :, 2] = 1.0
     for k in range(m):
         season[:, :, 3 + k, k] = 1.0
-    gram = np.zeros((S, K, p, p))
-    cross = np.zeros((S, K, p))
-    sq = np.zeros((S, K))
+    errors = np.empty((S, K, n, C))
     aa = a[:, :, None]
     bb = b[:, :, None]
     gg = g[:, :, None]
@@ -86,14 +84,12 @@ def hw_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
         f = level + trend + season[:, :, :, pos]
         e = -f
         e[:, :, 0] += y[:, t][:, None]
-        base = e[:, :, 0]
-        unit = e[:, :, 1:]
-        sq += base * base
-        cross += unit * base[:, :, None]
-        gram += unit[:, :, :, None] * unit[:, :, None, :]
+        errors[:, :, t] = e
         level = level + trend + aa * e
         trend = trend + bb * e
         season[:, :, :, pos] = season[:, :, :, pos] + gg * e
+    products = np.swapaxes(errors, 2, 3) @ errors
+    sq, cross, gram = products[:, :, 0, 0], products[:, :, 0, 1:], products[:, :, 1:, 1:]
     # Initial states x = T z with the seasonal ones summing to zero.
     Tm = np.zeros((p, p - 1))
     Tm[: p - 1, : p - 1] = np.eye(p - 1)
