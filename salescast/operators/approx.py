@@ -4,8 +4,8 @@
 target order statistic with Spark's mergeable quantile sketch
 (``percentile_approx``, whose rank error is bounded by n / accuracy), then
 counts exactly how many values fall below the bracket and tallies the few
-distinct values inside it. Only those tallies -- bounded by the bracket
-width, not by the table -- reach the driver, which picks the exact value.
+distinct values inside it. The running sum of those tallies gives the exact
+value; only one value per order statistic reaches the driver.
 If a bracket ever misses (the sketch bound is approximate after merges),
 it is widened and recounted.
 """
@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salescast.sources.sinks import reliable_checkpoint
 
@@ -119,24 +120,12 @@ def _resolve(
             cond = cond & (x <= F.lit(b))
         entries.append(F.when(cond, F.struct(F.lit(i).alias("k"), x.alias("x"))))
     tagged = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.k", "e.x")
-    tallies = tagged.groupBy("k", "x").count().collect()
-    by_key: dict[int, list[tuple[float, int]]] = {}
-    for row in tallies:
-        by_key.setdefault(row["k"], []).append((row["x"], row["count"]))
-
-    out = {}
-    for i, key in enumerate(keys):
-        _c, r = key
-        need = r - below_row[f"below{i}"]
-        if need < 1:
-            continue
-        running = 0
-        for x, cnt in sorted(by_key.get(i, [])):
-            running += cnt
-            if running >= need:
-                out[key] = x
-                break
-    return out
+    needed = {i: key[1] - below_row[f"below{i}"] for i, key in enumerate(keys)}
+    need = F.array(*[F.lit(needed[i]) for i in range(len(keys))])
+    running = F.sum("count").over(Window.partitionBy("k").orderBy("x"))
+    tallies = tagged.groupBy("k", "x").count().withColumn("running", running)
+    reached = tallies.where(F.col("running") >= F.get(need, F.col("k"))).groupBy("k").agg(F.min("x").alias("x"))
+    return {keys[row["k"]]: row["x"] for row in reached.collect() if needed[row["k"]] >= 1}
 
 
 def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -29,6 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from salescast.functions.columns import parse_iso_date, round_units
 from salescast.operators import prepare
@@ -50,7 +51,8 @@ def _write_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> None:
+def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Starts the query; waits for its end if it only handles what is there now."""
     query = writer.option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     handle = query.start()
@@ -58,6 +60,7 @@ def _run(writer, checkpoint: str, available_now: bool) -> None:
         handle.awaitTermination()
         if handle.exception() is not None:
             raise handle.exception()
+    return handle
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
@@ -84,7 +87,7 @@ def run_clean_sales(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Stream raw lines into the clean table and the quarantine."""
     stream = stream_sales(spark, source, max_files_per_trigger)
     write_clean = _write_batch(clean_path)
@@ -98,7 +101,7 @@ def run_clean_sales(
         finally:
             batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(split), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(split), checkpoint, available_now)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -124,7 +127,7 @@ def run_monthly_demand(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep monthly units per item current as lines stream in.
 
     Running sums per (year, month, item) live in the state store; each batch
@@ -143,7 +146,7 @@ def run_monthly_demand(
         attached = changed.join(keys, "item_id", "inner")
         write(attached.select("year", "month", "item_id", "store_id", "monthly_units_sold"), batch_id)
 
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _run(running.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
 def current_monthly_demand(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -168,7 +171,7 @@ def run_sales_audit(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep per-item line counts of the audit current as lines stream in."""
     raw = stream_sales(spark, source, max_files_per_trigger)
     date = parse_iso_date(F.col("date"))
@@ -182,7 +185,7 @@ def run_sales_audit(
         F.count_if(~valid_count).alias("invalid_item_count"),
         F.count_if(date.isNotNull() & F.col("item_id").isNotNull() & valid_count).alias("clean_rows"),
     )
-    _run(running.writeStream.outputMode("update").foreachBatch(_write_batch(sink_path)), checkpoint, available_now)
+    return _run(running.writeStream.outputMode("update").foreachBatch(_write_batch(sink_path)), checkpoint, available_now)
 
 
 def current_sales_audit(spark: SparkSession, sink_path: str, menu: DataFrame) -> DataFrame:
