@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.llm.files import open_input
-from salescast.llm.staging import map_batches, staged
+from salescast.llm.staging import map_batches, spread_rows, staged
 
 BLOCK_TOKENS = 1 << 21
 _ENDS_DDL = "path string, block long, k int, start long, end long"
@@ -55,7 +55,7 @@ def count_tokens(files: DataFrame, end_id: int, token_bytes: int = 2, block_toke
     tokens = F.floor(F.col("length") / token_bytes)
     blocks = files.select("path", tokens.alias("tokens")).where("tokens > 0")
     blocks = blocks.select("path", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("tokens") - 1) / block_tokens))).alias("block"))
-    ends = staged(map_batches(blocks.repartition("path", "block"), scan, _ENDS_DDL), "document-ends")
+    ends = staged(map_batches(spread_rows(blocks), scan, _ENDS_DDL), "document-ends")
     in_order = Window.partitionBy("path").orderBy("block")
     scanned = (
         ends.groupBy("path", "block")

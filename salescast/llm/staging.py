@@ -33,6 +33,15 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def spread_rows(df: DataFrame, most: int = 20_000) -> DataFrame:
+    """``df`` with a task for each row, up to ``most`` tasks.
+
+    For short tables that name much work, such as files to read: by their size
+    alone Spark would give all rows to one task.
+    """
+    return df.repartition(max(1, min(most, df.count())))
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package at hand on the workers."""
     ensure_package_on_workers(df.sparkSession)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.files import open_input, open_output
-from salescast.llm.staging import broadcast_if_small, map_batches, staged
+from salescast.llm.staging import broadcast_if_small, map_batches, spread_rows, staged
 from salescast.sources.sinks import fresh_run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -178,7 +178,7 @@ def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: b
                 yield _batch(rows, names)
 
     schema = _CHUNK_DDL + (", data binary" if with_data else "")
-    return map_batches(paths.select("path"), run, schema)
+    return map_batches(spread_rows(paths.select("path")), run, schema)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -210,4 +210,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to archives in the shared folder and reports what they hold, read back."""
     pages = with_revisits(spark.read.parquet(f"{data_dir}/pages.parquet"))
     paths = staged(write_archives(pages, fresh_run_dir(spark, "archives")), "archive-paths")
-    return archive_report(read_archives(paths.repartition("path"), with_data=False))
+    return archive_report(read_archives(paths, with_data=False))
