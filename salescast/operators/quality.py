@@ -196,11 +196,6 @@ def late_arrivals(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def attach_store_ids(item_months: DataFrame, menu: DataFrame) -> DataFrame:
-    """Join per-item rows to the menu to add ``store_id`` (inner join)."""
-    return item_months.join(menu_keys(menu), "item_id", "inner")
-
-
 def demand_revisions(raw_sales: DataFrame, menu: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per sale month: menu-item units known at close, final units and the revision.
 

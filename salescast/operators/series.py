@@ -103,17 +103,6 @@ def unpack_series(packed: DataFrame, keys: list[str], arrays: dict[str, str] | N
     )
 
 
-def regular_series(
-    monthly: DataFrame,
-    keys: list[str],
-    end: str | dt.date | None = None,
-    start: str | dt.date | None = None,
-    value: str = "units",
-) -> DataFrame:
-    """Long regular monthly series: ``keys..., ds, y, is_filled``."""
-    return unpack_series(pack_series(monthly, keys, end=end, start=start, value=value), keys)
-
-
 def train_length(cutoff: str | dt.date) -> Column:
     """Training months of a packed row: months from ``start`` to ``cutoff``."""
     months = months_between_starts(_date_lit(cutoff), F.col("start")) + 1

@@ -17,10 +17,10 @@ from salescast.functions.stats import Z80, Z95
 from salescast.operators import evaluate, seasonal, smoothing
 from salescast.operators.approx import exact_quantiles
 from salescast.operators.decompose import stl_decompose
+from salescast.operators.prepare import menu_keys
 from salescast.operators.series import spread, train_length, unpack_series
 from salescast.plans.preparation import REGULAR_ITEM_SERIES_SQL
-from salescast.sources import read_menu
-from salescast.sources.sinks import reliable_checkpoint
+from salescast.sources import output_path, read_menu, reliable_checkpoint, replace_table
 from salescast.plans.study import (
     CUTOFF,
     END_MONTH,
@@ -454,12 +454,16 @@ MODEL_ORDER = ["ses", "holt", "holt_winters"]
 
 
 def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
-    """Per item, the simplest of SES, Holt and Holt-Winters within 5% of the best RMSE.
+    """Per item, the simplest of SES, Holt and Holt-Winters within 5% of the best RMSE."""
+    return _chosen_models(split_items(spark, data_dir), tolerance)
+
+
+def _chosen_models(split: DataFrame, tolerance: float) -> DataFrame:
+    """Model, its RMSE and the best RMSE of every item that some model covers.
 
     All three fits read the same stored split; their test RMSEs are joined
     on the item key (one row per item on each side) and compared in place.
     """
-    split = split_items(spark, data_dir)
     both = _scored(_fit_both(split)).select(
         "item_id",
         F.col("acc_ses")["rmse"].alias("rmse_ses"),
@@ -579,3 +583,65 @@ def forecast_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     models = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), status(m).alias("status")) for m in FIT_COLUMNS]))
     months = F.greatest(F.coalesce("n_train", F.lit(0)), F.lit(0)).cast("int")
     return rows.select("item_id", months.alias("n_train"), models.alias("m")).select("item_id", "m.model", "n_train", "m.status")
+
+
+# -- Planning run -----------------------------------------------------------
+
+
+def refitted_forecasts(chosen: DataFrame) -> DataFrame:
+    """(item_id, ds, model, units) for the three months after each series.
+
+    ``chosen`` holds packed series (item_id, start, n, y) and the ``model`` to fit
+    on all their months.
+    """
+    series = reliable_checkpoint(spread(chosen.select("item_id", "start", "n", "y", "model"), ITEM_KEYS))
+    of = {m: series.where(F.col("model") == m) for m in MODEL_ORDER}
+    fits = {
+        "ses": of["ses"].withColumn("ses", smoothing.ses_search(F.col("y"))),
+        "holt": smoothing.add_holt_search(of["holt"], "y"),
+        "holt_winters": seasonal.fit_holt_winters(of["holt_winters"], ITEM_KEYS, "y", SEASON, carry=["start", "n"]),
+    }
+    last = F.add_months(F.col("start"), F.col("n") - 1)
+    rows = [
+        smoothing.forecast_rows(reliable_checkpoint(fits[m]), ITEM_KEYS, FIT_COLUMNS[m], HORIZON, last).select(
+            "item_id", "ds", F.lit(m).alias("model"), F.col("yhat").alias("units")
+        )
+        for m in MODEL_ORDER
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def store_plan(series: DataFrame, forecasts: DataFrame, menu: DataFrame, end: str = END_MONTH) -> DataFrame:
+    """Forecast units per restaurant and month beside the units of a year before.
+
+    ``series`` holds the packed series (item_id, n, y) of all items sold, up to
+    month ``end``; items without a forecast count as unplanned.
+    """
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("h")
+    year_before = F.coalesce(F.get("y", F.col("n") - SEASON + F.col("h") - 1), F.lit(0.0))
+    months = (
+        series.join(menu_keys(menu), "item_id")
+        .select("item_id", "store_id", "n", "y", ahead)
+        .select("item_id", "store_id", F.expr(f"add_months(date'{end}-01', h)").alias("ds"), year_before.alias("last_year"))
+    )
+    return (
+        months.join(forecasts.select("item_id", "ds", "units"), ["item_id", "ds"], "left")
+        .groupBy("store_id", "ds")
+        .agg(
+            F.sum("units").alias("planned_units"),
+            F.count("units").alias("items_planned"),
+            F.count_if(F.col("units").isNull()).alias("items_unplanned"),
+            F.sum("last_year").cast("long").alias("last_year_units"),
+        )
+    )
+
+
+def demand_plan_build(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """The quarterly plan: each item's chosen model refitted on all months, summed per restaurant.
+
+    The item forecasts replace the table ``demand_plan``.
+    """
+    split = split_items(spark, data_dir)
+    chosen = split.join(_chosen_models(split, tolerance).select("item_id", "model"), "item_id")
+    forecasts = replace_table(refitted_forecasts(chosen), output_path(spark, "demand_plan"))
+    return store_plan(split, forecasts, read_menu(spark, data_dir))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from salescast.operators import approx, prepare, quality, series
 from salescast.plans.study import CUTOFF, END_MONTH, ITEM_KEYS, STORE_KEYS, STORE_START, item_months
 from salescast.sources import (
+    RAW_MENU_SCHEMA,
+    RESTAURANTS_SCHEMA,
+    csv_scan,
     output_path,
     read_menu,
     read_restaurants,
@@ -270,6 +273,13 @@ def restaurants_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_restaurants(spark, data_dir)
 
 
+def import_menu_files(spark: SparkSession, menu_path: str, restaurants_path: str) -> DataFrame:
+    """Loads the menu and the restaurants from CSV files into typed tables; returns the menu."""
+    replace_table(csv_scan(spark, restaurants_path, RESTAURANTS_SCHEMA), output_path(spark, "restaurants"))
+    menu = prepare.type_menu(csv_scan(spark, menu_path, RAW_MENU_SCHEMA))
+    return replace_table(menu, output_path(spark, "menu_items"))
+
+
 # -- Cleaning ------------------------------------------------------------
 
 

@@ -17,7 +17,6 @@ from salescast.sources.tables import (
     SALES_TRAIN,
     TYPED_SALES_SCHEMA,
     csv_scan,
-    jdbc_key_bounds,
     jdbc_scan,
     read_menu,
     read_restaurants,
@@ -42,7 +41,6 @@ __all__ = [
     "SALES_TRAIN",
     "TYPED_SALES_SCHEMA",
     "csv_scan",
-    "jdbc_key_bounds",
     "jdbc_scan",
     "read_menu",
     "read_restaurants",

@@ -88,18 +88,27 @@ def read_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with a declared schema.
 
-    Handles the exports the project ships: CRLF line ends, no quoting, an
-    optional missing final newline. Values are kept as text is written;
-    blanks inside names are not trimmed.
+    Lines end in LF or CRLF, the last one also in neither. Values with
+    commas, quotes or line breaks are quoted, quotes within them doubled. Text is
+    kept as written, blanks included; missing text is empty text, while other
+    missing values are null. A value that does not fit its type fails the read.
     """
-    return (
-        spark.read.schema(schema)
+    *_, last = schema.fields
+    # Records are split at LF, so a CRLF leaves its CR on the last value; line breaks within quotes stay as they are.
+    as_text = T.StructType([*schema.fields[:-1], T.StructField(last.name, T.StringType())])
+    rows = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
         .csv(path)
+        .withColumn(last.name, F.regexp_replace(last.name, r"\r\z", ""))
     )
+    text = isinstance(last.dataType, T.StringType)
+    rows = rows if text else rows.withColumn(last.name, F.nullif(last.name, F.lit("")).cast(last.dataType))
+    return rows.fillna("", [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)])
 
 
 def jdbc_scan(
@@ -134,19 +143,6 @@ def jdbc_scan(
     return reader.load()
 
 
-def jdbc_key_bounds(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    column: str,
-    properties: dict[str, str] | None = None,
-) -> tuple[int, int]:
-    """Smallest and largest value of ``column``, asked of the database itself."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = jdbc_scan(spark, url, query, properties=properties).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)
-
-
 def stream_sales(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw sales lines as a stream of Parquet files.
 
@@ -168,11 +164,3 @@ def _as_listable(spark: SparkSession, path: str) -> str:
         return path
     head, last = path[:-1], path[-1]
     return f"{head}[{last}]"
-
-
-def with_source_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Select ``names`` in order, failing early if one is missing."""
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    return df.select(*[F.col(n) for n in names])

@@ -10,14 +10,18 @@ keep derived tables current:
 * ``run_sales_audit``      -- keeps the data quality counts of the batch
   audit up to date.
 
-Exactly once. Every micro-batch writes its rows into a ``batch_id=N``
-partition with dynamic partition overwrite, so a batch that is replayed
-after a failure replaces its own earlier output instead of adding to it.
-Source offsets and aggregation state live in the query's checkpoint, so a
-restart resumes where the last committed batch ended. Running totals are
-kept in Spark's state store (no watermark: a line counts however late it
-arrives); each batch writes only the keys it changed, and readers take the
-latest version of each key.
+Exactly once. Every micro-batch writes its rows into a partition of its own
+with dynamic partition overwrite, so a batch that is replayed after a failure
+replaces its own earlier output instead of adding to it. Source offsets and
+aggregation state live in the query's checkpoint, so a restart resumes where
+the last committed batch ended. Running totals are kept in Spark's state
+store (no watermark: a line counts however late it arrives); each batch
+writes only the keys it changed.
+
+Tables of running totals stay compact. The changes of the last batches lie
+beside two copies of the whole table, written in turn every few batches, and each
+new partition takes the place of the oldest. Readers take the latest version of
+each key, so their work does not grow with the number of batches.
 
 The menu is joined to per-item aggregates inside each batch, never to raw
 lines.
@@ -36,21 +40,57 @@ from salescast.operators import prepare
 from salescast.sources.tables import stream_sales
 
 BATCH_COLUMN = "batch_id"
+PART_COLUMN = "part"
+#: Batches after which a table of running totals is written as a whole.
+COMPACT_EVERY = 10
+
+
+def _overwrite_part(rows: DataFrame, path: str, column: str, part: int | str) -> None:
+    """Writes ``rows`` as the partition ``part`` of the table at ``path``, in place of its earlier content."""
+    (
+        rows.withColumn(column, F.lit(part))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
 
 
 def _write_batch(path: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: _overwrite_part(batch, path, BATCH_COLUMN, int(batch_id))
+
+
+def _write_versions(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """Writes the changed keys of each batch, and every few batches the latest version of all keys.
+
+    A copy of the whole table covers all batches before it, and changes are kept
+    until two later copies exist. If writing one copy fails, the other and
+    the changes since still hold every key.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
+        _overwrite_part(batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id))), path, PART_COLUMN, f"changes-{batch_id % (2 * COMPACT_EVERY)}")
+        copies, rest = divmod(batch_id + 1, COMPACT_EVERY)
+        if rest == 0:
+            copy = f"all-{copies % 2}"
+            columns = [f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields]
+            others = _versions(batch.sparkSession, path, ", ".join(columns)).where(F.col(PART_COLUMN) != copy)
+            _overwrite_part(_latest(others, keys), path, PART_COLUMN, copy)
 
     return write
 
 
+def _versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, {PART_COLUMN} string").parquet(path)
+
+
+def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The version of each key that the latest batch wrote."""
+    values = [c for c in versions.columns if c not in (*keys, BATCH_COLUMN, PART_COLUMN)]
+    latest = versions.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN), F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return latest.select(*keys, "_v.*", BATCH_COLUMN)
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Starts the query; waits for its end if it only handles what is there now."""
     query = writer.option("checkpointLocation", checkpoint)
@@ -63,17 +103,9 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return handle
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """Current value of every key in a per-batch change table.
-
-    Each batch stores the full running values of the keys it touched; the
-    latest batch that touched a key holds its current values.
-    """
-    changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+def current_table(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table of running totals at ``path``: one row per key."""
+    return _latest(_versions(spark, path, schema), keys).drop(BATCH_COLUMN)
 
 
 # -- Clean sales -------------------------------------------------------------
@@ -116,6 +148,7 @@ QUARANTINE_SCHEMA = "date string, item_id bigint, price double, item_count doubl
 # -- Monthly demand ------------------------------------------------------------
 
 
+MONTHLY_KEYS = ["year", "month", "item_id"]
 MONTHLY_SCHEMA = "year int, month int, item_id bigint, store_id bigint, monthly_units_sold bigint"
 
 
@@ -140,7 +173,7 @@ def run_monthly_demand(
         "item_id",
     ).agg(F.sum("units").cast("long").alias("monthly_units_sold"))
     keys = prepare.menu_keys(menu)
-    write = _write_batch(sink_path)
+    write = _write_versions(sink_path, MONTHLY_KEYS)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         attached = changed.join(keys, "item_id", "inner")
@@ -150,9 +183,7 @@ def run_monthly_demand(
 
 
 def current_monthly_demand(spark: SparkSession, sink_path: str) -> DataFrame:
-    return latest_versions(
-        spark, sink_path, ["year", "month", "item_id"], ["store_id", "monthly_units_sold"], MONTHLY_SCHEMA
-    )
+    return current_table(spark, sink_path, MONTHLY_KEYS, MONTHLY_SCHEMA)
 
 
 # -- Audit --------------------------------------------------------------------
@@ -185,18 +216,12 @@ def run_sales_audit(
         F.count_if(~valid_count).alias("invalid_item_count"),
         F.count_if(date.isNotNull() & F.col("item_id").isNotNull() & valid_count).alias("clean_rows"),
     )
-    return _run(running.writeStream.outputMode("update").foreachBatch(_write_batch(sink_path)), checkpoint, available_now)
+    return _run(running.writeStream.outputMode("update").foreachBatch(_write_versions(sink_path, ["item_id"])), checkpoint, available_now)
 
 
 def current_sales_audit(spark: SparkSession, sink_path: str, menu: DataFrame) -> DataFrame:
     """The audit row from the latest per-item counts and the current menu."""
-    per_item = latest_versions(
-        spark,
-        sink_path,
-        ["item_id"],
-        ["lines", "null_dates", "min_date", "max_date", "invalid_item_count", "clean_rows"],
-        AUDIT_PARTS_SCHEMA,
-    )
+    per_item = current_table(spark, sink_path, ["item_id"], AUDIT_PARTS_SCHEMA)
     ids = menu.select(F.col("id").alias("menu_id")).distinct()
     flagged = per_item.join(ids, per_item["item_id"] == ids["menu_id"], "left")
     return flagged.agg(

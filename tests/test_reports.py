@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salescast.operators import evaluate, prepare, seasonal, smoothing
 from salescast.operators.approx import active_items_per_month
 from salescast.plans import forecasting, preparation, reports
+from salescast.sources import output_path
 
 JOBS = [
     (reports.demand_pattern, reports.DEMAND_PATTERN_SQL),
@@ -118,3 +119,46 @@ def test_store_scores(spark, sf_dir):
         if r.model == "holt_winters":
             errors = [actual[k] - f for k, f in hw.items() if k[0] == r.store_id]
             assert r.rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
+
+
+# Made up for the test: blanks, quotes, commas, line breaks and a cost without decimals.
+CSV_NAMES = [" Jo's ", "a, b", 'the "best"', "two\nlines", "two\r\nlines", "", "cr\u00eape\\"]
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("final", [True, False])
+def test_menu_files_keep_their_text(spark, tmp_path, line_end, final):
+    quoted = ['"' + n.replace('"', '""') + '"' if set(n) & set(',"\n') else n for n in CSV_NAMES]
+    menu = ["id,store_id,name,kcal,cost", *[f"{i},7,{n},{i or ''},14" for i, n in enumerate(quoted)]]
+    stores = ["id,name", *[f"{i},{n}" for i, n in enumerate(quoted)]]
+    for name, lines in (("menu.csv", menu), ("stores.csv", stores)):
+        (tmp_path / name).write_bytes((line_end.join(lines) + line_end * final).encode())
+    got = preparation.import_menu_files(spark, str(tmp_path / "menu.csv"), str(tmp_path / "stores.csv")).orderBy("id").collect()
+    assert [r.name for r in got] == CSV_NAMES
+    assert [r.kcal for r in got] == [None, *range(1, len(CSV_NAMES))] and {str(r.cost) for r in got} == {"14.00"}
+    stored = spark.read.parquet(output_path(spark, "restaurants")).orderBy("id").collect()
+    assert [r.name for r in stored] == CSV_NAMES
+
+
+def test_store_plan_sums_items_beside_last_year(spark):
+    series = spark.createDataFrame([(1, 13, [float(i) for i in range(13)]), (2, 2, [5.0, 6.0]), (3, 1, [1.0])], "item_id long, n int, y array<double>")
+    months = ["2022-01-01", "2022-02-01", "2022-03-01"]
+    forecasts = spark.createDataFrame([(i, m, 10.0 * i) for i in (1, 2) for m in months], "item_id long, ds string, units double").withColumn("ds", F.to_date("ds"))
+    menu = spark.createDataFrame([(1, 8), (2, 8), (3, 8), (4, 9)], "id long, store_id long")
+    got = forecasting.store_plan(series, forecasts, menu).orderBy("ds").collect()
+    assert [(str(r.ds), r.store_id, r.planned_units, r.items_planned, r.items_unplanned, r.last_year_units) for r in got] == [
+        (months[0], 8, 30.0, 2, 1, 1), (months[1], 8, 30.0, 2, 1, 2), (months[2], 8, 30.0, 2, 1, 3)
+    ]
+
+
+def test_demand_plan_uses_the_chosen_models(spark, sf_dir):
+    plan = forecasting.demand_plan_build(spark, sf_dir)
+    chosen = {r.item_id: r.model for r in forecasting.model_selection(spark, sf_dir).collect()}
+    items = spark.read.parquet(output_path(spark, "demand_plan"))
+    assert {r.item_id: r.model for r in items.collect()} == chosen and items.count() == 3 * len(chosen)
+    last_year = "SELECT store_id, year + 1, month, sum(monthly_units_sold) FROM ({}) WHERE year = 2021 AND month <= 3 GROUP BY ALL"
+    want = {(s, y, m): u for s, y, m, u in duck_for(sf_dir).execute(last_year.format(preparation.MONTHLY_DEMAND_SQL)).fetchall()}
+    rows = plan.collect()
+    assert {(r.store_id, r.ds.year, r.ds.month): r.last_year_units for r in rows if r.last_year_units} == {k: v for k, v in want.items() if v}
+    total = items.agg(F.sum("units")).first()[0]
+    assert sum(r.planned_units or 0 for r in rows) == pytest.approx(total)

@@ -90,3 +90,31 @@ def test_replayed_batch_replaces_its_output(spark):
     write(df, 7)
     write(df, 8)
     assert spark.read.parquet(out).count() == 10
+
+
+def test_running_totals_stay_compact(spark, monkeypatch):
+    monkeypatch.setattr(inc, "COMPACT_EVERY", 2)
+    path = tempfile.mkdtemp(prefix="salescast-totals-") + "/t"
+    write = inc._write_versions(path, ["k"])
+    want = {}
+    for batch_id in range(11):
+        changed = {batch_id % 3: batch_id, 100 + batch_id: batch_id}
+        want |= changed
+        batch = spark.createDataFrame(list(changed.items()), "k long, v long")
+        write(batch, batch_id)
+        if batch_id in (5, 8):  # a batch that is run again
+            write(batch, batch_id)
+        current = inc.current_table(spark, path, ["k"], "k long, v long")
+        assert sorted(map(tuple, current.collect())) == sorted(want.items())
+    assert len([name for name in os.listdir(path) if name.startswith("part=")]) == 6
+
+
+def test_a_lost_copy_costs_no_keys(spark, monkeypatch):
+    monkeypatch.setattr(inc, "COMPACT_EVERY", 2)
+    path = tempfile.mkdtemp(prefix="salescast-totals-") + "/t"
+    write = inc._write_versions(path, ["k"])
+    for batch_id in range(8):
+        write(spark.createDataFrame([(batch_id, 1)], "k long, v long"), batch_id)
+    newest = spark.read.parquet(path).where("part like 'all-%'").groupBy("part").agg(F.max("batch_id").alias("b")).orderBy(F.desc("b")).first().part
+    rest = spark.read.schema("k long, v long, batch_id long, part string").parquet(path).where(F.col("part") != newest)
+    assert inc._latest(rest, ["k"]).count() == 8
