@@ -1,10 +1,12 @@
 """License scans: ordered signature rules over the words of a text.
 
 Each license has a hand-written pattern for its name, which makes three rules: a
-declared identifier, a grant ("licensed under ...") and a bare mention, in that
-order of priority. A rule is tried only where one of its keywords occurs. Where
-detections overlap, one that lies within another of the same or a higher priority
-is suppressed.
+declared identifier, a grant ("licensed under ...") and a bare mention. Short names
+and SPDX identifiers such as "MIT" are common words, so they count only after an
+SPDX tag or a grant. Further rules know the wording of the license texts. By
+priority, identifiers come first, then texts, grants and mentions. A rule is tried
+only where one of its keywords occurs. Where detections overlap, one that lies
+within another of the same or a higher priority is suppressed.
 """
 
 from __future__ import annotations
@@ -105,8 +107,101 @@ LICENSES = [
 ]
 _GRANT = r"(?:(?:dual |re)?licen[cs]ed|released|distributed|available|published|provided|covered|governed|use|redistribute)(?: it)? (?:under|by)(?: the)?(?: terms(?: and conditions)?(?: of)?)?(?: the)? "
 _IDENTIFIER = r"spdx license identifier "
-#: Share of certainty that a rule's kind carries, in order of priority.
-KINDS = (("identifier", _IDENTIFIER, 1.0), ("grant", _GRANT, 0.9), ("mention", "", 0.5))
+#: Prefix, priority and certainty of the rules that a license's name makes.
+KINDS = ((_IDENTIFIER, 4, 1.0), (_GRANT, 2, 0.9), ("", 1, 0.5))
+_TEXT_KIND = (3, 0.95)
+
+#: SPDX identifiers. In lower case they are the labels, except for those in ``_LABELS``.
+SPDX = """
+    0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.0 Apache-1.1 Apache-2.0 APSL-1.0 APSL-2.0
+    Artistic-1.0 Artistic-1.0-Perl Artistic-2.0 Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent
+    BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSD-4-Clause-UC BSL-1.0 BUSL-1.1 bzip2-1.0.6 CC0-1.0 CDDL-1.0 CDDL-1.1
+    CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-1.0 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C CPAL-1.0
+    CPL-1.0 curl ECL-1.0 ECL-2.0 EFL-2.0 Elastic-2.0 EPL-1.0 EPL-2.0 etalab-2.0 EUPL-1.0 EUPL-1.1 EUPL-1.2 FSFAP FTL
+    GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ICU IJG ImageMagick IPL-1.0 ISC JSON LGPL-2.0 LGPL-2.1
+    LGPL-3.0 Libpng libpng-2.0 libtiff LPL-1.02 LPPL-1.3c MIT MIT-0 MIT-CMU MPL-1.0 MPL-1.1 MPL-2.0 MS-PL MS-RL
+    MulanPSL-1.0 MulanPSL-2.0 NCSA NPL-1.1 ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OGL-UK-1.0 OGL-UK-2.0 OGL-UK-3.0 OLDAP-2.8
+    OpenSSL OSL-1.0 OSL-2.0 OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0 QPL-1.0 RPL-1.5 Ruby
+    Sleepycat SSPL-1.0 TCL Unicode-3.0 Unicode-DFS-2015 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib
+    zlib-acknowledgement ZPL-2.0 ZPL-2.1
+""".split()
+_LABELS = {
+    "0BSD": "bsd-0-clause", "BSL-1.0": "boost-1.0", "MulanPSL-2.0": "mulan-psl-2.0", "OGL-UK-1.0": "ogl-3.0", "OGL-UK-2.0": "ogl-3.0", "OGL-UK-3.0": "ogl-3.0",
+    "OLDAP-2.8": "openldap", "PHP-3.0": "php-3.01", "PSF-2.0": "python-2.0", "Unicode-3.0": "unicode", "Unicode-DFS-2015": "unicode", "Unicode-DFS-2016": "unicode",
+}
+#: Short names that are no SPDX identifiers, with their labels.
+SHORT_NAMES = {
+    "afl": "afl-3.0", "agpl": "agpl", "agplv3": "agpl-3.0", "agpl v3": "agpl-3.0", "agpl 3": "agpl-3.0", "apache": "apache", "apache 2": "apache-2.0", "apache v2": "apache-2.0", "apache v2 0": "apache-2.0", "asl 2 0": "apache-2.0",
+    "artistic": "artistic", "boost": "boost-1.0", "bsd": "bsd", "bsd 2": "bsd-2-clause", "bsd 3": "bsd-3-clause", "cc0": "cc0-1.0", "cddl": "cddl-1.0", "cecill": "cecill-2.1", "epl": "epl-1.0", "eupl": "eupl-1.2",
+    "expat": "mit", "gfdl": "gfdl", "gpl": "gpl", "gplv2": "gpl-2.0", "gpl v2": "gpl-2.0", "gpl 2": "gpl-2.0", "gplv3": "gpl-3.0", "gpl v3": "gpl-3.0", "gpl 3": "gpl-3.0",
+    "lgpl": "lgpl", "lgplv2 1": "lgpl-2.1", "lgpl v2 1": "lgpl-2.1", "lgplv3": "lgpl-3.0", "lgpl v3": "lgpl-3.0", "lgpl 3": "lgpl-3.0", "mpl": "mpl", "mplv2": "mpl-2.0", "mpl 2": "mpl-2.0",
+    "ofl": "ofl-1.1", "sil ofl": "ofl-1.1", "osl": "osl-3.0", "php": "php-3.01", "psf": "python-2.0", "psfl": "python-2.0", "python": "python-2.0", "sspl": "sspl-1.0", "upl": "upl-1.0",
+}
+#: Names of programs and formats too: what is "available under Python" need not have its license.
+_PROGRAMS = {"curl", "icu", "imagemagick", "json", "libtiff", "openssl", "php", "postgresql", "python", "python 2 0", "ruby", "tcl", "vim", "x11"}
+_OPENING = re.compile(
+    rf"(?<= )(?:(?P<tag>{_IDENTIFIER})|(?:(?P<sure>(?:re)?licen[cs]ed|released|distributed)|available|published|provided|covered|governed) under (?:(?:either|both|one) )?(?:of )?"
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:(?:either|both) )?(?:the )?(?:gnu )?)"
+)
+_OPENING_WORDS = ("license identifier", *(f"{verb} under" for verb in ("licensed", "licenced", "released", "distributed", "available", "published", "provided", "covered", "governed")))
+#: What may stand between two names: an exception to the first, a word such as "license", and "or" or "and".
+_JOINT = re.compile(r"(?: with(?: [^ ]+){1,4}? (?:exception|note)(?: \d(?: \d)?)?)?(?: licen[cs]es?)? (?:and or|or|and) (?:the )?(?:gnu )?")
+
+
+def _gap(*stops: str) -> str:
+    """Words up to what follows, within one license text and without any of ``stops``."""
+    return rf"(?:(?!{'|'.join(('redistribution and use in source', 'permission is hereby granted', 'this software is provided', *stops))})[^ ]+ ){{0,400}}?"
+
+
+_BSD, _MIT = "redistribution and use in source and binary forms", "permission is hereby granted free of charge"
+_ISC = r"permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee is hereby granted"
+_PUBLISHED = r"(?: as published by the free software foundation)(?: either)? version "
+#: Label, keyword and pattern of wording that only the license's text or its standard notice has. Of texts that begin alike, the longest match stays.
+TEXTS = [
+    ("mit", _MIT, _MIT),
+    ("mit-0", _MIT, rf"{_MIT} {_gap()}to whom the software is furnished to do so(?! subject)"),
+    ("x11", _MIT, rf"{_MIT} {_gap()}except as contained in this notice the names?"),
+    ("ncsa", _MIT, rf"{_MIT} {_gap()}to deal with the software without restriction {_gap()}subject to the following conditions"),
+    ("boost-1.0", _MIT, rf"{_MIT} to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl-1.1", _MIT, rf"{_MIT} to any person obtaining a copy of the font software"),
+    ("unicode", _MIT, rf"{_MIT} to any person obtaining a copy of (?:the unicode )?data files"),
+    ("upl-1.0", _MIT, rf"{_MIT} to any person obtaining a copy of this software associated documentation and or data"),
+    ("bsd", _BSD, _BSD),
+    ("bsd-2-clause", _BSD, rf"{_BSD} {_gap('used to endorse', 'all advertising', 'acknowledge?ment')}this software is provided"),
+    ("bsd-3-clause", _BSD, rf"{_BSD} {_gap('all advertising')}may (?:not )?be used to endorse or promote products"),
+    ("bsd-4-clause", _BSD, rf"{_BSD} {_gap()}all advertising materials mentioning features"),
+    ("apache-1.1", _BSD, rf"{_BSD} {_gap()}developed by the apache software foundation"),
+    ("openssl", _BSD, rf"{_BSD} {_gap()}developed by the openssl project"),
+    ("php-3.01", _BSD, rf"{_BSD} {_gap()}the name php must not be used to endorse"),
+    ("isc", "without fee is hereby", rf"{_ISC} provided"),
+    ("bsd-0-clause", "without fee is hereby", rf"{_ISC}(?! provided)"),
+    ("curl", "without fee is hereby", rf"{_ISC} provided that the above copyright notice and this permission notice appear in all copies the software is provided as is without warranty of any kind"),
+    ("postgresql", "without a written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("w3c", "without fee or royalty", r"permission to (?:use )?copy modify and distribute this (?:software and its documentation|work) with or without modification for any purpose and without fee or royalty"),
+    ("zlib", "any express or implied", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("apache-2.0", "agreed to in writing", r"unless required by applicable law or agreed to in writing (?:software distributed under the license is distributed|licensor provides the work)"),
+    ("apache-2.0", "for use reproduction and", r"terms and conditions for use reproduction and distribution"),
+    *((f"{short}-{version}", "by the free software foundation", rf"(?:gnu )?{name}general public license{_PUBLISHED}{version.removesuffix('.0').replace('.', ' ')}(?: 0)?(?! \d)")
+      for short, name, versions in (("gpl", "", ("1.0", "2.0", "3.0")), ("lgpl", "(?:lesser|library) ", ("2.0", "2.1", "3.0")), ("agpl", "affero ", ("3.0",))) for version in versions),
+    ("gpl-2.0", "designed to take away", r"the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license"),
+    ("gpl-3.0", "free copyleft license", r"the gnu general public license is a free copyleft license for software"),
+    ("agpl-3.0", "free copyleft license", r"the gnu affero general public license is a free copyleft license for software"),
+    ("lgpl-2.0", "specially designated", r"this license the library general public license applies to some specially designated"),
+    ("lgpl-2.1", "specially designated", r"this license the lesser general public license applies to some specially designated"),
+    ("lgpl-3.0", "incorporates the terms", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("mpl-2.0", "source code form is subject", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl", "accompanying program", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("artistic-1.0", "the intent of this document", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2.0", "a given free software package", r"this license establishes the terms under which a given free software package may be copied"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "changing it is allowed", r"changing it is allowed as long as the name is changed"),
+    ("cc0-1.0", "affirmer", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("python-2.0", "psf is making python", r"psf is making python available to licensee on an as is basis"),
+    ("ruby", "give away verbatim", r"you may make and give away verbatim copies of the source form of the software without restriction"),
+    ("ms-pl", "governs use of the", r"this license governs use of the accompanying software"),
+    ("ms-rl", "governs use of the", rf"this license governs use of the accompanying software {_gap()}reciprocal grants"),
+    ("busl-1.1", "non production use", r"redistribute and make non production use of the licensed work"),
+]
 
 
 class Rule(NamedTuple):
@@ -140,17 +235,39 @@ def _creative_commons() -> Iterator[tuple[str, str, str]]:
 @functools.cache
 def rules() -> tuple[Rule, ...]:
     """All rules, by falling priority."""
-    return tuple(
-        Rule(label, tuple(keywords.split("|")), re.compile(rf"(?<= ){before}(?:{name})(?= )"), len(KINDS) - rank, certainty)
-        for rank, (_, before, certainty) in enumerate(KINDS)
-        for label, keywords, name in [*LICENSES, *_creative_commons()]
-    )
+    named = [(label, keywords, before + f"(?:{name})", *kind) for before, *kind in KINDS for label, keywords, name in [*LICENSES, *_creative_commons()]]
+    made = [Rule(label, tuple(keywords.split("|")), re.compile(f"(?<= ){pattern}(?= )"), *kind) for label, keywords, pattern, *kind in [*named, *(t + _TEXT_KIND for t in TEXTS)]]
+    return tuple(sorted(made, key=lambda rule: -rule.priority))
+
+
+@functools.cache
+def _short_names() -> tuple[dict[str, str], re.Pattern[str]]:
+    """Labels by short name or identifier, as words, and a pattern that finds the longest of them."""
+    spdx = [*SPDX, *(label for label, _, _ in _creative_commons())]
+    labels = SHORT_NAMES | {re.sub("[^a-z0-9]", " ", name.lower()): _LABELS.get(name, name.lower()) for name in spdx}
+    longest_first = "|".join(sorted(labels, key=len, reverse=True))
+    return labels, re.compile(rf"({longest_first})(?: only| or (?:any )?later)?(?= )")
+
+
+def _declared(words: str) -> Iterator[tuple[str, int, float, int, int]]:
+    """Label, priority, certainty, start and end of short names after an SPDX tag or a grant, also of several joined by "or"."""
+    labels, names = _short_names()
+    for opening in _OPENING.finditer(words):
+        start, at = opening.span()
+        _, *kind = KINDS[0 if opening["tag"] else 1]
+        while name := names.match(words, at):
+            if opening["tag"] or name[1] not in _PROGRAMS or opening["sure"] and start == opening.start():
+                yield labels[name[1]], *kind, start, name.end()
+            joint = _JOINT.match(words, name.end())
+            if not joint:
+                break
+            start = at = joint.end()
 
 
 @functools.cache
 def _keywords() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for keyword in {keyword for rule in rules() for keyword in rule.keywords}:
+    for keyword in {*_OPENING_WORDS, *(keyword for rule in rules() for keyword in rule.keywords)}:
         found.add_word(keyword, keyword)
     found.make_automaton()
     return found
@@ -181,9 +298,11 @@ def _within(inner: Detection, outer: Detection) -> bool:
 def find_licenses(words: str) -> list[Detection]:
     """Detections that remain after suppression, in text order."""
     present = {keyword for _, keyword in _keywords().iter(words)}
-    matches = [(rule, m.start(), m.end()) for rule in (rules() if present else ()) if not present.isdisjoint(rule.keywords) for m in rule.pattern.finditer(words)]
-    at = _word_at(words, [start for _, start, _ in matches])
-    found = [Detection(r.label, at[s], at[s] + words.count(" ", s, e) + 1, r.priority, r.certainty) for r, s, e in matches]
+    matches = [(rule.label, rule.priority, rule.certainty, *m.span()) for rule in (rules() if present else ()) if not present.isdisjoint(rule.keywords) for m in rule.pattern.finditer(words)]
+    if not present.isdisjoint(_OPENING_WORDS):
+        matches += _declared(words)
+    at = _word_at(words, [start for *_, start, _ in matches])
+    found = [Detection(label, at[s], at[s] + words.count(" ", s, e) + 1, priority, certainty) for label, priority, certainty, s, e in matches]
     # From left to right, longer ones first, a detection can only lie within an earlier one.
     found.sort(key=lambda d: (d.first, -d.end, -d.priority))
     kept: list[Detection] = []

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from salescast.llm import language, licenses, packing, quality
 from salescast.llm.tokens import WordTokenizer, read_tokenizer
 
+BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted: 1. Redistributions of source code must retain the notice."
 DOCS = "doc_id long, text string, lang string, source string, n_words string, hashes int"
 
 
@@ -90,6 +91,22 @@ def test_identified_documents_keep_their_columns(spark):
         ("the GNU Affero General Public License v3", ["agpl-3.0"]),
         ("Creative Commons Attribution-NonCommercial 4.0", ["cc-by-nc-4.0"]),
         ("AFL 3.0 or, at your choice, OSL 3.0", ["afl-3.0", "osl-3.0"]),
+        ("SPDX-License-Identifier: MIT", ["mit"]),
+        ("SPDX-License-Identifier: (ISC OR Apache-2.0) AND Zlib", ["isc", "apache-2.0", "zlib"]),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note OR BSD-3-Clause */", ["gpl-2.0", "bsd-3-clause"]),
+        ("// SPDX-License-Identifier: PostgreSQL", ["postgresql"]),
+        ("SPDX-License-Identifier: OFL-1.1", ["ofl-1.1"]),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", ["cc-by-sa-4.0"]),
+        ("released under the MIT.", ["mit"]),
+        ("dual licensed under MIT or Apache-2.0", ["mit", "apache-2.0"]),
+        ("available under Python, published by MIT, permitted", []),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ["mit"]),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", ["ofl-1.1"]),
+        ("Redistribution and use in source and binary forms", ["bsd"]),
+        (f"{BSD_START} 2. Redistributions in binary form must reproduce it. THIS SOFTWARE IS PROVIDED BY", ["bsd-2-clause"]),
+        (f"{BSD_START} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", ["bsd-3-clause"]),
+        ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License", ["gpl-3.0"]),
+        ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", ["lgpl-2.1"]),
         ("mit Haus", []),
         (None, []),
     ],
