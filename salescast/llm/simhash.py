@@ -47,13 +47,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits): the fingerprint of each document's whole text as a signed long."""
+    return _with_bits(documents.select(F.col("doc_id").cast("long"), "text"), shingle_words)
+
+
+def _with_bits(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``rows`` of long columns and a last column ``text``, with the text's fingerprint ``bits`` in its place."""
+    names = [*rows.columns[:-1], "bits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(len(names) - 1)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))], names)
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, bits long")
+    return map_batches(rows, run, ", ".join(f"{name} long" for name in names))
 
 
 def _near_flips() -> np.ndarray:
@@ -188,6 +194,12 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS, home_rows: int = HOME
     return map_batches(ordered, _linked(max_bits), "a long, b long")
 
 
+def _with_components(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``nodes`` (node, bits, ...) with the smallest node that each is linked with, itself included."""
+    components = connected_components(near_links(nodes.select("node", "bits"), max_bits))
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -199,22 +211,26 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     prints = staged(fingerprints(documents, shingle_words), "fingerprints")
     nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node is not null"), "distinct-fingerprints")
-    links = near_links(nodes.select("node", "bits"), max_bits)
-    components = connected_components(links)
-    nodes = nodes.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    nodes = _with_components(nodes, max_bits).select("bits", F.col("component").alias("component_id"))
     return prints.join(nodes, "bits", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay; of rows that repeat a kept ``doc_id`` all stay.
+    Rows without ``doc_id`` come last in this choice. Of rows that share the
+    smallest ``doc_id`` one stays. Rows are numbered and stored first, so that
+    each can be told from its copies; the choice is made by fingerprint, then by group.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    number = F.monotonically_increasing_id()
+    rows = staged(documents.select(F.struct("*").alias("document"), number.alias("row")), "numbered-documents")
+    prints = _with_bits(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text"), shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    nodes = staged(prints.groupBy("bits").agg(F.min("row").alias("node"), first), "distinct-fingerprints")
+    kept = _with_components(nodes, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias("row")), "row", "left_semi").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(3, text)] * 50 + [(5, text), (None, text)] + [(None, "without an id")] * 20 + [(8, "alone among others"), (8, "same id but unlike")] + [(9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    kept = sorted(((r.doc_id, r.text or None) for r in simhash.drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(3, text), (None, "without an id"), (8, "alone among others"), (8, "same id but unlike"), (9, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (100, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
