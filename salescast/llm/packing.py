@@ -6,13 +6,12 @@ most one entry per possible length, at any corpus size): a sequence is filled
 greedily with the longest pieces that fit, then its smallest piece gives way to
 two pieces that fill the widened gap more tightly. The plan says how many
 sequences are filled alike; numbering the pieces of each length then gives
-every piece its place without moving texts.
+every piece its place. Pieces carry their token ids throughout.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,20 +21,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.staging import map_batches, staged
+from salescast.llm.staging import broadcast_if_small, map_batches, staged
 from salescast.llm.tokens import read_tokenizer, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+#: Pieces handed on at a time, to bound the memory that their ids take.
+_BATCH_PIECES = 2000
 _PIECE = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()), ("task_rank", pa.int64())]
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("task", pa.int32()), ("task_rank", pa.int64())]
 )
-_PIECE_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
+_PIECE_DDL = "doc_id long, piece int, start long, length long, ids binary, task int, task_rank long"
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens of every document, each ended by ``end_id``.
+    """Pieces of at most ``capacity`` tokens of every document, each document ended by ``end_id``.
 
+    ``ids`` holds a piece's token ids as little-endian unsigned 32-bit integers.
     ``task_rank`` numbers the pieces of one length within the task that made them.
     """
     spec = read_tokenizer(tokenizer_path)
@@ -43,17 +45,24 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, seen, task = word_tokenizer(spec), Counter(), TaskContext.get().partitionId()
+        rows = []
+
+        def made() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECE)], schema=_PIECE)
+
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = memoryview(tokenizer.encode(text.as_py()) + end)
+                ids = tokenizer.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4
-                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), task, seen[length]))
+                    rows.append((doc_id, piece, at // 4, length, part, task, seen[length]))
                     seen[length] += 1
-            if rows:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECE)], schema=_PIECE)
+                    if len(rows) == _BATCH_PIECES:
+                        yield made()
+                        rows = []
+        if rows:
+            yield made()
 
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), cut, _PIECE_DDL)
 
@@ -116,8 +125,10 @@ def _places(plan: list[tuple[list[int], int]]) -> dict[int, tuple[np.ndarray, ..
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Every piece of every document with its sequence and its offset there.
+    """Every piece of every document with its token ids, its sequence and its offset there.
 
+    The pieces of a ``sequence_id`` in order of ``offset`` are the sequence;
+    ``ids`` holds little-endian unsigned 32-bit integers.
     A null or empty text is one piece that holds only the end id. Repeated
     rows are packed each for itself; other columns are ignored; no documents
     give no rows.
@@ -142,10 +153,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
                 offset[rows] = at[run] + ahead % each[run] * length
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    ranked = pieces.join(counts.select("length", "task", "before"), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("task_rank")).alias("rank")
+    # The pieces hold all token ids, so they are moved only if the counts are too many to broadcast.
+    ranked = pieces.join(broadcast_if_small(counts.select("length", "task", "before")), ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("before") + F.col("task_rank")).alias("rank")
     )
-    return map_batches(ranked, place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return map_batches(ranked, place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -153,5 +165,6 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file())
+    """All documents packed into sequences of at most 2048 tokens, with a checksum of each piece's token ids."""
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -130,7 +130,7 @@ def test_packing_places_every_token_once(spark):
     sequences = {}
     for r in rows:
         part = ids[r.doc_id][r.start : r.start + r.length]
-        assert r.start == 2048 * r.piece and r.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
+        assert r.start == 2048 * r.piece and np.frombuffer(r.ids, "<u4").tolist() == part
         pieces[r.doc_id] += len(part)
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert pieces == Counter({i: len(x) for i, x in enumerate(ids)})
@@ -144,6 +144,13 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), packing.tokenizer_file()).count() == 0
 
 
+def test_checksums_are_those_of_the_packed_ids(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    packed = packing.pack_documents(docs, packing.tokenizer_file()).collect()
+    rows = packing.packed_sequences(spark, sf_dir).collect()
+    assert sorted((r.doc_id, r.piece, r.ids_crc32) for r in rows) == sorted((r.doc_id, r.piece, zlib.crc32(r.ids)) for r in packed)
+
+
 def test_smallest_piece_gives_way_to_two_that_fit_better():
     assert packing.plan_sequences({6: 1, 3: 1, 2: 2}, 10) == [([6, 2, 2], 1), ([3], 1)]
 
