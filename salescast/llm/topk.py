@@ -142,8 +142,11 @@ def top_products(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Both tables hold ``vec_id`` and ``embedding``, whose components x count as
     floor(1024 x). Vectors that are null, empty of ids, or hold a null or
     non-finite component take no part. A row with the query's own id is no
-    candidate; repeated rows count each. Ties go to the smaller id. Shorter
-    vectors count as filled up with zeros.
+    candidate; repeated rows of ``embeddings`` count each. Ties go to the smaller
+    id. Shorter vectors count as filled up with zeros.
+
+    Equal rows of ``queries`` are searched once. Different vectors under one
+    ``vec_id`` are queries of their own, each with its own ranks from 1 to ``k``.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
 
@@ -151,20 +154,22 @@ def top_products(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> Data
         return df.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite).select(F.col("vec_id").cast("long"), _whole_numbers(F.col("embedding")).alias("v"))
 
     data = usable(embeddings)
-    numbered = usable(queries).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // (QUERY_BLOCK // 2))))))
-    numbered = staged(numbered, "queries")
+    distinct = staged(usable(queries).distinct(), "queries")
+    numbered = distinct.withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(max(1, -(-distinct.count() // (QUERY_BLOCK // 2))))))
     found = None
     for (block,) in numbered.select("block").distinct().collect():
         rows = numbered.where(F.col("block") == block).drop("block").toArrow().combine_chunks()
-        part = _search_block(data, rows["vec_id"].to_numpy(), _matrix(rows["v"].combine_chunks(), 0), k)
+        part = _search_block(data, rows["vec_id"].to_numpy(), _matrix(rows["v"].combine_chunks(), 0), k).withColumn("block", F.lit(block))
         found = part if found is None else found.union(part)
     if found is None:
-        found = data.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        zero = F.lit(0).cast("long")
+        found = data.select(zero.alias("query"), F.col("vec_id").alias("query_id"), "vec_id", zero.alias("score"), zero.alias("block")).limit(0)
+    best = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search_block(data: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """(query, query_id, vec_id, score): what each task found for every query, numbered by its row in ``queries``."""
     sent = data.sparkSession.sparkContext.broadcast((query_ids, queries))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +184,9 @@ def _search_block(data: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k
                     tree = cover_tree(queries)
                 dual_search(queries, tree, vectors, np.asarray(batch.column(0)), cover_tree(vectors), best)
         query, place = np.nonzero(np.arange(k) < best.found[:, None])
-        yield pa.record_batch([pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])], names=["query_id", "vec_id", "score"])
+        yield pa.record_batch([pa.array(query), pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])], names=["query", "query_id", "vec_id", "score"])
 
-    return map_batches(data, run, "query_id long, vec_id long, score long")
+    return map_batches(data, run, "query long, query_id long, vec_id long, score long")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,3 +174,18 @@ def test_top_products_are_exact(spark):
     few = table.where("vec_id < 3 or vec_id >= 1000")
     assert len(topk.top_products(few, few).collect()) == 6
     assert topk.top_products(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_repeated_query_rows_are_searched_once(spark):
+    vectors = np.random.default_rng(8).normal(size=(60, 4)).astype("float32")
+    whole = np.floor(1024 * vectors.astype(float)).astype(int)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = [rows[0]] * 3 + [rows[1], (1, rows[2][1])]
+    got = topk.top_products(table, spark.createDataFrame(asked, table.schema).repartition(2)).collect()
+    expected = []
+    for q, vector in ((0, 0), (1, 1), (1, 2)):
+        scores = whole @ whole[vector]
+        best = [i for i in np.lexsort((np.arange(60), -scores)) if i != q][:10]
+        expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
