@@ -142,12 +142,6 @@ def item_month_units(raw_sales: DataFrame, menu: DataFrame) -> DataFrame:
     return _units_per_item_month(counted_units(raw_sales), menu)
 
 
-def item_month_units_from_clean(clean: DataFrame, menu: DataFrame) -> DataFrame:
-    """As ``item_month_units``, from an already typed and cleaned table."""
-    lines = clean.select("item_id", month_start_of(F.col("date")).alias("ds"), F.col("item_count").alias("units"))
-    return _units_per_item_month(lines, menu)
-
-
 def _units_per_item_month(lines: DataFrame, menu: DataFrame) -> DataFrame:
     per_item = lines.groupBy("item_id", "ds").agg(
         F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines")

@@ -361,8 +361,8 @@ def monthly_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes, each replacing its previous version: ``sales_typed`` (every line
     typed), ``sales_audit``, ``sales_clean``, ``clean_reconciliation``,
     ``monthly_demand`` and ``months_observed``. Returns ``monthly_demand``
-    as stored. Later steps read the stored typed copy, so raw text is
-    parsed once.
+    as stored. Reports read the stored typed copy; monthly demand sums the
+    raw counts, since counts above the int range are null in that copy.
     """
     raw = read_sales(spark, data_dir)
     menu = read_menu(spark, data_dir)
@@ -370,20 +370,10 @@ def monthly_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     typed = replace_table(prepare.type_sales(raw), output_path(spark, "sales_typed"))
     replace_table(quality.sales_audit(typed, menu, restaurants), output_path(spark, "sales_audit"))
-    clean = replace_table(typed.filter(prepare.is_clean(typed)), output_path(spark, "sales_clean"))
+    replace_table(typed.filter(prepare.is_clean(typed)), output_path(spark, "sales_clean"))
     replace_table(quality.clean_reconciliation(typed, menu), output_path(spark, "clean_reconciliation"))
 
-    months = prepare.item_month_units_from_clean(clean, menu)
-    monthly = replace_table(
-        months.select(
-            F.year("ds").alias("year"),
-            F.month("ds").alias("month"),
-            "item_id",
-            "store_id",
-            F.col("units").cast("long").alias("monthly_units_sold"),
-        ),
-        output_path(spark, "monthly_demand"),
-    )
+    monthly = replace_table(prepare.monthly_demand(raw, menu), output_path(spark, "monthly_demand"))
     observed = monthly.select("item_id").groupBy("item_id").agg(F.count(F.lit(1)).alias("months_observed"))
     replace_table(observed, output_path(spark, "months_observed"))
     return monthly

@@ -79,3 +79,16 @@ def test_monthly_demand_rerun_is_idempotent(spark, sf_dir):
     first = sorted(P.monthly_demand_build(spark, sf_dir).collect())
     second = sorted(P.monthly_demand_build(spark, sf_dir).collect())
     assert first == second
+
+
+def test_build_sums_counts_above_the_int_range(spark, tmp_path):
+    tables = {
+        "sales_train": "values ('2021-01-05', 1L, 2.0D, 3000000000D, timestamp'2021-01-06 00:00:00'), ('2021-01-07', 1L, 2.0D, 4D, timestamp'2021-01-08 00:00:00') as t(date, item_id, price, item_count, loaded_at)",
+        "menu_items": "values (1L, 7L, 'soup', 100, 1.0D) as t(id, store_id, name, kcal, cost)",
+        "restaurants": "values (7L, 'corner') as t(id, name)",
+    }
+    for name, rows in tables.items():
+        spark.sql(f"select * from {rows}").write.parquet(f"{tmp_path}/{name}.parquet")
+    built = P.monthly_demand_build(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in built] == [(2021, 1, 1, 7, 3_000_000_004)]
+    assert built == P.monthly_demand(spark, str(tmp_path)).collect()
