@@ -25,8 +25,6 @@ WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
 #: Turns of one conversation that are formatted together; longer ones are split over tasks.
 SEGMENT_TURNS = 256
-#: Turns before a segment that may serve as its history.
-HISTORY_TURNS = 8
 #: Tokens of a turn's marks.
 _MARKS = 6
 _START, _END = "<|im_start|>", "<|im_end|>\n"
@@ -109,6 +107,8 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
     needs a whole conversation.
     """
     spec = read_tokenizer(tokenizer_path)
+    # As many turns before a segment as the history can hold if they are empty.
+    history_turns = min(SEGMENT_TURNS, history_budget // _MARKS)
     # Rows without a turn number are a segment before all others.
     segment = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(-(1 << 60)))
     rows = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").withColumns({"segment": segment, "kind": F.lit(2)})
@@ -116,7 +116,7 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
     later = rows.where(F.col("segment") != 0).select("conv_id", "segment").distinct()
     led = later.withColumnRenamed("segment", "into").join(system, "conv_id").where("into > s.segment")
     led = led.select("conv_id", "s.turn", "s.role", "s.text", F.col("into").alias("segment"), F.lit(0).alias("kind"))
-    tail = rows.where(F.pmod("turn", F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - HISTORY_TURNS).withColumns({"segment": F.col("segment") + 1, "kind": F.lit(1)})
+    tail = rows.where(F.pmod("turn", F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - history_turns).withColumns({"segment": F.col("segment") + 1, "kind": F.lit(1)})
     ordered = (
         rows.unionByName(led).unionByName(tail)
         .repartition("conv_id", "segment")
@@ -143,7 +143,7 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
                     key, part, system, history, turns = (conv_id, at), 0, None, [], []
                 elif len(turns) == SEGMENT_TURNS:
                     yield from flush()
-                    part, history, turns = part + 1, turns[-HISTORY_TURNS:], []
+                    part, history, turns = part + 1, turns[len(turns) - history_turns :], []
                 turn = Turn(role, text or "", len(tokenizer.encode(text)) // 4 + _MARKS)
                 if role == "system" and system is None:
                     system = turn

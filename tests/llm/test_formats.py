@@ -66,6 +66,15 @@ def test_each_turn_is_learnt_once(spark):
     assert chat.conversation_digests(chat.format_conversations(table.limit(0), tokenizer_file())).count() == 0
 
 
+def test_history_of_short_turns_fills_its_budget_across_segments(spark):
+    # Made-up chat turns without text, which take 6 tokens each.
+    rows = [(1, t, ("user", "assistant")[t % 2], "") for t in range(300)] + [(2, 5, "user", "")] * 300
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(table, tokenizer_file()).collect()
+    later = [w.repeated for w in windows if w.window == 0 and (w.segment or w.part)]
+    assert later == [chat.HISTORY_TOKENS // 6] * 2
+
+
 def test_documents_in_token_files(spark, tmp_path):
     rng = np.random.default_rng(9)
     files = [[7, 7, 9, 9, 7, 7, 7, 7, 7, 7, 7, 7, 9], [1] * 25, [], [9], rng.integers(7, 10, 500).tolist(), [9, 1]]
