@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyarrow import NativeFile, fs
+import pyarrow as pa
+from pyarrow import NativeFile, dataset, fs
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -22,3 +23,11 @@ def open_input(path: str) -> NativeFile:
     """A file that can seek."""
     store, inner = _locate(path)
     return store.open_input_file(inner)
+
+
+def read_table(folder: str) -> pa.Table | None:
+    """The Parquet files of a folder; null if it does not exist."""
+    store, inner = _locate(folder)
+    if store.get_file_info(inner).type == fs.FileType.NotFound:
+        return None
+    return dataset.dataset(inner, filesystem=store, format="parquet").to_table()
