@@ -76,7 +76,11 @@ def raw_clean_filter() -> Column:
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed lines that pass cleaning, with all columns (the clean table)."""
+    """Typed lines that pass cleaning, with all columns (the clean table).
+
+    The table holds counts as ``int``, so a line of more than 2,147,483,647 units
+    is quarantined here. Demand and the audits read the raw counts and include it.
+    """
     typed = type_sales(raw.filter(raw_clean_filter()))
     return typed.filter(is_clean(typed))
 

@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescast.functions.columns import month_start_of, parse_iso_date, round_units, utc_date
 from salescast.operators.prepare import menu_keys
@@ -24,13 +23,9 @@ def _menu_ids(menu: DataFrame) -> DataFrame:
 
 
 def per_item_line_stats(raw_sales: DataFrame) -> DataFrame:
-    """Per ``item_id`` (null included): line counts the audits need.
-
-    Accepts raw lines or their typed copy; raw text is typed on the fly.
-    """
-    typed = isinstance(raw_sales.schema["date"].dataType, T.DateType)
-    date = F.col("date") if typed else parse_iso_date(F.col("date"))
-    units = F.col("item_count") if typed else round_units(F.col("item_count"))
+    """Per ``item_id`` (null included): line counts the audits need."""
+    date = parse_iso_date(F.col("date"))
+    units = round_units(F.col("item_count"), "bigint")
     valid_count = units.isNotNull() & (units >= 0)
     clean = date.isNotNull() & F.col("item_id").isNotNull() & valid_count
     return raw_sales.groupBy("item_id").agg(
@@ -56,7 +51,12 @@ def sales_audit(raw_sales: DataFrame, menu: DataFrame, restaurants: DataFrame) -
     Columns: total_sales, total_items, total_restaurants, null_dates,
     min_date, max_date, invalid_item_id, invalid_item_count, clean_rows.
     """
-    flagged = _with_menu_flag(per_item_line_stats(raw_sales), menu)
+    return audit_from_counts(per_item_line_stats(raw_sales), menu, restaurants)
+
+
+def audit_from_counts(per_item: DataFrame, menu: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """:func:`sales_audit` from the counts of :func:`per_item_line_stats`."""
+    flagged = _with_menu_flag(per_item, menu)
     sales = flagged.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("total_sales"),
         F.coalesce(F.sum("null_dates"), F.lit(0)).cast("long").alias("null_dates"),
@@ -133,7 +133,12 @@ def clean_reconciliation(raw_sales: DataFrame, menu: DataFrame) -> DataFrame:
     Columns: original_rows, clean_rows, joined_rows, dropped_invalid,
     lost_in_join.
     """
-    flagged = _with_menu_flag(per_item_line_stats(raw_sales), menu)
+    return reconciliation_from_counts(per_item_line_stats(raw_sales), menu)
+
+
+def reconciliation_from_counts(per_item: DataFrame, menu: DataFrame) -> DataFrame:
+    """:func:`clean_reconciliation` from the counts of :func:`per_item_line_stats`."""
+    flagged = _with_menu_flag(per_item, menu)
     totals = flagged.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("original_rows"),
         F.coalesce(F.sum("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"),
@@ -204,7 +209,7 @@ def demand_revisions(raw_sales: DataFrame, menu: DataFrame, grace_days: int = 1)
     pre-aggregated per item and month before they meet the menu.
     """
     date = parse_iso_date(F.col("date"))
-    units = round_units(F.col("item_count"))
+    units = round_units(F.col("item_count"), "bigint")
     lines = raw_sales.select(
         "item_id", date.alias("date"), units.alias("units"), utc_date(F.col("loaded_at")).alias("load_date")
     ).where(F.col("date").isNotNull() & F.col("item_id").isNotNull() & (F.col("units") >= 0))

@@ -23,23 +23,37 @@ def _polls(dimensions: int) -> list[np.ndarray]:
     return [moves[axes == 1], moves[axes > 1]]
 
 
-def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 4) -> np.ndarray:
+def _valleys(coarse: np.ndarray, shape: tuple[int, ...], most: int) -> np.ndarray:
+    """(series, most) numbers of starting points on the grid; -1 fills up.
+
+    For each value of the second coordinate, these are the lowest points as the
+    first one rises; the best of them count.
+    """
+    values = coarse.reshape(len(coarse), *shape[:2], -1)
+    low = values.min(axis=3)
+    valley = np.ones(low.shape, bool)
+    valley[:, 1:] &= low[:, 1:] < low[:, :-1]
+    valley[:, :-1] &= low[:, :-1] <= low[:, 1:]
+    ranked = np.where(valley, low, np.inf).reshape(len(coarse), -1)
+    best = np.argsort(ranked, axis=1, kind="stable")[:, :most]
+    inner = np.take_along_axis(values.argmin(axis=3).reshape(len(coarse), -1), best, axis=1)
+    return np.where(np.isfinite(np.take_along_axis(ranked, best, axis=1)), best * values.shape[3] + inner, -1)
+
+
+def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6) -> np.ndarray:
     """The best point of the unit cube for each of ``series`` series.
 
-    ``grid`` (K, D) holds equally many points for each value of the first
-    coordinate, one value after the other. The best points of the ``starts`` best
-    values, so that starts lie apart, are refined each for itself: a
-    point moves to its best neighbour until none is better, then the step
-    shrinks. The best refined point wins.
+    ``grid`` (K, D) is the product of rising values for each coordinate. Errors
+    often have several valleys, many of them narrow and along the bounds, so
+    up to ``starts`` of them are refined, each for itself: a point moves to its best neighbour until none
+    is better, then the step shrinks. The best refined point wins.
     """
     coarse = errors(np.arange(series), np.broadcast_to(grid, (series, *grid.shape)))
-    each = len(grid) // len(np.unique(grid[:, 0]))
-    by_value = coarse.reshape(series, -1, each)
-    value = np.argsort(by_value.min(axis=2), axis=1, kind="stable")[:, :starts]
-    best = value * each + np.take_along_axis(by_value.argmin(axis=2), value, axis=1)
-    starts = best.shape[1]
-    owner = np.repeat(np.arange(series), starts)
-    point, error = grid[best.ravel()].copy(), np.take_along_axis(coarse, best, axis=1).ravel()
+    best = _valleys(np.where(np.isnan(coarse), np.inf, coarse), tuple(len(np.unique(column)) for column in grid.T), starts)
+    best[:, 0] = np.maximum(best[:, 0], 0)
+    owner, place = np.nonzero(best >= 0)
+    at = best[owner, place]
+    point, error = grid[at].copy(), coarse[owner, at]
     step = np.full(len(owner), FIRST_STEP)
     polls = _polls(grid.shape[1])
     while (active := np.flatnonzero(step >= LAST_STEP)).size:
@@ -55,5 +69,8 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 4)
             if not stuck.size:
                 break
         step[stuck] /= 3
-    winner = np.argmin(error.reshape(series, starts), axis=1)
-    return point.reshape(series, starts, -1)[np.arange(series), winner]
+    refined = np.full(best.shape, np.inf)
+    refined[owner, place] = error
+    winner = np.zeros((*best.shape, grid.shape[1]))
+    winner[owner, place] = point
+    return winner[np.arange(series), np.argmin(refined, axis=1)]

@@ -41,7 +41,7 @@ HW_MIN_LENGTH = 21
 
 # Coarse grid of alpha, beta / alpha and gamma / (1 - alpha).
 COARSE_GRID = np.array(
-    list(itertools.product([0.0, 0.05, 0.15, 0.3, 0.5, 0.75, 1.0], [0.0, 0.03, 0.2, 0.6, 1.0], [0.0, 0.1, 0.3, 0.6, 1.0]))
+    list(itertools.product([0.0, 0.02, 0.04, 0.08, 0.15, 0.3, 0.5, 0.75, 1.0], [0.0, 0.03, 0.2, 0.6, 1.0], [0.0, 0.1, 0.3, 0.6, 1.0]))
 )
 
 # Series fitted together in one NumPy call; bounds memory per task.

@@ -1,9 +1,9 @@
-"""Simple exponential smoothing and Holt's linear trend, fitted in Catalyst.
+"""Simple exponential smoothing and Holt's linear trend.
 
-Both models are fitted per packed series row with Spark's higher-order
-functions (``aggregate``/``transform``), so fitting is a projection: no
-Python worker, no shuffle, and the cost grows linearly with the number of
-series.
+With given parameters a fit is an expression over the packed series row
+(``aggregate``). Searches for the parameters run in NumPy over Arrow batches,
+all series of equal length together. Neither shuffles, and the cost grows
+linearly with the number of series.
 
 Least-squares initial states. For fixed smoothing parameters the one-step
 errors are affine in the initial states. One pass over the series runs the
@@ -11,8 +11,8 @@ recursion from a base start (level ``y[1]``, trend 0) together with the
 responses to a unit change of each initial state, and accumulates the
 normal equations; the best initial states and the minimum sum of squared
 errors (SSE) then follow in closed form. Only the smoothing parameters need
-a search: a coarse grid over the admissible region, then successive finer
-grids around the best point, all inside the same row.
+a search: a coarse grid over the admissible region, then ever smaller steps
+around its best points.
 
 Model (additive errors, m-free):
 
@@ -26,7 +26,7 @@ Bounds: 0.0001 <= alpha <= 0.9999 and beta_min <= beta <= alpha.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,10 @@ SES_GRID = [ALPHA_MIN] + [round(0.01 * i, 2) for i in range(1, 100)] + [ALPHA_MA
 # Refinement rounds for SES: (half-width in steps, step).
 SES_ZOOM = [(10, 0.001), (10, 0.0001), (10, 0.00001)]
 
-# Coarse grid of alpha and beta / alpha.
-HOLT_GRID = np.array(list(itertools.product([0.0, 0.01, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0], [0.0, 0.02, 0.1, 0.3, 0.6, 1.0])))
+# Coarse grid of alpha and beta / alpha, fine where alpha is low: valleys are narrow there.
+HOLT_ALPHAS = [0.0, 0.005, 0.01, 0.015, 0.02, 0.025, 0.03, 0.04, 0.05, 0.07, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0]
+HOLT_GRID = np.array(list(itertools.product(HOLT_ALPHAS, [0.0, 0.02, 0.1, 0.3, 0.6, 0.8, 1.0])))
+HOLT_STARTS = 8
 
 def _clip(c: Column, lo: Column | float, hi: Column | float) -> Column:
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)
@@ -94,36 +96,26 @@ def ses_pass(y: Column, alpha: Column) -> Column:
     return F.aggregate(y, init, step, finish)
 
 
-def _keep_better(best: Column, candidates: Column) -> Column:
-    """Fold ``candidates`` into ``best``, keeping the struct with the lower sse.
-
-    Ties keep the earlier struct, so the current best survives them.
-    """
-    return F.aggregate(candidates, best, lambda acc, x: F.when(x["sse"] < acc["sse"], x).otherwise(acc))
-
-
-def ses_search(y: Column, grid: list[float] | None = None, zoom: list[tuple[int, float]] | None = None) -> Column:
-    """Least-squares SES fit of array ``y``: struct ``alpha, l0, sse, level``.
+def ses_least_squares(y: np.ndarray, a: np.ndarray) -> dict[str, np.ndarray]:
+    """``ses_pass`` for series ``y`` (S, n) and candidates ``a`` (S, K) at once."""
+    level, w = np.repeat(y[:, :1], a.shape[1], axis=1), np.ones(a.shape)
+    see, sew, sww = np.zeros((3, *a.shape))
+    for t in range(y.shape[1]):
+        e = y[:, t, None] - level
+        see, sew, sww = see + e * e, sew + e * w, sww + w * w
+        level, w = level + a * e, w * (1 - a)
+    c = sew / sww
+    return {"l0": y[:, :1] + c, "sse": np.maximum(see - sew * c, 0.0), "level": level + w * c}
 
-    The whole search is one expression: the coarse grid, then a fold over
-    the refinement rounds whose state is the best fit so far. Nothing from
-    outside the lambdas but ``y`` and literals is referenced inside them.
-    """
-    grid = grid or SES_GRID
-    zoom = zoom or SES_ZOOM
-    coarse = F.transform(F.array(*[F.lit(float(a)) for a in grid]), lambda a: ses_pass(y, a))
-    best = _keep_better(ses_pass(y, F.lit(float(grid[0]))), coarse)
-    half = max(h for h, _ in zoom)
-    steps = F.array(*[F.lit(float(step)) for _, step in zoom])
-
-    def refine(cur, step):
-        around = F.transform(
-            F.sequence(F.lit(-half), F.lit(half)),
-            lambda k: ses_pass(y, _clip(cur["alpha"] + k.cast("double") * step, ALPHA_MIN, ALPHA_MAX)),
-        )
-        return _keep_better(cur, around)
 
-    return F.aggregate(steps, best, refine)
+def ses_search(y: np.ndarray) -> dict[str, np.ndarray]:
+    """Least-squares SES fit of each series in ``y`` (S, n): the coarse grid, then ever finer steps around the best."""
+    near = np.repeat(np.array([SES_GRID]), len(y), axis=0)
+    for half, step in [*SES_ZOOM, (0, 0.0)]:
+        best = np.take_along_axis(near, ses_least_squares(y, near)["sse"].argmin(axis=1)[:, None], axis=1)
+        # The best so far comes first, so that it wins ties.
+        near = np.clip(np.append(best, best + step * np.arange(-half, half + 1), axis=1), ALPHA_MIN, ALPHA_MAX)
+    return {"alpha": best[:, 0]} | {k: v[:, 0] for k, v in ses_least_squares(y, best).items()}
 
 
 def ses_fitted(y: Column, fit: Column) -> Column:
@@ -244,7 +236,7 @@ def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN) -> dict[str, np.ndar
         a = np.clip(x[..., 0], ALPHA_MIN, ALPHA_MAX)
         return a, np.clip(x[..., 1] * a, beta_min, a)
 
-    best = least_error(lambda rows, x: holt_least_squares(y[rows], *parameters(x))["sse"], HOLT_GRID, len(y))
+    best = least_error(lambda rows, x: holt_least_squares(y[rows], *parameters(x))["sse"], HOLT_GRID, len(y), HOLT_STARTS)
     a, b = parameters(best)
     fit = holt_least_squares(y, a[:, None], b[:, None])
     return {"alpha": a, "beta": b} | {k: v[:, 0] for k, v in fit.items()}
@@ -285,16 +277,11 @@ def fit_ses(packed: DataFrame, y: str = "y_train", n: str = "n_train", alpha: fl
     With ``alpha`` given only the initial level is estimated.
     """
     enough = packed.where(F.col(n) >= SES_MIN_LENGTH)
-    fit = ses_search(F.col(y)) if alpha is None else ses_pass(F.col(y), F.lit(float(alpha)))
-    return enough.withColumn("ses", fit)
-
+    return add_ses_search(enough, y) if alpha is None else enough.withColumn("ses", ses_pass(F.col(y), F.lit(float(alpha))))
 
-HOLT_FIELDS = ["alpha", "beta", "l0", "b0", "sse", "level", "trend"]
-HOLT_TYPE = T.StructType([T.StructField(name, T.DoubleType()) for name in HOLT_FIELDS])
 
-
-def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> DataFrame:
-    """``packed`` with the estimated Holt fit of array ``y`` as struct ``holt``, null below 9 months.
+def _add_search(packed: DataFrame, y: str, name: str, fields: list[str], least: int, search: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
+    """``packed`` with the fit that ``search`` finds for array ``y`` as struct ``name``, null below ``least`` months.
 
     Series of equal length are fitted together in NumPy; the other columns pass
     through as they are.
@@ -306,17 +293,28 @@ def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> D
         for batch in batches:
             series = batch.column(at)
             lengths = np.array([len(v) if v.is_valid else 0 for v in series], int)
-            fits = {name: np.full(len(series), np.nan) for name in HOLT_FIELDS}
-            for n in np.unique(lengths[lengths >= HOLT_MIN_LENGTH]):
+            fits = {field: np.full(len(series), np.nan) for field in fields}
+            for n in np.unique(lengths[lengths >= least]):
                 rows = np.flatnonzero(lengths == n)
-                found = holt_search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n), beta_min)
-                for name in HOLT_FIELDS:
-                    fits[name][rows] = found[name]
-            short = pa.array(lengths < HOLT_MIN_LENGTH)
-            holt = pa.StructArray.from_arrays([pa.array(fits[name]) for name in HOLT_FIELDS], HOLT_FIELDS, mask=short)
-            yield pa.RecordBatch.from_arrays([*batch.columns, holt], [*batch.schema.names, "holt"])
-
-    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, T.StructField("holt", HOLT_TYPE)]))
+                found = search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n))
+                for field in fields:
+                    fits[field][rows] = found[field]
+            fit = pa.StructArray.from_arrays([pa.array(fits[field]) for field in fields], fields, mask=pa.array(lengths < least))
+            yield pa.RecordBatch.from_arrays([*batch.columns, fit], [*batch.schema.names, name])
+
+    fit_type = T.StructType([T.StructField(field, T.DoubleType()) for field in fields])
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, T.StructField(name, fit_type)]))
+
+
+def add_ses_search(packed: DataFrame, y: str) -> DataFrame:
+    """``packed`` with the estimated SES fit of array ``y`` as struct ``ses``, null below 7 months."""
+    return _add_search(packed, y, "ses", ["alpha", "l0", "sse", "level"], SES_MIN_LENGTH, ses_search)
+
+
+def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> DataFrame:
+    """``packed`` with the estimated Holt fit of array ``y`` as struct ``holt``, null below 9 months."""
+    fields = ["alpha", "beta", "l0", "b0", "sse", "level", "trend"]
+    return _add_search(packed, y, "holt", fields, HOLT_MIN_LENGTH, lambda series: holt_search(series, beta_min))
 
 
 def fit_holt(

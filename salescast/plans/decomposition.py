@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from salescast.operators.decompose import stl_decompose
 from salescast.operators.series import spread, unpack_series
-from salescast.plans.study import ITEM_KEYS, SEASON, packed_item_series
+from salescast.plans.study import END_MONTH, ITEM_KEYS, SEASON, packed_item_series
 from salescast.sources.sinks import reliable_checkpoint
 
 
-def _decomposed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decomposed_items(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
     """Whole item series (first sale to the last month), STL parts, stored."""
-    packed = reliable_checkpoint(spread(packed_item_series(spark, data_dir), ITEM_KEYS))
+    packed = reliable_checkpoint(spread(packed_item_series(spark, data_dir, end=end), ITEM_KEYS))
     parts = stl_decompose(packed, ITEM_KEYS, "y", SEASON, carry=["start", "n"])
     return reliable_checkpoint(
         parts.select(
@@ -27,9 +27,9 @@ def _decomposed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def stl_decomposition(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     """Trend, seasonal and remainder of every item series with 25+ months."""
-    parts = _decomposed_items(spark, data_dir)
+    parts = _decomposed_items(spark, data_dir, end)
     long = unpack_series(parts, ITEM_KEYS, {"y": "y", "seasonal": "seasonal", "trend": "trend"})
     return long.select(
         "item_id", "ds", "y", "seasonal", "trend", (F.col("y") - F.col("trend") - F.col("seasonal")).alias("remainder")
@@ -43,12 +43,12 @@ def _variance(x: Column) -> Column:
     return F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0))
 
 
-def seasonal_strength(spark: SparkSession, data_dir: str, threshold: float = 0.64) -> DataFrame:
+def seasonal_strength(spark: SparkSession, data_dir: str, threshold: float = 0.64, end: str = END_MONTH) -> DataFrame:
     """Strength of the yearly season, 1 - var(remainder) / var(remainder + season).
 
     A strength above 0.64 calls for seasonal differencing.
     """
-    parts = _decomposed_items(spark, data_dir)
+    parts = _decomposed_items(spark, data_dir, end)
     remainder = F.zip_with(
         F.zip_with(F.col("y"), F.col("trend"), lambda a, b: a - b), F.col("seasonal"), lambda a, b: a - b
     )

@@ -156,16 +156,16 @@ def _fit_holt(split: DataFrame, alpha: float | None = None, beta: float | None =
 # -- Fixed-parameter smoothing ----------------------------------------------
 
 
-def ses_fixed_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
+def ses_fixed_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.5, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """SES with the given alpha and least-squares initial level."""
-    fitted = _fit_ses(split_items(spark, data_dir), alpha=alpha)
+    fitted = _fit_ses(split_items(spark, data_dir, cutoff, end=end), alpha=alpha)
     rows = smoothing.forecast_rows(fitted, ITEM_KEYS, "ses", HORIZON, _origin())
     return rows.select("item_id", "ds", "h", "yhat", F.col("ses")["sse"].alias("sse"))
 
 
-def holt_fixed_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.5, beta: float = 0.1) -> DataFrame:
+def holt_fixed_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.5, beta: float = 0.1, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Holt with the given alpha and beta and least-squares initial states."""
-    fitted = _fit_holt(split_items(spark, data_dir), alpha=alpha, beta=beta)
+    fitted = _fit_holt(split_items(spark, data_dir, cutoff, end=end), alpha=alpha, beta=beta)
     rows = smoothing.forecast_rows(fitted, ITEM_KEYS, "holt", HORIZON, _origin())
     return rows.select("item_id", "ds", "h", "yhat", F.col("holt")["sse"].alias("sse"))
 
@@ -173,18 +173,18 @@ def holt_fixed_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.5,
 # -- Estimated smoothing ----------------------------------------------------
 
 
-def ses_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ses_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """SES estimated per item on its training months; flat three-month forecast."""
-    fitted = _fit_ses(split_items(spark, data_dir))
+    fitted = _fit_ses(split_items(spark, data_dir, cutoff, end=end))
     rows = smoothing.forecast_rows(fitted, ITEM_KEYS, "ses", HORIZON, _origin())
     return rows.select(
         "item_id", "ds", "h", F.col("ses")["alpha"].alias("alpha"), "yhat", F.col("ses")["sse"].alias("sse")
     )
 
 
-def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def holt_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Holt's linear trend estimated per item on its training months."""
-    fitted = _fit_holt(split_items(spark, data_dir))
+    fitted = _fit_holt(split_items(spark, data_dir, cutoff, end=end))
     rows = smoothing.forecast_rows(fitted, ITEM_KEYS, "holt", HORIZON, _origin())
     return rows.select(
         "item_id",
@@ -197,9 +197,9 @@ def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ses_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ses_residuals(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """One-step fitted values and residuals of each item's SES fit."""
-    fitted = _fit_ses(split_items(spark, data_dir)).withColumn(
+    fitted = _fit_ses(split_items(spark, data_dir, cutoff, end=end)).withColumn(
         "fitted", smoothing.ses_fitted(F.col("y_train"), F.col("ses"))
     )
     long = unpack_series(fitted, ITEM_KEYS, {"y": "y_train", "fitted": "fitted"})
@@ -211,17 +211,17 @@ def _with_residuals(fitted: DataFrame) -> DataFrame:
     return fitted.withColumn("resid", evaluate.errors(F.col("y_train"), fit))
 
 
-def train_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_accuracy(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Training accuracy of each item's SES fit from its one-step residuals."""
-    fitted = _with_residuals(_fit_ses(split_items(spark, data_dir)))
+    fitted = _with_residuals(_fit_ses(split_items(spark, data_dir, cutoff, end=end)))
     fit = F.zip_with(F.col("y_train"), F.col("resid"), lambda y, e: y - e)
     acc = evaluate.accuracy(F.col("y_train"), fit, F.col("y_train"), SEASON, with_theil=False)
     return fitted.select("item_id", acc.alias("a")).select("item_id", "a.*")
 
 
-def ljung_box_test(spark: SparkSession, data_dir: str, lag: int = 1, fitdf: int = 0) -> DataFrame:
+def ljung_box_test(spark: SparkSession, data_dir: str, lag: int = 1, fitdf: int = 0, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Ljung-Box test of each item's SES residuals."""
-    fitted = _with_residuals(_fit_ses(split_items(spark, data_dir)))
+    fitted = _with_residuals(_fit_ses(split_items(spark, data_dir, cutoff, end=end)))
     return fitted.select("item_id", evaluate.ljung_box(F.col("resid"), lag, fitdf).alias("t")).select("item_id", "t.*")
 
 
@@ -256,9 +256,9 @@ def _interval_rows(fitted: DataFrame, model: str, k: int) -> DataFrame:
     )
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_intervals(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """80% and 95% intervals around the SES and Holt test-month forecasts."""
-    fitted = _fit_both(split_items(spark, data_dir))
+    fitted = _fit_both(split_items(spark, data_dir, cutoff, end=end))
     return _interval_rows(fitted, "ses", 2).unionByName(_interval_rows(fitted, "holt", 4))
 
 
@@ -275,9 +275,9 @@ def _scored(fitted: DataFrame) -> DataFrame:
     return out
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_accuracy(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Eight accuracy measures of each item's SES and Holt test forecasts."""
-    scored = _scored(_fit_both(split_items(spark, data_dir)))
+    scored = _scored(_fit_both(split_items(spark, data_dir, cutoff, end=end)))
     parts = [
         scored.where(F.col(f"acc_{m}").isNotNull()).select("item_id", F.lit(m).alias("model"), f"acc_{m}.*")
         for m in ("ses", "holt")
@@ -285,9 +285,9 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def forecast_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_comparison_table(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """History, test actuals and each model's test forecasts, one long table."""
-    split = split_items(spark, data_dir)
+    split = split_items(spark, data_dir, cutoff, end=end)
     fitted = _fit_both(split)
     history = unpack_series(split.where(F.col("n_train") > 0), ITEM_KEYS, {"value": "y_train"}).withColumn(
         "series", F.lit("history")
@@ -302,9 +302,9 @@ def forecast_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [history.select(*cols), actual.select(*cols)] + [f.select(*cols) for f in forecasts])
 
 
-def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_leaderboard(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """SES against Holt across items: items scored, mean and median RMSE, wins."""
-    scored = _scored(_fit_both(split_items(spark, data_dir))).select(
+    scored = _scored(_fit_both(split_items(spark, data_dir, cutoff, end=end))).select(
         "item_id",
         F.col("acc_ses")["rmse"].alias("rmse_ses"),
         F.col("acc_holt")["rmse"].alias("rmse_holt"),
@@ -335,14 +335,14 @@ def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- Choice and planning baseline -------------------------------------------
 
 
-def ses_holt_baseline_forecast(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def ses_holt_baseline_forecast(spark: SparkSession, data_dir: str, tolerance: float = 0.05, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Choose SES or Holt per item on the holdout, refit on all months, forecast.
 
     SES is kept unless its test RMSE exceeds (1 + tolerance) times Holt's.
     The refit uses every month of the series and forecasts the three months
     after its last one.
     """
-    split = split_items(spark, data_dir).where(F.col("n_train") >= smoothing.HOLT_MIN_LENGTH)
+    split = split_items(spark, data_dir, cutoff, end=end).where(F.col("n_train") >= smoothing.HOLT_MIN_LENGTH)
     scored = _scored(_fit_both(split, beta_min=0.0))
     chosen = scored.select(
         "item_id",
@@ -355,7 +355,7 @@ def ses_holt_baseline_forecast(spark: SparkSession, data_dir: str, tolerance: fl
     )
     full = reliable_checkpoint(spread(chosen, ITEM_KEYS))
     ses_part = reliable_checkpoint(
-        full.where(F.col("model") == "ses").withColumn("ses", smoothing.ses_search(F.col("y")))
+        smoothing.add_ses_search(full.where(F.col("model") == "ses"), "y")
     )
     holt_part = reliable_checkpoint(
         smoothing.add_holt_search(full.where(F.col("model") == "holt"), "y", beta_min=0.0)
@@ -369,14 +369,14 @@ def ses_holt_baseline_forecast(spark: SparkSession, data_dir: str, tolerance: fl
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, data_dir: str, first_origin: str = "2021-04", origins: int = 6, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, first_origin: str = "2021-04", origins: int = 6, horizon: int = HORIZON, end: str = END_MONTH
 ) -> DataFrame:
     """SES refitted at several monthly cutoffs and scored on the next months.
 
     Each item row is repeated once per cutoff (a generator, not a join);
     every copy is fitted and scored in place.
     """
-    packed = split_items(spark, data_dir).select("item_id", "start", "n", "y")
+    packed = split_items(spark, data_dir, end=end).select("item_id", "start", "n", "y")
     first = F.to_date(F.lit(first_origin + "-01"))
     per_origin = packed.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(origins - 1))).alias("k")
@@ -387,7 +387,7 @@ def rolling_origin_backtest(
         "y_train", F.slice("y", F.lit(1), F.col("n_train"))
     ).withColumn("y_next", F.slice("y", F.col("n_train") + 1, F.lit(horizon)))
     stored = reliable_checkpoint(spread(cut, ITEM_KEYS))
-    fitted = reliable_checkpoint(stored.withColumn("ses", smoothing.ses_search(F.col("y_train"))))
+    fitted = reliable_checkpoint(smoothing.add_ses_search(stored, "y_train"))
     n_scored = F.size("y_next")
     e = evaluate.errors(F.col("y_next"), F.array_repeat(F.col("ses")["level"], n_scored))
     return fitted.where(n_scored > 0).select(
@@ -399,9 +399,9 @@ def rolling_origin_backtest(
     )
 
 
-def kpss_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpss_differencing_order(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Ordinary differences each item's training series needs, by KPSS at 5%."""
-    split = split_items(spark, data_dir).where(F.col("n_train") >= smoothing.SES_MIN_LENGTH)
+    split = split_items(spark, data_dir, cutoff, end=end).where(F.col("n_train") >= smoothing.SES_MIN_LENGTH)
     return split.select("item_id", evaluate.kpss_order(F.col("y_train")).alias("k")).select("item_id", "k.d", "k.kpss_stat")
 
 
@@ -422,15 +422,15 @@ def _hw_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def holt_winters_fixed_forecast(
-    spark: SparkSession, data_dir: str, alpha: float = 0.5, beta: float = 0.1, gamma: float = 0.1
+    spark: SparkSession, data_dir: str, alpha: float = 0.5, beta: float = 0.1, gamma: float = 0.1, cutoff: str = CUTOFF, end: str = END_MONTH
 ) -> DataFrame:
     """Additive Holt-Winters with given parameters and least-squares initial states."""
-    return _hw_rows(_fit_hw(split_items(spark, data_dir), ITEM_KEYS, (alpha, beta, gamma)), ITEM_KEYS)
+    return _hw_rows(_fit_hw(split_items(spark, data_dir, cutoff, end=end), ITEM_KEYS, (alpha, beta, gamma)), ITEM_KEYS)
 
 
-def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def holt_winters_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Additive Holt-Winters estimated per item on its training months."""
-    return _hw_rows(_fit_hw(split_items(spark, data_dir), ITEM_KEYS), ITEM_KEYS)
+    return _hw_rows(_fit_hw(split_items(spark, data_dir, cutoff, end=end), ITEM_KEYS), ITEM_KEYS)
 
 
 def split_stores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon: int = HORIZON, end: str = END_MONTH) -> DataFrame:
@@ -445,17 +445,17 @@ def split_stores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horiz
     return reliable_checkpoint(spread(split, STORE_KEYS))
 
 
-def store_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_holt_winters_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Additive Holt-Winters per restaurant over 2018-01 to 2021-09."""
-    return _hw_rows(_fit_hw(split_stores(spark, data_dir), STORE_KEYS), STORE_KEYS)
+    return _hw_rows(_fit_hw(split_stores(spark, data_dir, cutoff, end=end), STORE_KEYS), STORE_KEYS)
 
 
 MODEL_ORDER = ["ses", "holt", "holt_winters"]
 
 
-def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Per item, the simplest of SES, Holt and Holt-Winters within 5% of the best RMSE."""
-    return _chosen_models(split_items(spark, data_dir), tolerance)
+    return _chosen_models(split_items(spark, data_dir, cutoff, end=end), tolerance)
 
 
 def _chosen_models(split: DataFrame, tolerance: float) -> DataFrame:
@@ -511,19 +511,19 @@ def _test_scores(fitted: DataFrame, keys: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, scores)
 
 
-def store_smoothing_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_smoothing_evaluation(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Test-month accuracy of SES, Holt and Holt-Winters for every restaurant."""
-    return _test_scores(_fit_all(split_stores(spark, data_dir), STORE_KEYS), STORE_KEYS)
+    return _test_scores(_fit_all(split_stores(spark, data_dir, cutoff, end=end), STORE_KEYS), STORE_KEYS)
 
 
-def item_forecast_report(spark: SparkSession, data_dir: str, item_id: int = 25, tolerance: float = 0.05) -> DataFrame:
+def item_forecast_report(spark: SparkSession, data_dir: str, item_id: int = 25, tolerance: float = 0.05, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """The forecasting study of one item as a report: section, ds, name, value.
 
     Sections: series (units by month, named train or test), decomposition,
     forecast, residual_test (Ljung-Box on the SES residuals), accuracy and choice
     (the simplest adequate model and its RMSE). Only the item's sales are read.
     """
-    split = split_items(spark, data_dir, item_filter=[item_id])
+    split = split_items(spark, data_dir, cutoff, item_filter=[item_id], end=end)
     fitted = _fit_all(split, ITEM_KEYS)
     none = F.lit(None)
 
@@ -560,13 +560,13 @@ def item_forecast_report(spark: SparkSession, data_dir: str, item_id: int = 25,
     return reduce(DataFrame.unionByName, sections)
 
 
-def forecast_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_fit_status(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """For every menu item and model, whether it is fitted and if not, why.
 
     ``no_sales``: no clean sales line; ``too_short``: fewer training months than
     the model needs; ``failed``: the fit gave no finite error.
     """
-    split = split_items(spark, data_dir)
+    split = split_items(spark, data_dir, cutoff, end=end)
     errors = _fit_all(split, ITEM_KEYS).select("item_id", *[F.col(c)["sse"].alias(m) for m, c in FIT_COLUMNS.items()])
     items = read_menu(spark, data_dir).select(F.col("id").alias("item_id"))
     rows = items.join(split.select("item_id", "n_train"), "item_id", "left").join(errors, "item_id", "left")
@@ -597,7 +597,7 @@ def refitted_forecasts(chosen: DataFrame) -> DataFrame:
     series = reliable_checkpoint(spread(chosen.select("item_id", "start", "n", "y", "model"), ITEM_KEYS))
     of = {m: series.where(F.col("model") == m) for m in MODEL_ORDER}
     fits = {
-        "ses": of["ses"].withColumn("ses", smoothing.ses_search(F.col("y"))),
+        "ses": smoothing.add_ses_search(of["ses"], "y"),
         "holt": smoothing.add_holt_search(of["holt"], "y"),
         "holt_winters": seasonal.fit_holt_winters(of["holt_winters"], ITEM_KEYS, "y", SEASON, carry=["start", "n"]),
     }
@@ -636,12 +636,12 @@ def store_plan(series: DataFrame, forecasts: DataFrame, menu: DataFrame, end: st
     )
 
 
-def demand_plan_build(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def demand_plan_build(spark: SparkSession, data_dir: str, tolerance: float = 0.05, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """The quarterly plan: each item's chosen model refitted on all months, summed per restaurant.
 
     The item forecasts replace the table ``demand_plan``.
     """
-    split = split_items(spark, data_dir)
+    split = split_items(spark, data_dir, cutoff, end=end)
     chosen = split.join(_chosen_models(split, tolerance).select("item_id", "model"), "item_id")
     forecasts = replace_table(refitted_forecasts(chosen), output_path(spark, "demand_plan"))
-    return store_plan(split, forecasts, read_menu(spark, data_dir))
+    return store_plan(split, forecasts, read_menu(spark, data_dir), end)

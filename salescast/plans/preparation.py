@@ -27,6 +27,7 @@ from salescast.sources import (
     read_menu,
     read_restaurants,
     read_sales,
+    reliable_checkpoint,
     replace_table,
 )
 
@@ -361,17 +362,19 @@ def monthly_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes, each replacing its previous version: ``sales_typed`` (every line
     typed), ``sales_audit``, ``sales_clean``, ``clean_reconciliation``,
     ``monthly_demand`` and ``months_observed``. Returns ``monthly_demand``
-    as stored. Reports read the stored typed copy; monthly demand sums the
-    raw counts, since counts above the int range are null in that copy.
+    as stored. Reports and monthly demand read the raw counts, since counts
+    above the int range are null in the typed copy. Both reports come from one
+    count of the lines per item.
     """
     raw = read_sales(spark, data_dir)
     menu = read_menu(spark, data_dir)
     restaurants = read_restaurants(spark, data_dir)
 
     typed = replace_table(prepare.type_sales(raw), output_path(spark, "sales_typed"))
-    replace_table(quality.sales_audit(typed, menu, restaurants), output_path(spark, "sales_audit"))
     replace_table(typed.filter(prepare.is_clean(typed)), output_path(spark, "sales_clean"))
-    replace_table(quality.clean_reconciliation(typed, menu), output_path(spark, "clean_reconciliation"))
+    per_item = reliable_checkpoint(quality.per_item_line_stats(raw))
+    replace_table(quality.audit_from_counts(per_item, menu, restaurants), output_path(spark, "sales_audit"))
+    replace_table(quality.reconciliation_from_counts(per_item, menu), output_path(spark, "clean_reconciliation"))
 
     monthly = replace_table(prepare.monthly_demand(raw, menu), output_path(spark, "monthly_demand"))
     observed = monthly.select("item_id").groupBy("item_id").agg(F.count(F.lit(1)).alias("months_observed"))
@@ -454,16 +457,16 @@ def regular_item_series(spark: SparkSession, data_dir: str, end: str = END_MONTH
     return series.unpack_series(_packed_items(spark, data_dir, end), ITEM_KEYS)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    return series.train_test_split(_packed_items(spark, data_dir), ITEM_KEYS, cutoff)
+def train_test_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
+    return series.train_test_split(_packed_items(spark, data_dir, end), ITEM_KEYS, cutoff)
 
 
-def split_lengths(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    return series.split_lengths(_packed_items(spark, data_dir), ITEM_KEYS, cutoff)
+def split_lengths(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
+    return series.split_lengths(_packed_items(spark, data_dir, end), ITEM_KEYS, cutoff)
 
 
-def centred_moving_average(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
-    return series.moving_average(_packed_items(spark, data_dir), ITEM_KEYS, order)
+def centred_moving_average(spark: SparkSession, data_dir: str, order: int = 3, end: str = END_MONTH) -> DataFrame:
+    return series.moving_average(_packed_items(spark, data_dir, end), ITEM_KEYS, order)
 
 
 def store_regular_series(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salescast.functions.columns import month_start_of, parse_iso_date, round_money, round_units
 from salescast.operators.prepare import raw_clean_filter
 from salescast.plans.preparation import CLEAN_SALES_SQL, REGULAR_ITEM_SERIES_SQL
-from salescast.plans.study import packed_item_series
+from salescast.plans.study import END_MONTH, packed_item_series
 from salescast.sources import read_menu, read_restaurants, read_sales
 
 # Syntetos, Boylan and Croston (2005): limits of the mean interval between months
@@ -62,13 +62,13 @@ FROM c WHERE ds IS NOT NULL GROUP BY ds
 """
 
 
-def demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_pattern(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     """Class of each item's demand: smooth, erratic, intermittent or lumpy.
 
     Tells for which items a smoothing forecast can be trusted. Items without any
     month of sales above zero have no class.
     """
-    series = packed_item_series(spark, data_dir).select("item_id", F.col("n").cast("int").alias("months"), F.filter("y", lambda y: y > 0).alias("active"))
+    series = packed_item_series(spark, data_dir, end=end).select("item_id", F.col("n").cast("int").alias("months"), F.filter("y", lambda y: y > 0).alias("active"))
     total = lambda power: F.aggregate("active", F.lit(0.0), lambda acc, y: acc + F.pow(y, F.lit(power)))
     sums = series.select("item_id", "months", F.size("active").alias("active_months"), total(1).alias("s1"), total(2).alias("s2"))
     any_active = F.col("active_months") > 0

@@ -7,6 +7,7 @@ from salescast.sources.sinks import (
     output_root,
     reliable_checkpoint,
     replace_table,
+    stored_table,
 )
 from salescast.sources.tables import (
     MENU_ITEMS,
@@ -33,6 +34,7 @@ __all__ = [
     "output_root",
     "reliable_checkpoint",
     "replace_table",
+    "stored_table",
     "MENU_ITEMS",
     "RAW_MENU_SCHEMA",
     "RAW_SALES_SCHEMA",

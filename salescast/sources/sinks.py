@@ -66,15 +66,34 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any previous version.
+def _completed_at(spark: SparkSession, folder: str) -> int:
+    """When the version in ``folder`` was completed, by the mark that Spark writes last; 0 if it was not."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else 0
 
-    Reruns are idempotent: the folder is overwritten as a whole, so a second
-    run on the same input leaves the same files as one run would. Returns
-    the written table read back, so callers continue from stored data.
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The two places for versions of the table at ``path``, the current one last."""
+    return sorted((_completed_at(spark, folder), folder) for folder in (f"{path}/version-1", f"{path}/version-2"))
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`replace_table`."""
+    completed, folder = _versions(spark, path)[-1]
+    if not completed:
+        raise FileNotFoundError(f"no table has been stored at {path}")
+    return spark.read.parquet(folder)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return it read back.
+
+    Two versions take turns: the older one is overwritten, and the new one
+    becomes current at the moment its write is complete. If the write fails,
+    the table stays as it was. Reruns on the same input leave the same rows.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    _, folder = _versions(spark, path)[0]
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -206,7 +206,7 @@ def run_sales_audit(
     """Keep per-item line counts of the audit current as lines stream in."""
     raw = stream_sales(spark, source, max_files_per_trigger)
     date = parse_iso_date(F.col("date"))
-    units = round_units(F.col("item_count"))
+    units = round_units(F.col("item_count"), "bigint")
     valid_count = units.isNotNull() & (units >= 0)
     running = raw.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -73,7 +73,7 @@ def test_constant_series_has_null_tests(spark):
     assert lb.q is None and lb.p_value is None
     k = df.select(evaluate.kpss_order(F.col("e")).alias("k")).first().k
     assert k.d == 0 and k.kpss_stat is None
-    fit = df.select(smoothing.ses_search(F.col("e")).alias("f")).first().f
+    fit = smoothing.add_ses_search(df, "e").first().ses
     assert fit.level == pytest.approx(7.0) and fit.sse == pytest.approx(0.0, abs=1e-9)
 
 

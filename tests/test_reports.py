@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salescast.operators import evaluate, prepare, seasonal, smoothing
 from salescast.operators.approx import active_items_per_month
 from salescast.plans import forecasting, preparation, reports
-from salescast.sources import output_path
+from salescast.sources import output_path, stored_table
 
 JOBS = [
     (reports.demand_pattern, reports.DEMAND_PATTERN_SQL),
@@ -85,12 +85,34 @@ def test_smoothing_fits_reach_the_minimum(spark, sf_dir):
     for y in _by_length(split, smoothing.HOLT_MIN_LENGTH):
         fine = smoothing.holt_least_squares(y, np.repeat(a, len(y), 0), np.repeat(np.clip(a * r, 1e-4, a), len(y), 0))["sse"].min(axis=1)
         assert (smoothing.holt_search(y)["sse"] <= 1.001 * fine + 1e-6).all()
-    x = np.array(list(itertools.product(np.linspace(0, 1, 13), repeat=3)))
+    x = np.array(list(itertools.product([0.02, *np.linspace(0, 1, 13)], np.linspace(0, 1, 13), np.linspace(0, 1, 13))))
     for y in itertools.islice(_by_length(split, seasonal.HW_MIN_LENGTH), 4):
         fine = np.concatenate([seasonal.hw_least_squares(y[i : i + 1], *(p[None] for p in seasonal._parameters(x)), 12)["sse"].min(axis=1) for i in range(len(y))])
         assert (seasonal.hw_search(y, 12)["sse"] <= 1.001 * fine + 1e-6).all()
 
 
+# Series whose best fit lies in a narrow valley beside a wide one.
+NARROW_HOLT = [584, 678, 793, 866, 1275, 1957, 1999]
+NARROW_ITEMS = [141, 866, 1191, 1205, 1217, 1272, 1347]
+NARROW_STORES = [47, 193]
+
+
+def test_fits_find_narrow_valleys(spark, larger_dir):
+    def fits(rows, name):
+        return {tuple(r.y_train): r.sse for r in rows.select("y_train", f"{name}.sse").collect()}
+
+    items = forecasting.split_items(spark, larger_dir, item_filter=NARROW_HOLT + NARROW_ITEMS)
+    stores = forecasting.split_stores(spark, larger_dir).where(F.col("store_id").isin(NARROW_STORES))
+    shares = np.linspace(0, 1, 201)
+    a, r = (x.ravel()[None] for x in np.meshgrid(np.clip(shares, 1e-4, 0.9999), [0, 0.25, 0.5, 0.75, 1]))
+    for y, sse in fits(smoothing.fit_holt(items.where(F.col("item_id").isin(NARROW_HOLT))), "holt").items():
+        assert sse <= 1.001 * smoothing.holt_least_squares(np.array([y]), a, np.clip(a * r, 1e-4, a))["sse"].min()
+    x = np.array(list(itertools.product(np.linspace(0, 1, 101), [0, 0.5, 1], [0, 0.25, 0.5, 1])))
+    seasonal_items = seasonal.fit_holt_winters(items.where(F.col("item_id").isin(NARROW_ITEMS)), ["item_id"], carry=["y_train"])
+    for y, sse in {**fits(seasonal_items, "hw"), **fits(seasonal.fit_holt_winters(stores, ["store_id"], carry=["y_train"]), "hw")}.items():
+        assert sse <= 1.001 * seasonal.hw_least_squares(np.array([y]), *(p[None] for p in seasonal._parameters(x)), 12)["sse"].min()
+
+
 def test_fit_status_agrees_with_the_forecasts(spark, sf_dir):
     rows = forecasting.forecast_fit_status(spark, sf_dir).collect()
     assert len(rows) == 3 * preparation.menu_load(spark, sf_dir).count()
@@ -136,7 +158,7 @@ def test_menu_files_keep_their_text(spark, tmp_path, line_end, final):
     got = preparation.import_menu_files(spark, str(tmp_path / "menu.csv"), str(tmp_path / "stores.csv")).orderBy("id").collect()
     assert [r.name for r in got] == CSV_NAMES
     assert [r.kcal for r in got] == [None, *range(1, len(CSV_NAMES))] and {str(r.cost) for r in got} == {"14.00"}
-    stored = spark.read.parquet(output_path(spark, "restaurants")).orderBy("id").collect()
+    stored = stored_table(spark, output_path(spark, "restaurants")).orderBy("id").collect()
     assert [r.name for r in stored] == CSV_NAMES
 
 
@@ -154,7 +176,7 @@ def test_store_plan_sums_items_beside_last_year(spark):
 def test_demand_plan_uses_the_chosen_models(spark, sf_dir):
     plan = forecasting.demand_plan_build(spark, sf_dir)
     chosen = {r.item_id: r.model for r in forecasting.model_selection(spark, sf_dir).collect()}
-    items = spark.read.parquet(output_path(spark, "demand_plan"))
+    items = stored_table(spark, output_path(spark, "demand_plan"))
     assert {r.item_id: r.model for r in items.collect()} == chosen and items.count() == 3 * len(chosen)
     last_year = "SELECT store_id, year + 1, month, sum(monthly_units_sold) FROM ({}) WHERE year = 2021 AND month <= 3 GROUP BY ALL"
     want = {(s, y, m): u for s, y, m, u in duck_for(sf_dir).execute(last_year.format(preparation.MONTHLY_DEMAND_SQL)).fetchall()}
