@@ -16,15 +16,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as Over
 from pyspark.sql import functions as F
 
-from salescast.llm.staging import map_batches
+from salescast.llm.staging import broadcast_if_small, map_batches, staged
 from salescast.llm.tokens import read_tokenizer, word_tokenizer
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
-#: Turns of one conversation that are formatted together; longer ones are split over tasks.
-SEGMENT_TURNS = 256
+#: Conversations with more turns are split over tasks, about so many turns each.
+SEGMENT_TURNS = 4096
+#: Turn numbers counted together to find each turn's place.
+_BUCKET = 256
+#: Windows that a task holds before it passes them on.
+_HELD_WINDOWS = 64
 #: Tokens of a turn's marks.
 _MARKS = 6
 _START, _END = "<|im_start|>", "<|im_end|>\n"
@@ -88,7 +93,7 @@ def windows(turns: list[Turn], system: Turn | None = None, history: list[Turn] =
         while back < start and (whole[back] is system or ends[start + 1] - ends[back] > room):
             back += 1
         end = max(start + 1, int(np.searchsorted(ends, ends[back] + room, side="right")) - 1)
-        yield _write([*ahead, *whole[back:start]], whole[start:end])
+        yield _write([*ahead, *(t for t in whole[back:start] if t is not system)], whole[start:end])
         start = end
 
 
@@ -97,39 +102,64 @@ _LOSS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _WINDOW = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("part", pa.int32()), ("window", pa.int32()), ("text", pa.string()), ("repeated", pa.int32()), ("loss", _LOSS), ("tokens", pa.int32())])
 
 
-def format_conversations(conversations: DataFrame, tokenizer_path: str, budget: int = WINDOW_TOKENS, history_budget: int = HISTORY_TOKENS) -> DataFrame:
+def _segments(rows: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
+    """(conv_id, bucket, segment, near_end) for conversations of more than ``segment_turns`` turns.
+
+    Turns are counted by buckets of their numbers, so gaps between numbers don't
+    matter and no task sorts a whole conversation. ``near_end`` marks the last
+    buckets of a segment that hold what the next one may repeat.
+    """
+    counts = staged(rows.groupBy("conv_id", "bucket").agg(F.count("*").alias("turns")), "turn-counts")
+    long = counts.groupBy("conv_id").agg(F.sum("turns").alias("all")).where(F.col("all") > segment_turns).select("conv_id")
+    order = Over.partitionBy("conv_id").orderBy("bucket")
+    placed = counts.join(long, "conv_id").withColumn("before", F.sum("turns").over(order) - F.col("turns"))
+    # A large bucket may reach over several multiples; segments are still numbered without gaps.
+    placed = placed.withColumn("segment", F.floor(F.col("before") / segment_turns))
+    placed = placed.withColumn("segment", (F.dense_rank().over(Over.partitionBy("conv_id").orderBy("segment")) - 1).cast("long"))
+    end = F.max(F.col("before") + F.col("turns")).over(Over.partitionBy("conv_id", "segment"))
+    return staged(placed.select("conv_id", "bucket", "segment", (end - F.col("before") - F.col("turns") < history_turns).alias("near_end")), "segments")
+
+
+def format_conversations(
+    conversations: DataFrame, tokenizer_path: str, budget: int = WINDOW_TOKENS, history_budget: int = HISTORY_TOKENS, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
     """Training windows of all conversations (conv_id, turn, role, text).
 
     Turns go by number, null first, then by role and text; repeated rows are turns of their own.
     Null texts are empty. The conversation's first system turn leads every
-    window. Long conversations are cut into segments of turn numbers, to which
-    the system turn and the last turns before are copied, so no task
-    needs a whole conversation.
+    window, unless it comes so late that earlier windows are written by then
+    (64 windows, in conversations of up to ``segment_turns`` turns). Longer ones are cut
+    into segments, to which the system turn and the last turns before are copied, so
+    no task needs a whole conversation.
     """
     spec = read_tokenizer(tokenizer_path)
-    # As many turns before a segment as the history can hold if they are empty.
-    history_turns = min(SEGMENT_TURNS, history_budget // _MARKS)
-    # Rows without a turn number are a segment before all others.
-    segment = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(-(1 << 60)))
-    rows = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").withColumns({"segment": segment, "kind": F.lit(2)})
-    system = rows.where("role = 'system'").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text", "segment")).alias("s"))
-    later = rows.where(F.col("segment") != 0).select("conv_id", "segment").distinct()
-    led = later.withColumnRenamed("segment", "into").join(system, "conv_id").where("into > s.segment")
-    led = led.select("conv_id", "s.turn", "s.role", "s.text", F.col("into").alias("segment"), F.lit(0).alias("kind"))
-    tail = rows.where(F.pmod("turn", F.lit(SEGMENT_TURNS)) >= SEGMENT_TURNS - history_turns).withColumns({"segment": F.col("segment") + 1, "kind": F.lit(1)})
+    # As many turns as the history can hold if they are empty.
+    history_turns = max(1, history_budget // _MARKS)
+    # Rows without a turn number are a bucket before all others.
+    bucket = F.coalesce(F.floor(F.col("turn") / _BUCKET), F.lit(-(1 << 60)))
+    rows = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").withColumn("bucket", bucket)
+    segments = broadcast_if_small(_segments(rows, segment_turns, history_turns))
+    rows = rows.join(segments, ["conv_id", "bucket"], "left").withColumns({"segment": F.coalesce("segment", F.lit(0)), "kind": F.lit(3)}).drop("bucket")
+    split = rows.where("near_end is not null")
+    system = split.where("role = 'system'").groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text", "segment")).alias("s"))
+    led = segments.select("conv_id", F.col("segment").alias("into")).distinct().join(system, "conv_id")
+    own = F.when(F.col("into") == F.col("s.segment"), 0).otherwise(1)
+    led = led.select("conv_id", "s.turn", "s.role", "s.text", F.col("into").alias("segment"), own.alias("kind"))
+    tail = split.where("near_end").withColumns({"segment": F.col("segment") + 1, "kind": F.lit(2)})
+    columns = ["conv_id", "segment", "kind", "turn", "role", "text"]
     ordered = (
-        rows.unionByName(led).unionByName(tail)
+        rows.select(columns).union(led.select(columns)).union(tail.select(columns))
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "kind", "turn", "role", "text")
+        .sortWithinPartitions(*columns)
         .select("conv_id", "segment", "kind", "role", "text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(spec)
-        key, part, system, history, turns = None, 0, None, [], []
+        key, part, system, awaited, history, turns, tokens = None, 0, None, False, [], [], 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            made = [(*key, part, i, *w) for i, w in enumerate(windows(turns, system, history, budget, history_budget))]
+        def batch_of(found: list[Window]) -> Iterator[pa.RecordBatch]:
+            made = [(*key, part, i, *w) for i, w in enumerate(found)]
             if made:
                 columns = [*zip(*made)]
                 columns[6] = [[{"start": a, "end": b} for a, b in spans] for spans in columns[6]]
@@ -139,20 +169,27 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, budget:
             for conv_id, at, kind, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (conv_id, at) != key:
                     if turns:
-                        yield from flush()
-                    key, part, system, history, turns = (conv_id, at), 0, None, [], []
-                elif len(turns) == SEGMENT_TURNS:
-                    yield from flush()
-                    part, history, turns = part + 1, turns[len(turns) - history_turns :], []
+                        yield from batch_of([*windows(turns, system, history, budget, history_budget)])
+                    key, part, system, awaited, history, turns, tokens = (conv_id, at), 0, None, False, [], [], 0
+                elif tokens > _HELD_WINDOWS * budget:
+                    # The last window may go on, so its turns stay.
+                    *found, last = windows(turns, system, history, budget, history_budget)
+                    yield from batch_of(found)
+                    left = len(turns) - (last.text.count(_START) - last.repeated)
+                    part, history, turns = part + 1, [*history, *turns[:left]][-history_turns:], turns[left:]
+                    tokens = sum(t.tokens for t in turns)
                 turn = Turn(role, text or "", len(tokenizer.encode(text)) // 4 + _MARKS)
+                if kind == 3 and role == "system" and awaited:
+                    turn, awaited = system, False
                 if role == "system" and system is None:
-                    system = turn
-                if kind == 1:
-                    history.append(turn)
-                elif kind == 2:
+                    system, awaited = turn, kind == 0
+                if kind == 2 and (system is None or (role, turn.text) != (system.role, system.text)):
+                    history = [*history[1 - history_turns :], turn]
+                elif kind == 3:
                     turns.append(turn)
+                    tokens += turn.tokens
         if turns:
-            yield from flush()
+            yield from batch_of([*windows(turns, system, history, budget, history_budget)])
 
     return map_batches(ordered, run, _WINDOW_DDL)
 

@@ -23,6 +23,8 @@ GRAMS = 1 << 15
 #: Log-likelihood that each further language must gain, times the log of the number of words.
 PENALTY = 3.0
 _STEPS = 12
+#: Words of a text weighed at a time, to bound the memory that long texts take.
+_SLICE_WORDS = 50_000
 
 
 @functools.cache
@@ -75,13 +77,27 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _mixture(likelihood: np.ndarray) -> tuple[np.ndarray, float]:
+def _mixture(words: list[np.ndarray]) -> tuple[np.ndarray, float]:
     """Proportions of the columns and the log-likelihood of the mixture, by expectation-maximisation."""
-    share = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
+    share = np.full(words[0].shape[1], 1 / words[0].shape[1])
+    n = sum(map(len, words))
     for _ in range(_STEPS):
-        total = likelihood @ share
-        share = share * (likelihood.T @ (1 / total)) / len(likelihood)
-    return share, float(np.log(likelihood @ share).sum())
+        share = share * sum(part.T @ (1 / (part @ share)) for part in words) / n
+    return share, float(sum(np.log(part @ share).sum() for part in words))
+
+
+def _word_likelihoods(grams: np.ndarray, starts: np.ndarray, model: np.ndarray) -> list[np.ndarray]:
+    """How likely each language makes each word, relative to the best, for a bounded number of words at a time."""
+    parts = []
+    for at in range(0, len(starts), _SLICE_WORDS):
+        first = starts[at : at + _SLICE_WORDS + 1]
+        end = first[-1] if len(first) > _SLICE_WORDS else len(grams)
+        first = first[:_SLICE_WORDS]
+        words = np.add.reduceat(model[:, grams[first[0] : end]], first - first[0], axis=1).T.astype(np.float64)
+        # One bad word must not decide: no language is more than e^12 times less likely than the best.
+        words = np.exp(np.maximum(words - words.max(axis=1, keepdims=True), -12))
+        parts.append(words if len(starts) <= _SLICE_WORDS else words.astype(np.float32))
+    return parts
 
 
 def language_shares(text: str | None, model: np.ndarray) -> dict[int, float]:
@@ -89,18 +105,16 @@ def language_shares(text: str | None, model: np.ndarray) -> dict[int, float]:
     grams, starts = _trigrams(text or "")
     if not len(starts) or not len(model):
         return {}
-    words = np.add.reduceat(model[:, grams], starts, axis=1).T.astype(np.float64)
-    # One bad word must not decide: no language is more than e^12 times less likely than the best.
-    words = np.exp(np.maximum(words - words.max(axis=1, keepdims=True), -12))
+    words = _word_likelihoods(grams, starts, model)
     share, _ = _mixture(words)
     order = np.argsort(-share, kind="stable")
-    best, score = {int(order[0]): 1.0}, float(np.log(words[:, order[0]]).sum())
+    best, score = {int(order[0]): 1.0}, float(sum(np.log(part[:, order[0]]).sum(dtype=float) for part in words))
     for n in range(2, len(order) + 1):
         if share[order[n - 1]] < 0.01:
             break
         chosen = order[:n]
-        parts, likelihood = _mixture(words[:, chosen])
-        likelihood -= PENALTY * (n - 1) * np.log(len(words) + 1)
+        parts, likelihood = _mixture([part[:, chosen] for part in words])
+        likelihood -= PENALTY * (n - 1) * np.log(len(starts) + 1)
         if likelihood <= score:
             break
         best, score = dict(zip(chosen.tolist(), parts.tolist())), likelihood
@@ -146,8 +160,15 @@ def predict_languages(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that are mainly in one known language, with that language where ``lang`` was null."""
+    """The rows of ``documents`` that are mainly in one known language, with that language where ``lang`` was null.
+
+    Texts that are null or hold no letters go. If no document names its
+    language, nothing can be told apart and all rows stay, as ``und``. Repeated
+    rows are judged alike; no rows give none.
+    """
     names, model = learn_languages(documents.where(~_held_out()))
+    if not names:
+        return documents.withColumn("lang", F.coalesce("lang", F.lit(UNDETERMINED)))
     known = documents.sparkSession.sparkContext.broadcast((names, model))
     fields = documents.columns
 

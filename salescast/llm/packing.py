@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.staging import broadcast_if_small, map_batches, staged
+from salescast.llm.parts import store_parts
+from salescast.llm.staging import map_batches, staged
 from salescast.llm.tokens import read_tokenizer, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -136,13 +137,24 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
     pieces = staged(tokenized_pieces(documents, tokenizer_path, capacity, end_id), "pieces")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    counts = staged(counts.select("length", "task", "n", before.alias("before")), "piece-counts")
+    counts = staged(counts.select(F.col("task").alias("part"), "length", "n", before.alias("before")), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # one row per length
     places = documents.sparkSession.sparkContext.broadcast(_places(plan_sequences(histogram, capacity)))
+    # What a stored piece needs to know is read beside it, so token ids are never moved.
+    ahead = store_parts(counts.select("part", "length", "before"), "pieces-before")
+
+    def ranked(batch: pa.RecordBatch) -> np.ndarray:
+        tasks, lengths, ranks = (np.asarray(batch.column(name)) for name in ("task", "length", "task_rank"))
+        before = np.zeros(capacity + 1, np.int64)
+        for task in np.unique(tasks).tolist():
+            table = ahead.part(task)
+            before[np.asarray(table["length"])] = np.asarray(table["before"])
+            ranks = np.where(tasks == task, ranks + before[lengths], ranks)
+        return ranks
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, ranks = (np.asarray(batch.column(name)) for name in ("length", "rank"))
+            lengths, ranks = np.asarray(batch.column(3)), ranked(batch)
             sequence, offset = np.zeros_like(ranks), np.zeros_like(ranks)
             for length in np.unique(lengths).tolist():
                 rows = np.flatnonzero(lengths == length)
@@ -153,11 +165,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
                 offset[rows] = at[run] + ahead % each[run] * length
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:5], "sequence_id", "offset"])
 
-    # The pieces hold all token ids, so they are moved only if the counts are too many to broadcast.
-    ranked = pieces.join(broadcast_if_small(counts.select("length", "task", "before")), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids", (F.col("before") + F.col("task_rank")).alias("rank")
-    )
-    return map_batches(ranked, place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    return map_batches(pieces, place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

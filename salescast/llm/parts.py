@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from salescast.llm.files import read_table
-from salescast.llm.staging import map_batches, staged
-from salescast.sources.sinks import fresh_run_dir
+from salescast.llm.staging import map_batches, staged, table_folder
 
 #: Rows of a stored table whose facts share a file, as a power of two.
 _PART_BITS = 18
@@ -43,14 +44,14 @@ class PartTable:
 
 def store_parts(rows: DataFrame, purpose: str) -> PartTable:
     """Stores ``rows`` by their column ``part``, whose rows must fit one task together."""
-    folder = fresh_run_dir(rows.sparkSession, purpose)
+    folder = table_folder(rows.sparkSession, purpose)
     rows.repartition("part").write.partitionBy("part").parquet(folder)
     return PartTable(folder)
 
 
-def numbered(rows: DataFrame, purpose: str) -> DataFrame:
+def numbered(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``rows`` stored with a number of their own each in a new first column ``row``."""
-    return staged(rows.select(F.monotonically_increasing_id().alias("row"), "*"), purpose)
+    return staged(rows.select(F.monotonically_increasing_id().alias("row"), "*"), purpose, **options)
 
 
 def store_facts(facts: DataFrame, purpose: str) -> PartTable:
@@ -71,16 +72,32 @@ def facts_of(rows: pa.Array, facts: PartTable) -> pa.Table | None:
 def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The :func:`numbered` ``rows`` whose number is in ``kept`` (row), without it. They stay in their tasks."""
     facts = store_facts(kept.select("row"), "kept-rows")
-    fields = rows.drop("row")
+    schema = rows.drop("row").schema
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = facts_of(batch.column(0), facts)
             if found is not None:
                 chosen = batch.filter(found["row"].combine_chunks().is_valid())
-                yield pa.RecordBatch.from_arrays(chosen.columns[1:], fields.columns)
+                yield pa.RecordBatch.from_arrays(chosen.columns[1:], names)
 
-    return map_batches(rows, run, fields.schema)
+    return map_batches(rows, run, schema)
+
+
+def with_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The :func:`numbered` ``rows`` with the columns of ``facts`` (row, ...), null where there are none. They stay in their tasks."""
+    stored = store_facts(facts, "facts")
+    added = facts.drop("row").schema
+    types = {field.name: to_arrow_type(field.dataType) for field in added}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = facts_of(batch.column(0), stored)
+            columns = [pa.nulls(batch.num_rows, t) if found is None else found[name].combine_chunks() for name, t in types.items()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *types])
+
+    return map_batches(rows, run, StructType([*rows.schema, *added]))
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
+from salescast.llm.parts import keep_rows, numbered
 from salescast.llm.staging import map_batches, staged
 
 SHINGLE_WORDS = 3
@@ -222,15 +223,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     Rows without ``doc_id`` come last in this choice. Of rows that share the
     smallest ``doc_id`` one stays. Rows are numbered and stored first, so that
-    each can be told from its copies; the choice is made by fingerprint, then by group.
+    each can be told from its copies; the choice is made by fingerprint, then by group,
+    and read where the rows are stored: texts are not moved.
     """
-    number = F.monotonically_increasing_id()
-    rows = staged(documents.select(F.struct("*").alias("document"), number.alias("row")), "numbered-documents")
+    rows = numbered(documents.select(F.struct("*").alias("document")), "numbered-documents")
     prints = _with_bits(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id"), "document.text"), shingle_words)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     nodes = staged(prints.groupBy("bits").agg(F.min("row").alias("node"), first), "distinct-fingerprints")
     kept = _with_components(nodes, max_bits).groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(kept.select(F.col("first.row").alias("row")), "row", "left_semi").select("document.*")
+    return keep_rows(rows, kept.select(F.col("first.row").alias("row"))).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.plans.runtime import ensure_package_on_workers
@@ -15,13 +15,36 @@ from salescast.sources.sinks import fresh_run_dir
 BROADCAST_ROWS = 200_000
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+#: Folders of the intermediate tables that this process made and has not removed.
+_MADE: list[str] = []
+
+
+def table_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for an intermediate table in the shared checkpoint folder."""
+    _MADE.append(fresh_run_dir(spark, purpose))
+    return _MADE[-1]
+
+
+def tables_made() -> int:
+    """Marks a moment for :func:`keep_latest_table`."""
+    return len(_MADE)
+
+
+def keep_latest_table(spark: SparkSession, since: int) -> None:
+    """Removes all intermediate tables stored ``since`` a moment but the latest, which must not build on them any more."""
+    for folder in _MADE[since:-1]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    del _MADE[since:-1]
+
+
+def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back.
 
     Later steps then start from stored rows, also after an executor is lost.
     """
-    path = fresh_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path = table_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

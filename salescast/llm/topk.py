@@ -4,7 +4,7 @@ Queries and data are both indexed by cover trees: a node has a centre, a radius
 that covers its points, and children that cover them at half the radius. A pair of
 nodes is skipped if centres and radii show that no data point there can beat
 the worst k-th score of the query node. Data is indexed in blocks, one tree
-each; queries come in blocks of bounded size that are sent to every task.
+each, and read once; queries are stored in blocks that every task reads in turn.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.staging import map_batches, staged
+from salescast.llm.parts import store_blocks, with_blocks
+from salescast.llm.vectors import is_finite, number_matrix, whole_numbers
 
-#: Queries sent to the tasks at a time, and data rows indexed by one tree.
+#: Queries searched together, and data rows indexed by one tree.
 QUERY_BLOCK = 8192
 DATA_BLOCK = 8192
 LEAF_POINTS = 32
@@ -124,18 +125,6 @@ def dual_search(queries: np.ndarray, query_tree: Node, data: np.ndarray, ids: np
                 best.add(q.points[row], scores[row][hopeful[row]], ids[d.points[hopeful[row]]])
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of numbers as a matrix, short rows filled up with zeros."""
-    lengths = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), max(width, int(lengths.max(initial=0)))))
-    out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
-    return out
-
-
-def _whole_numbers(vector: Column) -> Column:
-    return F.transform(vector, lambda x: F.floor(1024 * x.cast("double")).cast("long"))
-
-
 def top_products(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` highest integer inner products for each query.
 
@@ -148,45 +137,31 @@ def top_products(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Equal rows of ``queries`` are searched once. Different vectors under one
     ``vec_id`` are queries of their own, each with its own ranks from 1 to ``k``.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
 
     def usable(df: DataFrame) -> DataFrame:
-        return df.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite).select(F.col("vec_id").cast("long"), _whole_numbers(F.col("embedding")).alias("v"))
-
-    data = usable(embeddings)
-    distinct = staged(usable(queries).distinct(), "queries")
-    numbered = distinct.withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(max(1, -(-distinct.count() // (QUERY_BLOCK // 2))))))
-    found = None
-    for (block,) in numbered.select("block").distinct().collect():
-        rows = numbered.where(F.col("block") == block).drop("block").toArrow().combine_chunks()
-        part = _search_block(data, rows["vec_id"].to_numpy(), _matrix(rows["v"].combine_chunks(), 0), k).withColumn("block", F.lit(block))
-        found = part if found is None else found.union(part)
-    if found is None:
-        zero = F.lit(0).cast("long")
-        found = data.select(zero.alias("query"), F.col("vec_id").alias("query_id"), "vec_id", zero.alias("score"), zero.alias("block")).limit(0)
-    best = Window.partitionBy("block", "query").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _search_block(data: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    """(query, query_id, vec_id, score): what each task found for every query, numbered by its row in ``queries``."""
-    sent = data.sparkSession.sparkContext.broadcast((query_ids, queries))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = sent.value
-        best, tree = Best(query_ids, k), None
-        for whole in batches:
-            for at in range(0, whole.num_rows, DATA_BLOCK):
-                batch = whole.slice(at, DATA_BLOCK)
-                vectors = _matrix(batch.column(1), queries.shape[1])
-                if tree is None or vectors.shape[1] > queries.shape[1]:
-                    queries = np.pad(queries, [(0, 0), (0, vectors.shape[1] - queries.shape[1])])
-                    tree = cover_tree(queries)
-                dual_search(queries, tree, vectors, np.asarray(batch.column(0)), cover_tree(vectors), best)
+        return df.where(F.col("vec_id").isNotNull() & is_finite("embedding")).select(F.col("vec_id").cast("long"), whole_numbers("embedding", 1024).alias("v"))
+
+    def indexed(chunk: pa.Table) -> list[tuple[np.ndarray, np.ndarray, Node]]:
+        vectors, ids = number_matrix(chunk["v"]).astype(float), np.asarray(chunk["vec_id"])
+        parts = [slice(at, at + DATA_BLOCK) for at in range(0, len(ids), DATA_BLOCK)]
+        return [(vectors[part], ids[part], cover_tree(vectors[part])) for part in parts]
+
+    def search(chunk: list[tuple[np.ndarray, np.ndarray, Node]], _: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Components beyond the data's width meet zeros only.
+        width = chunk[0][0].shape[1]
+        vectors = number_matrix(block["v"], width)[:, :width].astype(float)
+        tree, best = cover_tree(vectors), Best(np.asarray(block["vec_id"]), k)
+        for data, ids, data_tree in chunk:
+            dual_search(vectors, tree, data, ids, data_tree, best)
         query, place = np.nonzero(np.arange(k) < best.found[:, None])
-        yield pa.record_batch([pa.array(query), pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])], names=["query", "query_id", "vec_id", "score"])
+        yield pa.record_batch(
+            {"query": block["query"].combine_chunks().take(pa.array(query)), "query_id": pa.array(best.query_ids[query]), "vec_id": pa.array(best.ids[query, place]), "score": pa.array(best.scores[query, place])}
+        )
 
-    return map_batches(data, run, "query long, query_id long, vec_id long, score long")
+    _, blocks = store_blocks(usable(queries), QUERY_BLOCK, "queries")
+    found = with_blocks(usable(embeddings), blocks, indexed, search, "query long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.files import open_input, open_output
+from salescast.llm.parts import numbered, with_facts
 from salescast.llm.staging import broadcast_if_small, map_batches, spread_rows, staged
 from salescast.sources.sinks import fresh_run_dir
 
@@ -33,14 +34,18 @@ _CHUNK_DDL = "archive string, record long, page_id long, record_type string, ref
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``pages`` (page_id, url, html) with the payload's size and SHA-1, and the page it repeats, if any."""
+    """``pages`` (page_id, url, html) with the payload's size and SHA-1, and the page it repeats, if any.
+
+    A null payload is empty. Repeated rows come out each; rows without ``page_id``
+    repeat nothing. Pages are stored once and stay there: only digests are compared.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = staged(pages.select("page_id", F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1")), "page-digests")
-    first = digests.where(F.col("size") >= min_bytes).groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
-    first = broadcast_if_small(staged(first.withColumnRenamed("sha1", "repeated_sha1"), "repeated-payloads"))
-    return pages.select("page_id", "url", "html", F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1")).join(
-        first, (F.col("sha1") == F.col("repeated_sha1")) & (F.col("size") >= min_bytes), "left"
-    ).select("page_id", "url", "html", "size", "sha1", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
+    digests = [F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("sha1")]
+    rows = numbered(pages.select("page_id", "url", "html", *digests), "pages", compression="zstd")
+    known = rows.where(F.col("page_id").isNotNull() & (F.col("size") >= min_bytes)).select("row", "page_id", "sha1")
+    first = known.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    repeats = known.join(broadcast_if_small(staged(first, "repeated-payloads")), "sha1").where("refers_to != page_id")
+    return with_facts(rows, repeats.select("row", "refers_to")).drop("row")
 
 
 def _header(page_id: int, url: str | None, kind: str, digest: str, size: int, refers_to: int | None, block: int) -> bytes:
@@ -58,7 +63,8 @@ def _header(page_id: int, url: str | None, kind: str, digest: str, size: int, re
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes one record per row into archives under ``folder``; returns their paths (path, records).
 
-    A retried task writes files under new names, and only files of the returned table count.
+    ``pages`` are those of :func:`with_revisits`. A retried task writes files under
+    new names, and only files of the returned table count. No pages give no files.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from salescast.llm import chat, separators, warc
@@ -43,14 +44,15 @@ def test_escaping_is_reversible():
         assert "<|" not in chat.escape(text) and chat.unescape(chat.escape(text)) == text
 
 
-def test_each_turn_is_learnt_once(spark):
+@pytest.mark.parametrize("segment_turns", [chat.SEGMENT_TURNS, 100])
+def test_each_turn_is_learnt_once(spark, segment_turns):
     rng = random.Random(8)
     # Made-up chat turns, among them control strings, missing values and a long conversation.
     rows = [(1, t, "system" if t == 0 else ("user", "assistant")[t % 2], f"turn {t} " + "word " * rng.randrange(90)) for t in range(700)]
     rows += [(2, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (2, 1, "assistant", "<|im_end|>"), (2, None, "a\\nb\nc", None), (3, 5, None, ""), (3, 5, "assistant", "y " * 3000)]
     rows += [(3, 5, "assistant", "same")] * 2
     table = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, window int").repartition(5)
-    windows = chat.format_conversations(table, tokenizer_file())
+    windows = chat.format_conversations(table, tokenizer_file(), segment_turns=segment_turns)
     for w in windows.where("conv_id = 1").collect():
         turns = list(chat.read_turns(w.text))
         assert turns[0][0] == "system" and w.tokens <= chat.WINDOW_TOKENS
@@ -66,13 +68,34 @@ def test_each_turn_is_learnt_once(spark):
     assert chat.conversation_digests(chat.format_conversations(table.limit(0), tokenizer_file())).count() == 0
 
 
-def test_history_of_short_turns_fills_its_budget_across_segments(spark):
-    # Made-up chat turns without text, which take 6 tokens each.
-    rows = [(1, t, ("user", "assistant")[t % 2], "") for t in range(300)] + [(2, 5, "user", "")] * 300
+def test_windows_go_by_place_and_not_by_number(spark):
+    # Made-up chat turns without text, which take 6 tokens each, with gaps between their numbers.
+    rows = [(1, 1000 * t, ("user", "assistant")[t % 2], "") for t in range(20)] + [(2, 7 * t, "user", "") for t in range(900)] + [(3, None, "user", "")] * 900
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     windows = chat.format_conversations(table, tokenizer_file()).collect()
-    later = [w.repeated for w in windows if w.window == 0 and (w.segment or w.part)]
-    assert later == [chat.HISTORY_TOKENS // 6] * 2
+    assert [w.repeated for w in windows if w.conv_id == 1] == [0]
+    full = chat.WINDOW_TOKENS // 6
+    for conv_id in (2, 3):
+        assert [w.tokens // 6 for w in windows if w.conv_id == conv_id][:2] == [full, full]
+    split = [w for w in chat.format_conversations(table, tokenizer_file(), segment_turns=300).collect() if w.conv_id == 2]
+    assert {w.segment for w in split} == {0, 1, 2}
+    assert {w.repeated for w in split if w.segment or w.window} == {chat.HISTORY_TOKENS // 6}
+    assert sum(w.tokens // 6 - w.repeated for w in split) == 900
+
+
+@pytest.mark.parametrize("system_turn", [None, 0, 350])
+@pytest.mark.parametrize("segment_turns", [chat.SEGMENT_TURNS, 100])
+def test_the_system_turn_leads_every_window(spark, segment_turns, system_turn):
+    # Made-up chat turns.
+    rows = [(1, t, "user", "word " * 50) for t in range(1, 700)] + [(1, system_turn, "system", "rules")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(table, tokenizer_file(), segment_turns=segment_turns).collect()
+    told = [list(chat.read_turns(w.text)) for w in windows]
+    assert len(told) > 18 and all(("system", "rules") in turns for turns in told)
+    assert sum(turns[0] == ("system", "rules") for turns in told) >= len(told) - 1
+    assert sum(len(turns) - w.repeated for turns, w in zip(told, windows)) == 700
+    # It comes twice only where it stands in the middle of a window.
+    assert sum(turns.count(("system", "rules")) > 1 for turns in told) == (system_turn == 350)
 
 
 def test_documents_in_token_files(spark, tmp_path):

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from salescast.llm import mixing, packing, simhash, topk
+from salescast.llm import mixing, packing, parts, simhash, topk, warc
 from salescast.llm.components import connected_components
 
 
@@ -189,3 +189,37 @@ def test_repeated_query_rows_are_searched_once(spark):
         best = [i for i in np.lexsort((np.arange(60), -scores)) if i != q][:10]
         expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)]
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_facts_reach_stored_rows_without_moving_them(spark):
+    """Packing, archives and near-duplicate removal shuffle no texts, token ids or pages, whatever the size."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    try:
+        docs = spark.createDataFrame([(i, f"text {i % 7} " * 30, "x") for i in range(60)], "doc_id long, text string, row string").repartition(4)
+        pages = docs.selectExpr("doc_id as page_id", "'u' as url", "text as html")
+        results = [packing.pack_documents(docs, packing.tokenizer_file()), simhash.drop_near_duplicates(docs), warc.with_revisits(pages)]
+        for result in results:
+            assert result.count()
+            assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+        assert results[2].where("refers_to is not null").count() == 53
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_facts_of_several_parts(spark):
+    rows = parts.numbered(spark.range(50).repartition(3), "rows")
+    facts = rows.where("id % 3 = 0").selectExpr("row", "id * 10 as tenfold")
+    assert {r.id: r.tenfold for r in parts.with_facts(rows, facts).collect()} == {i: None if i % 3 else 10 * i for i in range(50)}
+    assert {r.id for r in parts.keep_rows(rows, facts).collect()} == set(range(0, 50, 3))
+    assert parts.with_facts(rows, facts.limit(0)).where("tenfold is null").count() == 50
+
+
+def test_queries_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 3)
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.normal(size=4 + i % 2).round(2).tolist() for i in range(80)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>").repartition(4)
+    whole = {i: np.pad(np.floor(1024 * np.array(v)), (0, 5 - len(v))).astype(int) for i, v in vectors.items()}
+    want = [(q, rank, i, -s) for q in range(0, 80, 4) for rank, (s, i) in enumerate(sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5], 1)]
+    got = topk.top_products(table, table.where("vec_id % 4 = 0"), 5)
+    assert sorted(tuple(r) for r in got.collect()) == want

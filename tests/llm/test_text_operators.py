@@ -134,3 +134,19 @@ def test_word_cache_gives_the_tokenizers_ids():
     for text in texts:
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
     assert cached.encode(None) == b"" and os.path.exists(packing.tokenizer_file())
+
+
+def test_rows_stay_where_no_language_is_named(spark):
+    docs = documents(spark, ["some words here", None, "andere Wörter"])
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and [r.lang for r in kept.collect()] == ["und"] * 3
+    assert language.keep_identified(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_weighed_in_slices(monkeypatch):
+    rng = np.random.default_rng(4)
+    model = np.log(rng.dirichlet(np.ones(language.GRAMS), 5)).astype(np.float32)
+    text = " ".join("".join(rng.choice(list("abcdefghij"), 5)) for _ in range(900))
+    whole = language.language_shares(text, model)
+    monkeypatch.setattr(language, "_SLICE_WORDS", 100)
+    assert language.language_shares(text, model) == pytest.approx(whole, abs=1e-5)
