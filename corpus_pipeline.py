@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.llm import language, mixing, packing, quality, simhash
-from salescast.llm.staging import staged
+from salescast.llm.staging import keep_latest_table, staged, tables_made
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences made from the ``documents`` table: token ids of every piece with its sequence and offset."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """The packed sequences made from the ``documents`` table: token ids of every piece with its sequence and offset.
+
+    Only one stage's result is stored at a time: what led to it is removed once it is written.
+    """
+    docs, start = spark.read.parquet(f"{sf_dir}/documents.parquet"), tables_made()
     for name, stage in STAGES[:-1]:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        keep_latest_table(spark, start)
     return STAGES[-1][1](spark, docs, sf_dir)
