@@ -3,7 +3,7 @@
 Each license has a hand-written pattern for its name, which makes three rules: a
 declared identifier, a grant ("licensed under ...") and a bare mention. Short names
 and SPDX identifiers such as "MIT" are common words, so they count only after an
-SPDX tag or a grant. Further rules know the wording of the license texts. By
+SPDX tag, a field named "license" or a grant, and before "licensed". Further rules know the wording of the license texts. By
 priority, identifiers come first, then texts, grants and mentions. A rule is tried
 only where one of its keywords occurs. Where detections overlap, one that lies
 within another of the same or a higher priority is suppressed.
@@ -43,13 +43,13 @@ LICENSES = [
     ("gpl-1.0", "gpl|general public", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("gpl-2.0", "gpl|general public", r"(?:gnu )?(?:gpl ?v?|general public license )(?: ?version |v| )?2(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("gpl-3.0", "gpl|general public", r"(?:gnu )?(?:gpl ?v?|general public license )(?: ?version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
+    ("gpl", "general public|gnu gpl", r"(?:gnu )?general public licen[cs]e|gnu gpl"),
     ("lgpl-2.0", "lgpl|library general", r"(?:gnu )?(?:lgpl ?v?|library general public license )(?:version |v| )?2(?: 0)?(?: (?:only|or (?:any )?later))?"),
     ("lgpl-2.1", "lgpl|lesser general", r"(?:gnu )?(?:lgpl ?v?|lesser general public license )(?:version |v| )?2 1(?: (?:only|or (?:any )?later))?"),
     ("lgpl-3.0", "lgpl|lesser general", r"(?:gnu )?(?:lgpl ?v?|lesser general public license )(?:version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
+    ("lgpl", "lesser general|gnu lgpl", r"(?:gnu )?lesser general public licen[cs]e|gnu lgpl"),
     ("agpl-3.0", "agpl|affero", r"(?:gnu )?(?:agpl ?v?|affero general public license )(?:version |v| )?3(?: 0)?(?: (?:only|or (?:any )?later))?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
+    ("agpl", "affero|gnu agpl", r"(?:gnu )?affero general public licen[cs]e|gnu agpl"),
     ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation license(?: version)? 1 3"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("mpl-1.1", "mpl|mozilla public", r"(?:mpl|mozilla public license)(?: version| v)? 1 1"),
@@ -103,6 +103,31 @@ LICENSES = [
     ("pddl-1.0", "public domain dedication and", r"(?:open data commons )?public domain dedication and license(?: 1 0)?"),
     ("ogl-3.0", "open government", r"open government licen[cs]e(?: version| v)?(?: ?[123](?: 0)?)?"),
     ("etalab-2.0", "etalab", r"(?:licence ouverte )?etalab(?: 2 0)?"),
+    ("apsl-2.0", "apple public", r"apple public source license(?: version| v)?(?: 2 0)?"),
+    ("beerware", "beerware|beer ware", r"beer ?ware license(?: revision 42)?"),
+    ("bzip2-1.0.6", "bzip2", r"bzip2 license"),
+    ("blueoak-1.0.0", "blue oak", r"blue oak model license(?: version| v)?(?: 1 0 0)?"),
+    ("cdla-permissive-2.0", "community data license", r"community data license agreement permissive(?: version)? 2 0"),
+    ("cdla-sharing-1.0", "community data license", r"community data license agreement sharing(?: version)? 1 0"),
+    ("cpal-1.0", "common public attribution", r"common public attribution license(?: version| v)?(?: 1 0)?"),
+    ("ecl-2.0", "educational community", r"educational community license(?: version| v)?(?: 2 0)?"),
+    ("efl-2.0", "eiffel forum", r"eiffel forum license(?: version| v)?(?: 2(?: 0)?)?"),
+    ("ftl", "freetype", r"freetype (?:project )?license"),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer"),
+    ("ijg", "independent jpeg", r"independent jpeg group(?: s)? license"),
+    ("imagemagick", "imagemagick", r"imagemagick license"),
+    ("json", "json licen", r"json license"),
+    ("lpl-1.02", "lucent public", r"lucent public license(?: version| v)?(?: 1 02)?"),
+    ("lppl-1.3c", "lppl|latex project public", r"(?:lppl|latex project public license)(?: version| v)?(?: ?1 3c?)?"),
+    ("npl-1.1", "netscape public", r"netscape public license(?: version| v)?(?: 1 1)?"),
+    ("qpl-1.0", "q public", r"q public license(?: version| v)?(?: 1 0)?"),
+    ("rpl-1.5", "reciprocal public", r"reciprocal public license(?: version| v)?(?: 1 5)?"),
+    ("sleepycat", "sleepycat", r"sleepycat license"),
+    ("vim", "vim licen", r"vim license"),
+    ("zpl-2.1", "zope public", r"zope public license(?: version| v)?(?: 2 1)?"),
+    ("polyform-noncommercial-1.0.0", "polyform", r"polyform noncommercial license(?: 1 0 0)?"),
+    ("commons-clause", "commons clause", r"commons clause(?: license condition)?(?: v1 0)?"),
+    ("proprietary", "proprietary|confidential", r"(?:proprietary and confidential|confidential and proprietary|proprietary license)"),
     ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
 _GRANT = r"(?:(?:dual |re)?licen[cs]ed|released|distributed|available|published|provided|covered|governed|use|redistribute)(?: it)? (?:under|by)(?: the)?(?: terms(?: and conditions)?(?: of)?)?(?: the)? "
@@ -140,17 +165,21 @@ SHORT_NAMES = {
 #: Names of programs and formats too: what is "available under Python" need not have its license.
 _PROGRAMS = {"curl", "icu", "imagemagick", "json", "libtiff", "openssl", "php", "postgresql", "python", "python 2 0", "ruby", "tcl", "vim", "x11"}
 _OPENING = re.compile(
-    rf"(?<= )(?:(?P<tag>{_IDENTIFIER})|(?:(?P<sure>(?:re)?licen[cs]ed|released|distributed)|available|published|provided|covered|governed) under (?:(?:either|both|one) )?(?:of )?"
+    rf"(?<= )(?:(?P<tag>{_IDENTIFIER})|licen[cs]es? (?=[^ ])(?!under |by )|under the terms (?:and conditions )?of (?:(?:either|both) )?(?:the )?(?:gnu )?|(?:(?P<sure>(?:re)?licen[cs]ed|released|distributed)|available|published|provided|covered|governed) under (?:(?:either|both|one) )?(?:of )?"
     r"(?:the )?(?:terms (?:and conditions )?of )?(?:(?:either|both) )?(?:the )?(?:gnu )?)"
 )
-_OPENING_WORDS = ("license identifier", *(f"{verb} under" for verb in ("licensed", "licenced", "released", "distributed", "available", "published", "provided", "covered", "governed")))
+_OPENING_WORDS = (" license ", " licence ", " licenses ", " licences ", "under the terms", *(f"{verb} under" for verb in ("licensed", "licenced", "released", "distributed", "available", "published", "provided", "covered", "governed")))
+_LICENSED = "licensed"
 #: What may stand between two names: an exception to the first, a word such as "license", and "or" or "and".
 _JOINT = re.compile(r"(?: with(?: [^ ]+){1,4}? (?:exception|note)(?: \d(?: \d)?)?)?(?: licen[cs]es?)? (?:and or|or|and) (?:the )?(?:gnu )?")
 
 
 def _gap(*stops: str) -> str:
-    """Words up to what follows, within one license text and without any of ``stops``."""
-    return rf"(?:(?!{'|'.join(('redistribution and use in source', 'permission is hereby granted', 'this software is provided', *stops))})[^ ]+ ){{0,400}}?"
+    """Words up to what follows, within one license text and without any of ``stops``.
+
+    The next license text ends the search, at any distance.
+    """
+    return rf"(?:(?!{'|'.join(('redistribution and use in source', 'permission is hereby granted', 'this software is provided', *stops))})[^ ]+ )*?"
 
 
 _BSD, _MIT = "redistribution and use in source and binary forms", "permission is hereby granted free of charge"
@@ -201,6 +230,41 @@ TEXTS = [
     ("ms-pl", "governs use of the", r"this license governs use of the accompanying software"),
     ("ms-rl", "governs use of the", rf"this license governs use of the accompanying software {_gap()}reciprocal grants"),
     ("busl-1.1", "non production use", r"redistribute and make non production use of the licensed work"),
+    ("apache-1.1", "apache software foundation http", r"this product includes software developed by the apache software foundation http www apache org"),
+    ("apache-2.0", "you may not use this file except", r"you may not use this file except in compliance with the license"),
+    ("beerware", "you can buy me a beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("blueoak-1.0.0", "as much permission", r"this license gives everyone as much permission to work with this software as possible"),
+    ("boost-1.0", "machine executable object code", r"works? (?:are|is) solely in the form of machine executable object code generated by a source language processor"),
+    ("cddl-1.0", "common development", r"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("cpal-1.0", "initially run", r"each time an executable and source code or a larger work is launched or initially run"),
+    ("elastic-2.0", "hosted or managed service", r"you may not provide the software to third parties as a hosted or managed service"),
+    ("eupl-1.2", "european union public", r"this european union public licence the eupl applies to the work"),
+    ("fsfap", "copying and distribution of this file", r"copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ("fsful", "unlimited permission to copy", r"gives unlimited permission to copy and or distribute it with or without modifications"),
+    ("ftl", "freetype", r"portions of this software are copyright [^ ]+ the freetype project"),
+    ("gfdl", "free documentation license", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("ijg", "independent jpeg group", r"this software is based in part on the work of the independent jpeg group"),
+    ("json", "for good not evil", r"the software shall be used for good not evil"),
+    ("lgpl", "ordinary gnu", r"most gnu software including some libraries is covered by the ordinary gnu general public license"),
+    ("libpng", "png reference library", r"the png reference library is supplied as is"),
+    ("libtiff", "sam leffler", r"the names of sam leffler and silicon graphics may not be used in any advertising"),
+    ("lppl-1.3c", "latex project public", r"this work may be distributed and or modified under the conditions of the latex project public license"),
+    ("mpl-1.1", "mozilla public", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("odbl-1.0", "open database license", r"made available under the open database license http opendatacommons org licenses odbl"),
+    ("openldap", "openldap public", r"redistributions of any form whatsoever must retain the openldap public license"),
+    ("osl-3.0", "open software license", r"licensed under the open software license version 3 0"),
+    ("afl-3.0", "academic free license", r"licensed under the academic free license version 3 0"),
+    ("proprietary", "unauthorized copying", r"unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
+    ("public-domain", "disclaims copyright", r"the author disclaims copyright to this source code"),
+    ("public-domain", "dedicate any and all copyright", r"we dedicate any and all copyright interest in the software to the public domain"),
+    ("qpl-1.0", "q public", r"may be distributed under the terms of the q public license"),
+    ("sleepycat", "information on how to obtain", r"accompanied by information on how to obtain complete source code for the db software"),
+    ("sspl-1.0", "functionality of the program", r"if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("tcl", "regents of the university", r"this software is copyrighted by the regents of the university of california sun microsystems"),
+    ("vim", "vim", r"there are no restrictions on distributing unmodified copies of vim"),
+    ("zlib", "origin of this software", r"the origin of this software must not be misrepresented"),
+    ("zpl-2.1", "zope", r"this software is subject to the provisions of the zope public license"),
+    ("cc-by", "creative commons attribution", r"licensed under a creative commons attribution licen[cs]e"),
 ]
 
 
@@ -264,10 +328,22 @@ def _declared(words: str) -> Iterator[tuple[str, int, float, int, int]]:
             start = at = joint.end()
 
 
+def _named_before(words: str) -> Iterator[tuple[str, int, float, int, int]]:
+    """The same for short names before "licensed", as in "MIT licensed"."""
+    labels, _ = _short_names()
+    for verb in re.finditer(r" licen[cs]ed(?= )", words):
+        before = words[max(0, verb.start() - 60) : verb.start()].split(" ")
+        for n in range(min(5, len(before) - 1), 0, -1):
+            name = " ".join(before[-n:])
+            if name in labels and name not in _PROGRAMS:
+                yield labels[name], *KINDS[1][1:], verb.start() - len(name), verb.end()
+                break
+
+
 @functools.cache
 def _keywords() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for keyword in {*_OPENING_WORDS, *(keyword for rule in rules() for keyword in rule.keywords)}:
+    for keyword in {_LICENSED, *_OPENING_WORDS, *(keyword for rule in rules() for keyword in rule.keywords)}:
         found.add_word(keyword, keyword)
     found.make_automaton()
     return found
@@ -301,6 +377,8 @@ def find_licenses(words: str) -> list[Detection]:
     matches = [(rule.label, rule.priority, rule.certainty, *m.span()) for rule in (rules() if present else ()) if not present.isdisjoint(rule.keywords) for m in rule.pattern.finditer(words)]
     if not present.isdisjoint(_OPENING_WORDS):
         matches += _declared(words)
+    if _LICENSED in present:
+        matches += _named_before(words)
     at = _word_at(words, [start for *_, start, _ in matches])
     found = [Detection(label, at[s], at[s] + words.count(" ", s, e) + 1, priority, certainty) for label, priority, certainty, s, e in matches]
     # From left to right, longer ones first, a detection can only lie within an earlier one.

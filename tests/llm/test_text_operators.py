@@ -99,6 +99,14 @@ def test_identified_documents_keep_their_columns(spark):
         ("SPDX-License-Identifier: CC-BY-SA-4.0", ["cc-by-sa-4.0"]),
         ("released under the MIT.", ["mit"]),
         ("dual licensed under MIT or Apache-2.0", ["mit", "apache-2.0"]),
+        ("License: MIT", ["mit"]),
+        ('{"license": "MIT"}', ["mit"]),
+        ("It is MIT licensed.", ["mit"]),
+        ("BSD-3-Clause-licensed code", ["bsd-3-clause"]),
+        ("the GNU GPL", ["gpl"]),
+        ("under the terms of the GPL", ["gpl"]),
+        ("a license for software that parses JSON, and a licensed driver", []),
+        ("The Software shall be used for Good, not Evil.", ["json"]),
         ("available under Python, published by MIT, permitted", []),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ["mit"]),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", ["ofl-1.1"]),
@@ -150,3 +158,23 @@ def test_long_texts_are_weighed_in_slices(monkeypatch):
     whole = language.language_shares(text, model)
     monkeypatch.setattr(language, "_SLICE_WORDS", 100)
     assert language.language_shares(text, model) == pytest.approx(whole, abs=1e-5)
+
+
+def test_detections_and_phrases_match_brute_force():
+    """Every rule tried everywhere, and every pair of detections compared."""
+    rng = random.Random(12)
+    pieces = ["mit", "license", "licensed", "under", "the", "apache", "version", "2 0", "gnu", "general public license", "gpl", "or", "bsd", "3 clause", "spdx license identifier", "all rights reserved", "x"]
+    for _ in range(400):
+        words = f" {' '.join(rng.choice(pieces) for _ in range(rng.randrange(1, 14)))} "
+        split = words.split()
+        found = [(r.label, r.priority, r.certainty, *m.span()) for r in licenses.rules() for m in r.pattern.finditer(words)]
+        found += [*licenses._declared(words), *licenses._named_before(words)]
+        place = lambda at: words[:at].count(" ") - 1
+        every = sorted(
+            (licenses.Detection(label, place(start), place(start) + len(words[start:end].split()), priority, certainty) for label, priority, certainty, start, end in found),
+            key=lambda d: (d.first, -d.end, -d.priority),
+        )
+        left = [d for i, d in enumerate(every) if not any(o.first <= d.first and d.end <= o.end and o.priority >= d.priority for o in every[:i])]
+        assert licenses.find_licenses(words) == left
+        phrases = [(label, i) for phrase, label in licenses.PHRASES.items() for i in range(len(split)) if split[i : i + phrase.count(" ") + 1] == phrase.split()]
+        assert licenses.find_phrases(words) == phrases
