@@ -103,20 +103,21 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def counted_units(raw: DataFrame) -> DataFrame:
+def counted_units(raw: DataFrame, *carry: str) -> DataFrame:
     """Clean lines reduced to what the monthly aggregates read.
 
-    Columns: ``item_id``, ``ds`` (first day of the sale month), ``units``.
-    Only three raw columns are read from storage.
+    Columns: ``item_id``, ``ds`` (first day of the sale month), ``units`` and
+    those named in ``carry``. Only these raw columns are read from storage.
     """
-    slim = raw.select("date", "item_id", "item_count").filter(raw_clean_filter())
+    slim = raw.select("date", "item_id", "item_count", *carry).filter(raw_clean_filter())
     typed = slim.select(
         parse_iso_date(F.col("date")).alias("date"),
         F.col("item_id"),
         round_units(F.col("item_count"), "bigint").alias("units"),
+        *carry,
     )
     return typed.filter(F.col("date").isNotNull() & (F.col("units") >= 0)).select(
-        "item_id", month_start_of(F.col("date")).alias("ds"), "units"
+        "item_id", month_start_of(F.col("date")).alias("ds"), "units", *carry
     )
 
 

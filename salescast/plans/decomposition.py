@@ -11,7 +11,7 @@ from salescast.plans.study import END_MONTH, ITEM_KEYS, SEASON, packed_item_seri
 from salescast.sources.sinks import reliable_checkpoint
 
 
-def _decomposed_items(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
+def decomposed_items(spark: SparkSession, data_dir: str, end: str) -> DataFrame:
     """Whole item series (first sale to the last month), STL parts, stored."""
     packed = reliable_checkpoint(spread(packed_item_series(spark, data_dir, end=end), ITEM_KEYS))
     parts = stl_decompose(packed, ITEM_KEYS, "y", SEASON, carry=["start", "n"])
@@ -29,7 +29,7 @@ def _decomposed_items(spark: SparkSession, data_dir: str, end: str) -> DataFrame
 
 def stl_decomposition(spark: SparkSession, data_dir: str, end: str = END_MONTH) -> DataFrame:
     """Trend, seasonal and remainder of every item series with 25+ months."""
-    parts = _decomposed_items(spark, data_dir, end)
+    parts = decomposed_items(spark, data_dir, end)
     long = unpack_series(parts, ITEM_KEYS, {"y": "y", "seasonal": "seasonal", "trend": "trend"})
     return long.select(
         "item_id", "ds", "y", "seasonal", "trend", (F.col("y") - F.col("trend") - F.col("seasonal")).alias("remainder")
@@ -48,7 +48,7 @@ def seasonal_strength(spark: SparkSession, data_dir: str, threshold: float = 0.6
 
     A strength above 0.64 calls for seasonal differencing.
     """
-    parts = _decomposed_items(spark, data_dir, end)
+    parts = decomposed_items(spark, data_dir, end)
     remainder = F.zip_with(
         F.zip_with(F.col("y"), F.col("trend"), lambda a, b: a - b), F.col("seasonal"), lambda a, b: a - b
     )

@@ -455,10 +455,10 @@ MODEL_ORDER = ["ses", "holt", "holt_winters"]
 
 def model_selection(spark: SparkSession, data_dir: str, tolerance: float = 0.05, cutoff: str = CUTOFF, end: str = END_MONTH) -> DataFrame:
     """Per item, the simplest of SES, Holt and Holt-Winters within 5% of the best RMSE."""
-    return _chosen_models(split_items(spark, data_dir, cutoff, end=end), tolerance)
+    return select_models(split_items(spark, data_dir, cutoff, end=end), tolerance)
 
 
-def _chosen_models(split: DataFrame, tolerance: float) -> DataFrame:
+def select_models(split: DataFrame, tolerance: float) -> DataFrame:
     """Model, its RMSE and the best RMSE of every item that some model covers.
 
     All three fits read the same stored split; their test RMSEs are joined
@@ -588,11 +588,20 @@ def forecast_fit_status(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
 # -- Planning run -----------------------------------------------------------
 
 
+#: Parameters that each model estimates, initial states included.
+ESTIMATED = {"ses": 2, "holt": 4, "holt_winters": 16}
+
+
+def error_variance(model: str) -> Column:
+    """Variance of a fit's one-step errors over the ``n`` months it used."""
+    return F.col(FIT_COLUMNS[model])["sse"] / (F.col("n") - ESTIMATED[model])
+
+
 def refitted_forecasts(chosen: DataFrame) -> DataFrame:
-    """(item_id, ds, model, units) for the three months after each series.
+    """(item_id, ds, model, units, variance) for the three months after each series.
 
     ``chosen`` holds packed series (item_id, start, n, y) and the ``model`` to fit
-    on all their months.
+    on all their months. ``variance`` is that of the fit's one-step errors.
     """
     series = reliable_checkpoint(spread(chosen.select("item_id", "start", "n", "y", "model"), ITEM_KEYS))
     of = {m: series.where(F.col("model") == m) for m in MODEL_ORDER}
@@ -603,8 +612,8 @@ def refitted_forecasts(chosen: DataFrame) -> DataFrame:
     }
     last = F.add_months(F.col("start"), F.col("n") - 1)
     rows = [
-        smoothing.forecast_rows(reliable_checkpoint(fits[m]), ITEM_KEYS, FIT_COLUMNS[m], HORIZON, last).select(
-            "item_id", "ds", F.lit(m).alias("model"), F.col("yhat").alias("units")
+        smoothing.forecast_rows(reliable_checkpoint(fits[m]), ITEM_KEYS, FIT_COLUMNS[m], HORIZON, last, carry=["n"]).select(
+            "item_id", "ds", F.lit(m).alias("model"), F.col("yhat").alias("units"), error_variance(m).alias("variance")
         )
         for m in MODEL_ORDER
     ]
@@ -642,6 +651,6 @@ def demand_plan_build(spark: SparkSession, data_dir: str, tolerance: float = 0.0
     The item forecasts replace the table ``demand_plan``.
     """
     split = split_items(spark, data_dir, cutoff, end=end)
-    chosen = split.join(_chosen_models(split, tolerance).select("item_id", "model"), "item_id")
+    chosen = split.join(select_models(split, tolerance).select("item_id", "model"), "item_id")
     forecasts = replace_table(refitted_forecasts(chosen), output_path(spark, "demand_plan"))
     return store_plan(split, forecasts, read_menu(spark, data_dir), end)

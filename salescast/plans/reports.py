@@ -68,7 +68,12 @@ def demand_pattern(spark: SparkSession, data_dir: str, end: str = END_MONTH) ->
     Tells for which items a smoothing forecast can be trusted. Items without any
     month of sales above zero have no class.
     """
-    series = packed_item_series(spark, data_dir, end=end).select("item_id", F.col("n").cast("int").alias("months"), F.filter("y", lambda y: y > 0).alias("active"))
+    return classify_demand(packed_item_series(spark, data_dir, end=end))
+
+
+def classify_demand(packed: DataFrame) -> DataFrame:
+    """:func:`demand_pattern` of packed item series."""
+    series = packed.select("item_id", F.col("n").cast("int").alias("months"), F.filter("y", lambda y: y > 0).alias("active"))
     total = lambda power: F.aggregate("active", F.lit(0.0), lambda acc, y: acc + F.pow(y, F.lit(power)))
     sums = series.select("item_id", "months", F.size("active").alias("active_months"), total(1).alias("s1"), total(2).alias("s2"))
     any_active = F.col("active_months") > 0
