@@ -30,6 +30,8 @@ GRID_BITS = 12
 #: The grid covers this many standard deviations on either side of the mean.
 GRID_REACH = 3.0
 _BUCKETS = 1 << 16
+#: Where each hashed token last stood in the text at hand, to tell distinct ones without sorting.
+_LAST = np.zeros(_BUCKETS, np.int64)
 _BATCH_PIECES = 2000
 _PIECE = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
@@ -44,7 +46,9 @@ def _signs(dimensions: int) -> np.ndarray:
 
 def project(ids: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """A text's place in few dimensions by the distinct tokens that it holds."""
-    distinct = np.unique(ids % _BUCKETS)
+    hashed, place = ids.astype(np.int64) % _BUCKETS, np.arange(len(ids))
+    _LAST[hashed] = place
+    distinct = hashed[_LAST[hashed] == place]
     return _signs(dimensions)[distinct].sum(axis=0) / np.sqrt(max(1, len(distinct)))
 
 
