@@ -92,11 +92,11 @@ def _repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
+def ngram_ratios(documents: DataFrame, trusted: DataFrame, most_trusted: int = TRUSTED_DOCUMENTS) -> np.ndarray:
     """Log-ratio of trusted to corpus frequency for each n-gram bucket.
 
     ``documents`` needs ``doc_id`` and ``text``; ``trusted`` holds the
-    ``doc_id`` of trusted documents, of which at most ``TRUSTED_DOCUMENTS``
+    ``doc_id`` of trusted documents, of which at most ``most_trusted``
     (the first by hash) are used. The corpus side counts every document.
     Counts are compared with those expected at corpus frequency, both raised by
     ``PRIOR_COUNT``, so rare n-grams say little. Without trusted documents
@@ -107,7 +107,7 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
         .where("trusted_id is not null")
         .distinct()
         .orderBy(F.xxhash64("trusted_id"), "trusted_id")
-        .limit(TRUSTED_DOCUMENTS)
+        .limit(most_trusted)
     )
     counts = (
         documents.select("doc_id", "text")
@@ -144,19 +144,20 @@ def _judged(rows: DataFrame, ratios: np.ndarray, min_score: float) -> DataFrame:
     )
 
 
-def judge_documents(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def judge_documents(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, most_trusted: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """One row per document: word, symbol and repetition counts, score and verdict.
 
     A null or empty text has no words, score 0, and fails the base rules.
     Repeated rows get equal results; other columns of ``documents`` are ignored.
+    Up to ``most_trusted`` of the ``trusted`` documents shape the score.
     """
-    ratios = ngram_ratios(documents, trusted)
+    ratios = ngram_ratios(documents, trusted, most_trusted)
     return _judged(documents.select("doc_id", "text"), ratios, min_score).drop("text")
 
 
-def keep_good_documents(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_good_documents(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, most_trusted: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """The rows of ``documents`` that :func:`judge_documents` keeps, with all their columns."""
-    ratios = ngram_ratios(documents, trusted)
+    ratios = ngram_ratios(documents, trusted, most_trusted)
     rows = documents.select(F.struct("*").alias("document"), "text")
     return _judged(rows, ratios, min_score).where("kept").select("document.*")
 

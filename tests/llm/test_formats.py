@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from salescast.llm import chat, separators, warc
+from salescast.llm import chat, licenses, separators, warc
 from salescast.llm.packing import tokenizer_file
 from salescast.llm.staging import staged
 
@@ -123,3 +123,17 @@ def test_pipeline_keeps_clean_documents(spark, sf_dir):
     assert good.join(kept, "doc_id", "left_anti").count() <= 0.03 * good.count()
     packed = corpus_pipeline.run(spark, sf_dir)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0 < packed.count()
+
+
+def test_nothing_in_nothing_out(spark, tmp_path):
+    """Empty tables give empty results, and the whole pipeline runs on them."""
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    paths = staged(warc.write_archives(warc.with_revisits(pages), str(tmp_path)), "paths")
+    assert warc.archive_report(warc.read_archives(paths)).count() == 0
+    documents = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    assert licenses.scan_licenses(documents).count() == 0
+    files = spark.createDataFrame([], "path string, length long")
+    assert separators.count_tokens(files, 9).count() == 0
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
