@@ -9,10 +9,13 @@ import numpy as np
 
 FIRST_STEP = 0.1
 LAST_STEP = 4e-4
+#: Once its step is below ``SETTLED_STEP`` a valley is left if its error is still ``HOPELESS`` times that of the series' best.
+SETTLED_STEP = 0.02
+HOPELESS = 1.05
 #: A move counts only if it lowers the error by this share, so every search ends.
 LEAST_GAIN = 1e-7
 
-#: Errors of candidates (rows, K, D) for the series numbered by the first argument.
+#: Errors of candidates (rows, K, D) for the series numbered by the first argument; with (1, K, D) they share them.
 Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -48,7 +51,7 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6)
     up to ``starts`` of them are refined, each for itself: a point moves to its best neighbour until none
     is better, then the step shrinks. The best refined point wins.
     """
-    coarse = errors(np.arange(series), np.broadcast_to(grid, (series, *grid.shape)))
+    coarse = errors(np.arange(series), grid[None])
     best = _valleys(np.where(np.isnan(coarse), np.inf, coarse), tuple(len(np.unique(column)) for column in grid.T), starts)
     best[:, 0] = np.maximum(best[:, 0], 0)
     owner, place = np.nonzero(best >= 0)
@@ -57,7 +60,11 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6)
     step = np.full(len(owner), FIRST_STEP)
     polls = _polls(grid.shape[1])
     while (active := np.flatnonzero(step >= LAST_STEP)).size:
-        stuck = active
+        lowest = np.full(series, np.inf)
+        np.minimum.at(lowest, owner, error)
+        hopeless = (step < SETTLED_STEP) & (error > HOPELESS * lowest[owner])
+        step[hopeless] = 0.0
+        stuck = active[~hopeless[active]]
         for moves in polls:
             near = np.clip(point[stuck, None] + step[stuck, None, None] * moves, 0.0, 1.0)
             found = errors(owner[stuck], near)

@@ -14,7 +14,8 @@ summing to zero) are chosen by least squares: for fixed parameters the
 one-step errors are affine in them, so one pass that carries the responses
 to each initial state yields the normal equations. The parameters are
 searched as shares of their bounds, since the best fit often lies on one: a
-coarse grid, then pattern searches from its best points.
+coarse grid, then pattern searches from its best points. The search needs only
+the errors of its candidates, which ``moving_errors`` finds without the states.
 
 Why Python here: with 13 free initial states the closed-form step is a
 13 x 13 linear solve per series and candidate, which Spark's expressions
@@ -33,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from salescast.operators.moving_errors import least_squared_error
 from salescast.operators.search import least_error
 
 PARAM_MIN = 0.0001
@@ -45,7 +47,7 @@ COARSE_GRID = np.array(
 )
 
 # Series fitted together in one NumPy call; bounds memory per task.
-CHUNK = 64
+CHUNK = 256
 
 
 def _parameters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,9 +118,21 @@ def hw_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray, g: np.ndarray,
     }
 
 
+def _error_weights(a: np.ndarray, b: np.ndarray, g: np.ndarray, m: int) -> np.ndarray:
+    """Weights of the past errors in y_t - y_(t-1) - y_(t-m) + y_(t-m-1), from lag 0 to m + 1."""
+    weights = np.zeros((m + 2, *a.shape))
+    weights[1 : m + 1] = b
+    weights[0] = 1.0
+    weights[1] += a - 1
+    weights[m] += g - 1
+    weights[m + 1] = 1 - a - g
+    return weights
+
+
 def hw_search(y: np.ndarray, m: int) -> dict[str, np.ndarray]:
     """Best (alpha, beta, gamma) and fit for each series in ``y`` (S, n)."""
-    best = least_error(lambda rows, x: hw_least_squares(y[rows], *_parameters(x), m)["sse"], COARSE_GRID, len(y))
+    w = np.diff(y[:, m:] - y[:, :-m], axis=1)
+    best = least_error(lambda rows, x: least_squared_error(w[rows], _error_weights(*_parameters(x), m)), COARSE_GRID, len(y))
     params = np.stack(_parameters(best), axis=1)
     final = hw_least_squares(y, *(params[:, i : i + 1] for i in range(3)), m)
     return {k: v[:, 0] for k, v in final.items()} | {"params": params}

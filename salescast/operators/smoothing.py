@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescast.operators.moving_errors import least_squared_error
 from salescast.operators.search import least_error
 from salescast.plans.runtime import ensure_package_on_workers
 
@@ -236,7 +237,12 @@ def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN) -> dict[str, np.ndar
         a = np.clip(x[..., 0], ALPHA_MIN, ALPHA_MAX)
         return a, np.clip(x[..., 1] * a, beta_min, a)
 
-    best = least_error(lambda rows, x: holt_least_squares(y[rows], *parameters(x))["sse"], HOLT_GRID, len(y), HOLT_STARTS)
+    def errors(rows: np.ndarray, x: np.ndarray) -> np.ndarray:
+        a, b = parameters(x)
+        return least_squared_error(w[rows], np.stack([np.ones_like(a), a + b - 2, 1 - a]))
+
+    w = np.diff(y, 2, axis=1)
+    best = least_error(errors, HOLT_GRID, len(y), HOLT_STARTS)
     a, b = parameters(best)
     fit = holt_least_squares(y, a[:, None], b[:, None])
     return {"alpha": a, "beta": b} | {k: v[:, 0] for k, v in fit.items()}
