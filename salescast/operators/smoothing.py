@@ -51,6 +51,10 @@ HOLT_ALPHAS = [0.0, 0.005, 0.01, 0.015, 0.02, 0.025, 0.03, 0.04, 0.05, 0.07, 0.1
 HOLT_GRID = np.array(list(itertools.product(HOLT_ALPHAS, [0.0, 0.02, 0.1, 0.3, 0.6, 0.8, 1.0])))
 HOLT_STARTS = 8
 
+#: Series fitted together, so that a worker's memory doesn't grow with their number.
+_TOGETHER = 256
+
+
 def _clip(c: Column, lo: Column | float, hi: Column | float) -> Column:
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)
     hi_c = hi if isinstance(hi, Column) else F.lit(hi)
@@ -289,8 +293,8 @@ def fit_ses(packed: DataFrame, y: str = "y_train", n: str = "n_train", alpha: fl
 def _add_search(packed: DataFrame, y: str, name: str, fields: list[str], least: int, search: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
     """``packed`` with the fit that ``search`` finds for array ``y`` as struct ``name``, null below ``least`` months.
 
-    Series of equal length are fitted together in NumPy; the other columns pass
-    through as they are.
+    Series of equal length are fitted together in NumPy, a few hundred at a time;
+    the other columns pass through as they are.
     """
     ensure_package_on_workers(packed.sparkSession)
     at = packed.columns.index(y)
@@ -301,10 +305,12 @@ def _add_search(packed: DataFrame, y: str, name: str, fields: list[str], least:
             lengths = np.array([len(v) if v.is_valid else 0 for v in series], int)
             fits = {field: np.full(len(series), np.nan) for field in fields}
             for n in np.unique(lengths[lengths >= least]):
-                rows = np.flatnonzero(lengths == n)
-                found = search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n))
-                for field in fields:
-                    fits[field][rows] = found[field]
+                alike = np.flatnonzero(lengths == n)
+                for first in range(0, len(alike), _TOGETHER):
+                    rows = alike[first : first + _TOGETHER]
+                    found = search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n))
+                    for field in fields:
+                        fits[field][rows] = found[field]
             fit = pa.StructArray.from_arrays([pa.array(fits[field]) for field in fields], fields, mask=pa.array(lengths < least))
             yield pa.RecordBatch.from_arrays([*batch.columns, fit], [*batch.schema.names, name])
 

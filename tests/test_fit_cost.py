@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from salescast.operators import seasonal
+from salescast.operators import seasonal, smoothing
 from salescast.operators.moving_errors import least_squared_error
 
 
@@ -31,3 +31,10 @@ def test_seasonal_search_works_out_the_states_of_the_best_candidate_only(monkeyp
     monkeypatch.setattr(seasonal, "hw_least_squares", counted)
     seasonal.hw_search(np.random.default_rng(1).random((3, 30)), 12)
     assert sum(candidates) == 3
+
+
+def test_series_fitted_together_are_bounded(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "array_repeat(double(id), 9) AS y")
+    sizes = smoothing._add_search(rows, "y", "fit", ["size"], 9, lambda y: {"size": np.full(len(y), float(len(y)))})
+    found = [r.size for r in sizes.select("fit.size").collect()]
+    assert len(found) == 1000 and max(found) <= 256
