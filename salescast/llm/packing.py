@@ -28,7 +28,7 @@ from salescast.llm.tokens import read_tokenizer, word_tokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces handed on at a time, to bound the memory that their ids take.
-_BATCH_PIECES = 2000
+_BATCH_PIECES = 500
 _PIECE = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("task", pa.int32()), ("task_rank", pa.int64())]
 )

@@ -9,7 +9,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Distinct words kept per worker; beyond it the store starts anew, with the same results.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 _LATIN = [c for c in map(chr, range(0xDF, 0x100)) if c.isalpha()]
 _PLAIN_WORD = re.compile(f"([a-z{''.join(_LATIN)}]+)([!-&(-/:-@\\[-`{{-~]*)")
 

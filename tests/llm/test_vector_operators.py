@@ -141,3 +141,11 @@ def test_packing_copies_and_nothing_along_the_curve(spark):
     assert sum(r.length for r in rows) == 500 * rows[0].doc_tokens
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows) and max(r.offset + r.length for r in rows) == 64
     assert curve.pack_along_curve(docs.limit(0), tokenizer_file()).count() == 0
+
+
+def test_tokenizer_keeps_a_bounded_number_of_words():
+    tokenizer = WordTokenizer(read_tokenizer(tokenizer_file()))
+    # Numbers made up for the test, as texts full of rare words hold them.
+    for first in range(0, 300_000, 1000):
+        tokenizer.encode(" ".join(map(str, range(first, first + 1000))))
+    assert len(tokenizer._ids) <= 250_000
