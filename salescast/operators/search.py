@@ -67,7 +67,10 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6)
         stuck = active[~hopeless[active]]
         for moves in polls:
             near = np.clip(point[stuck, None] + step[stuck, None, None] * moves, 0.0, 1.0)
-            found = errors(owner[stuck], near)
+            # Moves against a bound end where shorter ones do, so they are left out.
+            row, move = np.nonzero(((near != point[stuck, None]) | (moves == 0)).all(axis=2))
+            found = np.full(near.shape[:2], np.inf)
+            found[row, move] = errors(owner[stuck[row]], near[row, move][:, None])[:, 0]
             k = np.argmin(found, axis=1)
             least = found[np.arange(len(stuck)), k]
             better = least < error[stuck] * (1 - LEAST_GAIN)

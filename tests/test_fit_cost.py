@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 
 from salescast.operators import seasonal, smoothing
 from salescast.operators.moving_errors import least_squared_error
+from salescast.operators.search import least_error
 
 
 @pytest.mark.parametrize("months", [21, 45, 90])
@@ -38,3 +41,13 @@ def test_series_fitted_together_are_bounded(spark):
     sizes = smoothing._add_search(rows, "y", "fit", ["size"], 9, lambda y: {"size": np.full(len(y), float(len(y)))})
     found = [r.size for r in sizes.select("fit.size").collect()]
     assert len(found) == 1000 and max(found) <= 256
+
+
+def test_search_tries_each_candidate_once_where_moves_meet_a_bound():
+    def errors(rows, x):
+        points = x.reshape(-1, 3)
+        assert len(np.unique(points, axis=0)) == len(points)
+        return 1 + x.sum(axis=2)
+
+    grid = np.array(list(itertools.product([0.0, 0.5, 1.0], repeat=3)))
+    assert least_error(errors, grid, series=1, starts=1).tolist() == [[0.0, 0.0, 0.0]]
