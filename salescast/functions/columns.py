@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,13 +29,13 @@ def is_iso_date(text: Column | str) -> Column:
 def parse_iso_date(text: Column | str, strict: bool = False) -> Column:
     """Parse YYYY-MM-DD text into a ``DateType`` column.
 
-    The shape check keeps only ten-character ISO texts; Spark's strict
-    resolver then rejects impossible days and months. Anything else becomes
+    The shape check keeps only ten-character ISO texts; the cast, much faster
+    than a parse by pattern, then rejects impossible days and months. Anything else becomes
     null. With ``strict=True`` an unparsable non-null text raises an error
     at run time instead, as a typed column in a database would.
     """
     t = _col(text)
-    parsed = F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    parsed = F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
     if strict:
         return F.when(t.isNull() | parsed.isNotNull(), parsed).otherwise(
             F.raise_error(F.concat(F.lit("not a YYYY-MM-DD date: "), t)).cast("date")

@@ -6,7 +6,9 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from salescast.functions.columns import parse_iso_date
 from salescast.operators import seasonal, smoothing
 from salescast.operators.moving_errors import least_squared_error
 from salescast.operators.search import least_error
@@ -51,3 +53,13 @@ def test_search_tries_each_candidate_once_where_moves_meet_a_bound():
 
     grid = np.array(list(itertools.product([0.0, 0.5, 1.0], repeat=3)))
     assert least_error(errors, grid, series=1, starts=1).tolist() == [[0.0, 0.0, 0.0]]
+
+
+def test_dates_are_cast_as_a_parse_by_pattern_would_read_them(spark):
+    days = [f"{y:04}-{m:02}-{d:02}" for y in (0, 1, 4, 1582, 1900, 2000, 2021, 9999) for m in range(14) for d in range(33)]
+    odd = [None, "", "2021-1-1", "2021-01-1T", " 2021-01-1", "2021-01-1 ", "2021-01-01\n", "2021-01-01T", "+021-01-01"]
+    texts = spark.createDataFrame([(t,) for t in days + odd], "t string")
+    shaped = F.when(F.col("t").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("t", "yyyy-MM-dd"))
+    assert texts.where(~parse_iso_date("t").eqNullSafe(shaped)).count() == 0
+    read = texts.select(parse_iso_date("t"))
+    assert "gettimestamp" not in read._jdf.queryExecution().toString().lower()
