@@ -8,7 +8,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Distinct words kept per worker; beyond it the store starts anew, with the same results.
+#: Distinct words kept per worker; beyond it those not met lately go, with the same results.
 KEPT_WORDS = 250_000
 _LATIN = [c for c in map(chr, range(0xDF, 0x100)) if c.isalpha()]
 _PLAIN_WORD = re.compile(f"([a-z{''.join(_LATIN)}]+)([!-&(-/:-@\\[-`{{-~]*)")
@@ -26,7 +26,10 @@ class WordTokenizer:
 
     def __init__(self, spec: str):
         self._tokenizer = Tokenizer.from_str(spec)
+        self._model = self._tokenizer.model
+        # Words met lately, and those met before them.
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         split = lambda s: [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(s)]
         self._letters = {ord(c): "".join(split(c)) for c in _LATIN}
         whole = "".join(_LATIN)
@@ -38,34 +41,42 @@ class WordTokenizer:
 
     def _plain_ids(self, part: str) -> bytes:
         key = part.encode()
-        if key not in self._ids:
-            self._ids[key] = array("I", [t.id for t in self._tokenizer.model.tokenize(part.translate(self._letters))]).tobytes()
-        return self._ids[key]
+        ids = self._ids.get(key) or self._older.get(key)
+        if ids is None:
+            letters = part if part.isascii() else part.translate(self._letters)
+            ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+        self._ids[key] = ids
+        return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        rest = []
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self._ids) + len(words) > KEPT_WORDS // 2:
+            self._ids, self._older = {}, self._ids
         for word in words:
-            match = self._plain and _PLAIN_WORD.fullmatch(word.decode())
-            if match:
-                ids = self._plain_ids(match[1])
-                self._ids[word] = ids + self._plain_ids(match[2]) if match[2] else ids
-            else:
-                rest.append(word)
-        encoded = self._tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)
-        self._ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, encoded))
+            ids = self._older.get(word)
+            if ids is None:
+                text = word.decode()
+                match = self._plain and _PLAIN_WORD.fullmatch(text)
+                if not match:
+                    # One at a time: a batch of a few words would wake a thread for each core.
+                    ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                elif match[2]:
+                    ids = self._plain_ids(match[1]) + self._plain_ids(match[2])
+                else:
+                    ids = self._plain_ids(text)
+            self._ids[word] = ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers (null: none)."""
         raw = (text or "").encode()
         # Lower-casing first saves distinct words, but must not turn text into a special token.
         words = (raw.lower() if self._plain and b"<|" not in raw else raw).split()
-        missing = [w for w in set(words) if w not in self._ids]
-        if missing:
-            if len(self._ids) + len(missing) > KEPT_WORDS:
-                self._ids.clear()
-                missing = list(set(words))
-            self._learn(missing)
-        return b"".join(map(self._ids.__getitem__, words))
+        found = list(map(self._ids.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            self._learn({words[i] for i in new})
+            for i in new:
+                found[i] = self._ids[words[i]]
+        return b"".join(found)
 
 
 @functools.lru_cache(maxsize=1)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from salescast.llm import curve, negatives, whitening
+from salescast.llm import curve, negatives, tokens, whitening
 from salescast.llm.packing import tokenizer_file
 from salescast.llm.tokens import WordTokenizer, read_tokenizer
 
@@ -149,3 +152,16 @@ def test_tokenizer_keeps_a_bounded_number_of_words():
     for first in range(0, 300_000, 1000):
         tokenizer.encode(" ".join(map(str, range(first, first + 1000))))
     assert len(tokenizer._ids) <= 250_000
+
+
+def test_tokenizer_remembers_words_that_keep_coming(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 400)
+    tokenizer, encoded = WordTokenizer(read_tokenizer(tokenizer_file())), []
+    model = tokenizer._model
+    tokenizer._model = SimpleNamespace(tokenize=lambda word: encoded.append(word) or model.tokenize(word))
+    # Rare words made up for the test, each met once.
+    rare = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=4)]
+    for first in range(0, len(rare), 64):
+        tokenizer.encode("common " + " ".join(rare[first : first + 64]))
+        assert len(tokenizer._ids) + len(tokenizer._older) <= 400
+    assert encoded.count("common") == 1 and len(encoded) == len(rare) + 1
