@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,13 +27,15 @@ def is_iso_date(text: Column | str) -> Column:
 def parse_iso_date(text: Column | str, strict: bool = False) -> Column:
     """Parse YYYY-MM-DD text into a ``DateType`` column.
 
-    The shape check keeps only ten-character ISO texts; the cast, much faster
-    than a parse by pattern, then rejects impossible days and months. Anything else becomes
-    null. With ``strict=True`` an unparsable non-null text raises an error
-    at run time instead, as a typed column in a database would.
+    The cast rejects impossible days and months, but also reads shorter texts and
+    blanks or a "T" behind the day. The places of the dashes and a digit at the end rule
+    these out, at less cost than a pattern. Anything else becomes null. With
+    ``strict=True`` an unparsable non-null text raises an error at run time
+    instead, as a typed column in a database would.
     """
     t = _col(text)
-    parsed = F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
+    dashes = (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
+    parsed = F.when((F.length(t) == 10) & dashes & F.substring(t, 10, 1).between("0", "9"), t.try_cast("date"))
     if strict:
         return F.when(t.isNull() | parsed.isNotNull(), parsed).otherwise(
             F.raise_error(F.concat(F.lit("not a YYYY-MM-DD date: "), t)).cast("date")
@@ -47,9 +47,13 @@ def round_units(count: Column | str, as_type: str = "int") -> Column:
     """Round a unit count half away from zero to a whole ``int`` (or ``as_type``).
 
     2.5 gives 3, -0.5 gives -1 and -0.4 gives 0. Null stays null, and so
-    does a value that is not a number or does not fit the type.
+    does a value that is not a number or does not fit the type. The whole part
+    and what it leaves are exact, and much cheaper than Spark's decimal rounding.
     """
-    return F.round(_col(count), 0).try_cast(as_type)
+    c = _col(count)
+    whole = c.try_cast("bigint")
+    rest = c - whole
+    return (whole + F.when(rest >= 0.5, 1).when(rest <= -0.5, -1).otherwise(0)).try_cast(as_type)
 
 
 def valid_units(count: Column | str) -> Column:

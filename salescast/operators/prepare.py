@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.columns import (
+    is_iso_date,
     month_start_of,
     parse_iso_date,
     round_money,
@@ -34,6 +35,9 @@ from salescast.functions.columns import (
 
 TYPED_COLUMNS = ["date", "item_id", "price", "item_count", "loaded_at"]
 
+#: Counts above it, and those that are not a number, do not fit a ``bigint``.
+LARGEST_UNITS = float(2**63 - 1)
+
 REASON_NULL_DATE = "null_date"
 REASON_NULL_ITEM = "null_item"
 REASON_INVALID_COUNT = "invalid_count"
@@ -109,16 +113,14 @@ def counted_units(raw: DataFrame, *carry: str) -> DataFrame:
     Columns: ``item_id``, ``ds`` (first day of the sale month), ``units`` and
     those named in ``carry``. Only these raw columns are read from storage.
     """
-    slim = raw.select("date", "item_id", "item_count", *carry).filter(raw_clean_filter())
-    typed = slim.select(
-        parse_iso_date(F.col("date")).alias("date"),
-        F.col("item_id"),
-        round_units(F.col("item_count"), "bigint").alias("units"),
+    clean = raw_clean_filter() & is_iso_date("date") & (F.col("item_count") <= LARGEST_UNITS)
+    # The filter has checked dates and counts, so typing need not check them a second time.
+    return raw.select("date", "item_id", "item_count", *carry).filter(clean).select(
+        "item_id",
+        month_start_of(F.col("date").try_cast("date")).alias("ds"),
+        round_units("item_count", "bigint").alias("units"),
         *carry,
     )
-    return typed.filter(F.col("date").isNotNull() & (F.col("units") >= 0)).select(
-        "item_id", month_start_of(F.col("date")).alias("ds"), "units", *carry
-    )
 
 
 def type_menu(raw_menu: DataFrame) -> DataFrame:

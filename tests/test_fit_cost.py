@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.functions.columns import parse_iso_date
-from salescast.operators import seasonal, smoothing
+from salescast.functions.columns import parse_iso_date, round_units
+from salescast.operators import prepare, seasonal, smoothing
 from salescast.operators.moving_errors import least_squared_error
 from salescast.operators.search import least_error
 
@@ -63,3 +63,27 @@ def test_dates_are_cast_as_a_parse_by_pattern_would_read_them(spark):
     assert texts.where(~parse_iso_date("t").eqNullSafe(shaped)).count() == 0
     read = texts.select(parse_iso_date("t"))
     assert "gettimestamp" not in read._jdf.queryExecution().toString().lower()
+
+
+def test_blanks_signs_and_other_digits_make_no_date(spark):
+    # All made up for the test; each has ten characters.
+    odd = ["2021-01-1T", "2021-01- 1", "2021- 1-01", " 021-01-01", "-021-01-01", "2021-01-0\u0661", "2021-0\u0661-01", "\u0662021-01-01", "2021-+1-01", "20211-1-01", "2021-1--01"]
+    texts = spark.createDataFrame([(t,) for t in [*odd, "2021-01-01"]], "t string")
+    assert [r.t for r in texts.where(parse_iso_date("t").isNotNull()).collect()] == ["2021-01-01"]
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_units_are_rounded_as_decimal_rounding_would(spark, kind):
+    halves = [k + d for k in (-3, -1, 0, 1, 2, 41, 2**31 - 1, -(2**31), 2**50) for d in (-0.5, -0.4, 0.0, 0.25, 0.49, 0.5)]
+    odd = [None, float("nan"), float("inf"), -float("inf"), 0.49999999999999994, 2.0**52 - 0.5, 2.0**52 + 1, 2.0**53 + 2, 2.0**63, 9.3e18, -9.3e18]
+    counts = spark.createDataFrame([(c,) for c in halves + odd], "c double")
+    assert counts.where(~round_units("c", kind).eqNullSafe(F.round("c", 0).try_cast(kind))).count() == 0
+
+
+def test_sales_lines_are_counted_without_patterns_and_decimals(spark):
+    lines = [("2021-02-28", 1, 2.5), ("2021-02-30", 1, 1.0), (None, 1, 1.0), ("2021-02-1 ", 1, 1.0), ("2021-03-01", None, 1.0)]
+    lines += [("2021-03-31", 2, c) for c in (-0.4, -0.5, None, float("nan"), float("inf"), 3e9)]
+    counted = prepare.counted_units(spark.createDataFrame(lines, "date string, item_id bigint, item_count double"))
+    assert sorted((r.item_id, str(r.ds), r.units) for r in counted.collect()) == [(1, "2021-02-01", 3), (2, "2021-03-01", 0), (2, "2021-03-01", 3_000_000_000)]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" not in plan and "round(" not in plan
