@@ -19,8 +19,8 @@ import numpy as np
 _AT_ONCE = 4096
 
 
-def _block(w: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """``least_squared_error`` of one block: ``w`` (N, S, 1) and ``theta`` (q + 1, S or 1, K)."""
+def _block(w: np.ndarray, theta: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``least_squared_error`` of one block: ``w`` (N, S, 1), ``theta`` (q + 1, S or 1, K) and ``lengths`` (S,)."""
     q, months = len(theta) - 1, len(w)
     u = np.stack([(theta[: q + 1 - lag] * theta[lag:]).sum(axis=0) for lag in range(q + 1)])
     # Both are worked on in place, from month to month one row further down.
@@ -29,10 +29,12 @@ def _block(w: np.ndarray, theta: np.ndarray) -> np.ndarray:
     shape = np.broadcast_shapes(w.shape[1:], theta.shape[1:])
     left = np.zeros((months + q, *shape))
     left[:months] = w
+    shortest = lengths.min()
     total, taken, turned, moved = np.zeros(shape), np.empty((q, *shape)), np.empty_like(u[1:]), np.empty_like(u[1:])
     for t in range(months):
         share = left[t] / u[0]
-        total += left[t] * share
+        # Months are worked off in order, so a shorter series has its whole error once it ends.
+        total += left[t] * share if t < shortest else np.where((t < lengths)[:, None], left[t] * share, 0.0)
         if t + 1 < months:
             left[t + 1 : t + q + 1] -= np.multiply(u[1:], share, out=taken)
             turn = v[t] / u[0]
@@ -42,15 +44,18 @@ def _block(w: np.ndarray, theta: np.ndarray) -> np.ndarray:
     return total
 
 
-def least_squared_error(w: np.ndarray, theta: np.ndarray) -> np.ndarray:
+def least_squared_error(w: np.ndarray, theta: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
     """Least sums of squared errors (S, K) of series with differences ``w`` (S, N).
 
     ``theta`` (q + 1, S, K) holds the weights of each series' candidates, from
-    theta_0 = 1; with (q + 1, 1, K) all series share them.
+    theta_0 = 1; with (q + 1, 1, K) all series share them. With ``lengths`` (S,) only
+    so many differences of each series count; series of like length should be neighbours.
     """
+    lengths = np.full(len(w), w.shape[1]) if lengths is None else lengths
     rows = max(1, _AT_ONCE // theta.shape[2])
     found = np.empty((len(w), theta.shape[2]))
     for first in range(0, len(w), rows):
         part = slice(first, first + rows)
-        found[part] = _block(w[part].T[:, :, None], theta if theta.shape[1] == 1 else theta[:, part])
+        months = w[part, : lengths[part].max()].T[:, :, None]
+        found[part] = _block(months, theta if theta.shape[1] == 1 else theta[:, part], lengths[part])
     return found

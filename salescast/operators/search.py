@@ -15,6 +15,9 @@ HOPELESS = 1.05
 #: A move counts only if it lowers the error by this share, so every search ends.
 LEAST_GAIN = 1e-7
 
+#: Candidates worked out together while points are refined, so that memory doesn't grow with the number of series.
+_AT_ONCE = 4096
+
 #: Errors of candidates (rows, K, D) for the series numbered by the first argument; with (1, K, D) they share them.
 Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -43,6 +46,15 @@ def _valleys(coarse: np.ndarray, shape: tuple[int, ...], most: int) -> np.ndarra
     return np.where(np.isfinite(np.take_along_axis(ranked, best, axis=1)), best * values.shape[3] + inner, -1)
 
 
+def _errors_of(errors: Errors, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Errors (P,) of one point (P, D) for each of the series ``rows``, some at a time."""
+    found = np.empty(len(rows))
+    for first in range(0, len(rows), _AT_ONCE):
+        part = slice(first, first + _AT_ONCE)
+        found[part] = errors(rows[part], points[part, None])[:, 0]
+    return found
+
+
 def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6) -> np.ndarray:
     """The best point of the unit cube for each of ``series`` series.
 
@@ -70,7 +82,7 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6)
             # Moves against a bound end where shorter ones do, so they are left out.
             row, move = np.nonzero(((near != point[stuck, None]) | (moves == 0)).all(axis=2))
             found = np.full(near.shape[:2], np.inf)
-            found[row, move] = errors(owner[stuck[row]], near[row, move][:, None])[:, 0]
+            found[row, move] = _errors_of(errors, owner[stuck[row]], near[row, move])
             k = np.argmin(found, axis=1)
             least = found[np.arange(len(stuck)), k]
             better = least < error[stuck] * (1 - LEAST_GAIN)
@@ -84,3 +96,18 @@ def least_error(errors: Errors, grid: np.ndarray, series: int, starts: int = 6)
     winner = np.zeros((*best.shape, grid.shape[1]))
     winner[owner, place] = point
     return winner[np.arange(series), np.argmin(refined, axis=1)]
+
+
+def fit_alike(fit: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]], y: np.ndarray, lengths: np.ndarray, most: int = 256) -> dict[str, np.ndarray]:
+    """Results of ``fit(rows, series)`` for series of equal length, at most ``most`` at a time, put together.
+
+    ``y`` (S, N) holds series of ``lengths`` (S,) months, filled up at the end.
+    """
+    found: dict[str, np.ndarray] = {}
+    for n in np.unique(lengths):
+        alike = np.flatnonzero(lengths == n)
+        for first in range(0, len(alike), most):
+            rows = alike[first : first + most]
+            for name, values in fit(rows, y[rows, :n]).items():
+                found.setdefault(name, np.empty((len(y), *values.shape[1:])))[rows] = values
+    return found

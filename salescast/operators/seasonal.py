@@ -1,4 +1,4 @@
-"""Additive Holt-Winters fitted per series with ``mapInPandas``.
+"""Additive Holt-Winters fitted per series.
 
 Model, period m (12 for months)::
 
@@ -20,7 +20,7 @@ the errors of its candidates, which ``moving_errors`` finds without the states.
 Why Python here: with 13 free initial states the closed-form step is a
 13 x 13 linear solve per series and candidate, which Spark's expressions
 cannot state. Each Arrow batch of packed series is fitted with NumPy,
-vectorised across all series of the batch and all candidates at once;
+vectorised across many series and all candidates at once;
 Spark supplies the partitioning (see ``series.spread``), the retries and
 the storage of the results.
 """
@@ -30,12 +30,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from salescast.operators.moving_errors import least_squared_error
-from salescast.operators.search import least_error
+from salescast.operators.search import fit_alike, least_error
+from salescast.operators.smoothing import Search, add_searches
 
 PARAM_MIN = 0.0001
 PARAM_MAX = 0.9999
@@ -46,9 +46,6 @@ COARSE_GRID = np.array(
     list(itertools.product([0.0, 0.02, 0.04, 0.08, 0.15, 0.3, 0.5, 0.75, 1.0], [0.0, 0.03, 0.2, 0.6, 1.0], [0.0, 0.1, 0.3, 0.6, 1.0]))
 )
 
-# Series fitted together in one NumPy call; bounds memory per task.
-CHUNK = 256
-
 
 def _parameters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """alpha, beta and gamma of points in the unit cube, whose edges are the bounds."""
@@ -129,12 +126,19 @@ def _error_weights(a: np.ndarray, b: np.ndarray, g: np.ndarray, m: int) -> np.nd
     return weights
 
 
-def hw_search(y: np.ndarray, m: int) -> dict[str, np.ndarray]:
-    """Best (alpha, beta, gamma) and fit for each series in ``y`` (S, n)."""
+def hw_search(y: np.ndarray, m: int, lengths: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Best (alpha, beta, gamma) and fit for each series in ``y`` (S, n).
+
+    Series may have different ``lengths`` (S,), filled up at the end.
+    """
+    lengths = np.full(len(y), y.shape[1]) if lengths is None else lengths
     w = np.diff(y[:, m:] - y[:, :-m], axis=1)
-    best = least_error(lambda rows, x: least_squared_error(w[rows], _error_weights(*_parameters(x), m)), COARSE_GRID, len(y))
-    params = np.stack(_parameters(best), axis=1)
-    final = hw_least_squares(y, *(params[:, i : i + 1] for i in range(3)), m)
+
+    def errors(rows: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return least_squared_error(w[rows], _error_weights(*_parameters(x), m), lengths[rows] - m - 1)
+
+    params = np.stack(_parameters(least_error(errors, COARSE_GRID, len(y))), axis=1)
+    final = fit_alike(lambda rows, part: hw_least_squares(part, *(params[rows, i : i + 1] for i in range(3)), m), y, lengths)
     return {k: v[:, 0] for k, v in final.items()} | {"params": params}
 
 
@@ -149,18 +153,7 @@ def hw_fixed(y: np.ndarray, alpha: float, beta: float, gamma: float, m: int) ->
     return out
 
 
-HW_FIT_TYPE = T.StructType(
-    [
-        T.StructField("alpha", T.DoubleType()),
-        T.StructField("beta", T.DoubleType()),
-        T.StructField("gamma", T.DoubleType()),
-        T.StructField("sse", T.DoubleType()),
-        T.StructField("level", T.DoubleType()),
-        T.StructField("trend", T.DoubleType()),
-        T.StructField("season", T.ArrayType(T.DoubleType())),
-        T.StructField("init", T.ArrayType(T.DoubleType())),
-    ]
-)
+HW_FIELDS = ["alpha", "beta", "gamma", "sse", "level", "trend", "season", "init"]
 
 
 def fit_holt_winters(
@@ -180,45 +173,14 @@ def fit_holt_winters(
     = (alpha, beta, gamma) only the initial states are estimated. ``carry``
     columns pass through unchanged, so callers need no join back.
     """
-    from salescast.plans.runtime import ensure_package_on_workers
-
-    ensure_package_on_workers(packed.sparkSession)
-    carry = carry or []
-    passed = keys + carry
-    fields = [packed.schema[k] for k in passed]
-    out_schema = T.StructType(fields + [T.StructField("hw", HW_FIT_TYPE)])
-    source = packed.select(*passed, packed[y].alias("_y")).where(f"size(_y) >= {int(min_length)}")
-
-    def fit_batches(batches):
-        for pdf in batches:
-            yield _fit_frame(pdf, passed, period, params)
-
-    return source.mapInPandas(fit_batches, out_schema)
-
-
-def _fit_frame(pdf: pd.DataFrame, keys: list[str], period: int, params) -> pd.DataFrame:
-    if pdf.empty:
-        return pd.DataFrame({**{k: pdf[k] for k in keys}, "hw": []})
-    lengths = pdf["_y"].map(len).to_numpy()
-    records: list[dict | None] = [None] * len(pdf)
-    for n in np.unique(lengths):
-        where = np.flatnonzero(lengths == n)
-        for start in range(0, len(where), CHUNK):
-            part = where[start : start + CHUNK]
-            y = np.stack([np.asarray(pdf["_y"].iat[i], dtype=float) for i in part])
-            fit = hw_search(y, period) if params is None else hw_fixed(y, *params, period)
-            for j, i in enumerate(part):
-                a, b, g = fit["params"][j]
-                records[i] = {
-                    "alpha": float(a),
-                    "beta": float(b),
-                    "gamma": float(g),
-                    "sse": float(fit["sse"][j]),
-                    "level": float(fit["level"][j]),
-                    "trend": float(fit["trend"][j]),
-                    "season": [float(v) for v in fit["season"][j]],
-                    "init": [float(v) for v in fit["init"][j]],
-                }
-    out = {k: pdf[k].to_numpy() for k in keys}
-    out["hw"] = records
-    return pd.DataFrame(out)
+    passed = [*keys, *(carry or [])]
+    source = packed.select(*dict.fromkeys([*passed, y])).where(F.size(y) >= min_length)
+
+    def find(series: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
+        if params is None:
+            fit = hw_search(series, period, lengths)
+        else:
+            fit = fit_alike(lambda _, part: hw_fixed(part, *params, period), series, lengths)
+        return dict(zip(("alpha", "beta", "gamma"), fit.pop("params").T)) | fit
+
+    return add_searches(source, y, [Search("hw", HW_FIELDS, min_length, find, ("season", "init"))]).select(*passed, "hw")

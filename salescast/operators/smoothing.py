@@ -2,7 +2,7 @@
 
 With given parameters a fit is an expression over the packed series row
 (``aggregate``). Searches for the parameters run in NumPy over Arrow batches,
-all series of equal length together. Neither shuffles, and the cost grows
+many series together. Neither shuffles, and the cost grows
 linearly with the number of series.
 
 Least-squares initial states. For fixed smoothing parameters the one-step
@@ -27,15 +27,17 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescast.operators.moving_errors import least_squared_error
-from salescast.operators.search import least_error
+from salescast.operators.search import fit_alike, least_error
 from salescast.plans.runtime import ensure_package_on_workers
 
 ALPHA_MIN = 0.0001
@@ -51,8 +53,9 @@ HOLT_ALPHAS = [0.0, 0.005, 0.01, 0.015, 0.02, 0.025, 0.03, 0.04, 0.05, 0.07, 0.1
 HOLT_GRID = np.array(list(itertools.product(HOLT_ALPHAS, [0.0, 0.02, 0.1, 0.3, 0.6, 0.8, 1.0])))
 HOLT_STARTS = 8
 
-#: Series fitted together, so that a worker's memory doesn't grow with their number.
-_TOGETHER = 256
+#: Series searched together at most, so that a worker's memory doesn't grow with their number. Late steps of a
+#: search move few points but take almost as long as others, so smaller groups cost more time.
+_TOGETHER = 2048
 
 
 def _clip(c: Column, lo: Column | float, hi: Column | float) -> Column:
@@ -234,8 +237,12 @@ def holt_least_squares(y: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str,
     }
 
 
-def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN) -> dict[str, np.ndarray]:
-    """Least-squares Holt fit of each series in ``y`` (S, n) over alpha and beta_min <= beta <= alpha."""
+def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN, lengths: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Least-squares Holt fit of each series in ``y`` (S, n) over alpha and beta_min <= beta <= alpha.
+
+    Series may have different ``lengths`` (S,), filled up at the end.
+    """
+    lengths = np.full(len(y), y.shape[1]) if lengths is None else lengths
 
     def parameters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         a = np.clip(x[..., 0], ALPHA_MIN, ALPHA_MAX)
@@ -243,12 +250,12 @@ def holt_search(y: np.ndarray, beta_min: float = ALPHA_MIN) -> dict[str, np.ndar
 
     def errors(rows: np.ndarray, x: np.ndarray) -> np.ndarray:
         a, b = parameters(x)
-        return least_squared_error(w[rows], np.stack([np.ones_like(a), a + b - 2, 1 - a]))
+        return least_squared_error(w[rows], np.stack([np.ones_like(a), a + b - 2, 1 - a]), lengths[rows] - 2)
 
     w = np.diff(y, 2, axis=1)
     best = least_error(errors, HOLT_GRID, len(y), HOLT_STARTS)
     a, b = parameters(best)
-    fit = holt_least_squares(y, a[:, None], b[:, None])
+    fit = fit_alike(lambda rows, part: holt_least_squares(part, a[rows, None], b[rows, None]), y, lengths)
     return {"alpha": a, "beta": b} | {k: v[:, 0] for k, v in fit.items()}
 
 
@@ -290,43 +297,91 @@ def fit_ses(packed: DataFrame, y: str = "y_train", n: str = "n_train", alpha: fl
     return add_ses_search(enough, y) if alpha is None else enough.withColumn("ses", ses_pass(F.col(y), F.lit(float(alpha))))
 
 
-def _add_search(packed: DataFrame, y: str, name: str, fields: list[str], least: int, search: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
-    """``packed`` with the fit that ``search`` finds for array ``y`` as struct ``name``, null below ``least`` months.
-
-    Series of equal length are fitted together in NumPy, a few hundred at a time;
-    the other columns pass through as they are.
+class Search(NamedTuple):
+    """How a model's parameters are found for many series at once."""
+
+    name: str
+    #: Numbers of the fit, or arrays of numbers, by name.
+    fields: list[str]
+    #: Months a series needs.
+    least: int
+    #: Fits of series (S, N), filled up at the end, of given lengths (S,).
+    find: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
+    arrays: tuple[str, ...] = ()
+
+
+def _column(values: np.ndarray) -> pa.Array:
+    """Numbers (S,), or arrays of numbers (S, N), as a column."""
+    if values.ndim == 1:
+        return pa.array(values)
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
+def _fits(series: pa.Array, search: Search) -> pa.StructArray:
+    """The fit of each of the ``series``, null if it is too short."""
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(series), 0))
+    # Neighbours of like length waste no work on months that only the longer one has.
+    order = np.argsort(lengths, kind="stable")
+    order = order[lengths[order] >= search.least]
+    fits = {field: np.empty((len(series), 0) if field in search.arrays else len(series)) for field in search.fields}
+    for first in range(0, len(order), _TOGETHER):
+        rows = order[first : first + _TOGETHER]
+        months = lengths[rows]
+        y = np.zeros((len(rows), months.max()))
+        y[np.arange(y.shape[1]) < months[:, None]] = series.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False)
+        for field, values in search.find(y, months).items():
+            if not first:
+                fits[field] = np.empty((len(series), *values.shape[1:]))
+            fits[field][rows] = values
+    return pa.StructArray.from_arrays([_column(fits[field]) for field in search.fields], search.fields, mask=pa.array(lengths < search.least))
+
+
+def add_searches(packed: DataFrame, y: str, searches: list[Search]) -> DataFrame:
+    """``packed`` with the fit that each search finds for array ``y`` as a struct of its name, null for short series.
+
+    All models are fitted in one pass, so a task needs one Python worker. The
+    other columns pass through as they are.
     """
     ensure_package_on_workers(packed.sparkSession)
     at = packed.columns.index(y)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            series = batch.column(at)
-            lengths = np.array([len(v) if v.is_valid else 0 for v in series], int)
-            fits = {field: np.full(len(series), np.nan) for field in fields}
-            for n in np.unique(lengths[lengths >= least]):
-                alike = np.flatnonzero(lengths == n)
-                for first in range(0, len(alike), _TOGETHER):
-                    rows = alike[first : first + _TOGETHER]
-                    found = search(np.array(series.take(pa.array(rows)).flatten(), float).reshape(-1, n))
-                    for field in fields:
-                        fits[field][rows] = found[field]
-            fit = pa.StructArray.from_arrays([pa.array(fits[field]) for field in fields], fields, mask=pa.array(lengths < least))
-            yield pa.RecordBatch.from_arrays([*batch.columns, fit], [*batch.schema.names, name])
-
-    fit_type = T.StructType([T.StructField(field, T.DoubleType()) for field in fields])
-    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, T.StructField(name, fit_type)]))
+            fits = [_fits(batch.column(at), search) for search in searches]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *fits], [*batch.schema.names, *[search.name for search in searches]])
+
+    def fit_type(search: Search) -> T.StructType:
+        return T.StructType([T.StructField(f, T.ArrayType(T.DoubleType()) if f in search.arrays else T.DoubleType()) for f in search.fields])
+
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, *[T.StructField(s.name, fit_type(s)) for s in searches]]))
+
+
+def _alike(search: Callable[[np.ndarray], dict[str, np.ndarray]]) -> Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]:
+    """``search`` for series of equal length, a few hundred at a time, made to take series of any lengths."""
+    return lambda y, lengths: fit_alike(lambda _, part: search(part), y, lengths)
+
+
+def _add_search(packed: DataFrame, y: str, name: str, fields: list[str], least: int, search: Callable[[np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
+    """``packed`` with the fit that ``search`` finds for array ``y`` as struct ``name``, null below ``least`` months."""
+    return add_searches(packed, y, [Search(name, fields, least, _alike(search))])
+
+
+def _holt(beta_min: float) -> Search:
+    fields = ["alpha", "beta", "l0", "b0", "sse", "level", "trend"]
+    return Search("holt", fields, HOLT_MIN_LENGTH, lambda series, lengths: holt_search(series, beta_min, lengths))
+
+
+SES_FIELDS = ["alpha", "l0", "sse", "level"]
 
 
 def add_ses_search(packed: DataFrame, y: str) -> DataFrame:
     """``packed`` with the estimated SES fit of array ``y`` as struct ``ses``, null below 7 months."""
-    return _add_search(packed, y, "ses", ["alpha", "l0", "sse", "level"], SES_MIN_LENGTH, ses_search)
+    return _add_search(packed, y, "ses", SES_FIELDS, SES_MIN_LENGTH, ses_search)
 
 
 def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> DataFrame:
     """``packed`` with the estimated Holt fit of array ``y`` as struct ``holt``, null below 9 months."""
-    fields = ["alpha", "beta", "l0", "b0", "sse", "level", "trend"]
-    return _add_search(packed, y, "holt", fields, HOLT_MIN_LENGTH, lambda series: holt_search(series, beta_min))
+    return add_searches(packed, y, [_holt(beta_min)])
 
 
 def fit_holt(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,23 @@ def test_series_fitted_together_are_bounded(spark):
     assert len(found) == 1000 and max(found) <= 256
 
 
+def test_series_of_any_length_are_searched_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    series = [rng.poisson(20, n).astype(float) for n in range(21, 46)]
+    searches, search = [], smoothing.least_error
+    for module in (smoothing, seasonal):
+        monkeypatch.setattr(module, "least_error", lambda errors, grid, count, *more: searches.append(count) or search(errors, grid, count, *more))
+    holt = smoothing.Search("holt", ["alpha", "beta", "sse"], 9, lambda y, n: smoothing.holt_search(y, lengths=n))
+    seasons = smoothing.Search("hw", ["sse", "season"], 21, lambda y, n: seasonal.hw_search(y, 12, n), ("season",))
+    together = [smoothing._fits(pa.array([None, [1.0], *series[::-1]]), s).to_pylist() for s in (holt, seasons)]
+    assert searches == [25, 25] and all(fits[:2] == [None, None] for fits in together)
+    for y, trend, season in zip(series[::-1], together[0][2:], together[1][2:]):
+        alone = smoothing.holt_search(y[None])
+        assert trend == pytest.approx({k: alone[k][0] for k in trend})
+        alone = seasonal.hw_search(y[None], 12)
+        assert season["sse"] == pytest.approx(alone["sse"][0]) and season["season"] == pytest.approx(alone["season"][0])
+
+
 def test_search_tries_each_candidate_once_where_moves_meet_a_bound():
     def errors(rows, x):
         points = x.reshape(-1, 3)
