@@ -384,6 +384,12 @@ def add_holt_search(packed: DataFrame, y: str, beta_min: float = ALPHA_MIN) -> D
     return add_searches(packed, y, [_holt(beta_min)])
 
 
+def fit_ses_and_holt(packed: DataFrame, y: str = "y_train", n: str = "n_train", beta_min: float = ALPHA_MIN) -> DataFrame:
+    """Add structs ``ses`` and ``holt`` (null below 9 months) to rows with enough months for SES."""
+    ses = Search("ses", SES_FIELDS, SES_MIN_LENGTH, _alike(ses_search))
+    return add_searches(packed.where(F.col(n) >= SES_MIN_LENGTH), y, [ses, _holt(beta_min)])
+
+
 def fit_holt(
     packed: DataFrame,
     y: str = "y_train",

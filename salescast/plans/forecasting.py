@@ -141,7 +141,7 @@ def _fit_both(split: DataFrame, beta_min: float = smoothing.ALPHA_MIN) -> DataFr
     Fit frames hold one row per series and are checkpointed, so each fit
     runs once however many outputs read it.
     """
-    return reliable_checkpoint(smoothing.fit_holt(smoothing.fit_ses(split), beta_min=beta_min, keep_short=True))
+    return reliable_checkpoint(smoothing.fit_ses_and_holt(split, beta_min=beta_min))
 
 
 def _fit_ses(split: DataFrame, alpha: float | None = None) -> DataFrame:

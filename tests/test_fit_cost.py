@@ -13,6 +13,7 @@ from salescast.functions.columns import parse_iso_date, round_units
 from salescast.operators import prepare, seasonal, smoothing
 from salescast.operators.moving_errors import least_squared_error
 from salescast.operators.search import least_error
+from salescast.plans import forecasting
 
 
 @pytest.mark.parametrize("months", [21, 45, 90])
@@ -105,3 +106,11 @@ def test_sales_lines_are_counted_without_patterns_and_decimals(spark):
     assert sorted((r.item_id, str(r.ds), r.units) for r in counted.collect()) == [(1, "2021-02-01", 3), (2, "2021-03-01", 0), (2, "2021-03-01", 3_000_000_000)]
     plan = counted._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "rlike" not in plan and "round(" not in plan
+
+
+def test_both_smoothing_models_are_fitted_by_one_python_worker(spark, monkeypatch):
+    monkeypatch.setattr(forecasting, "reliable_checkpoint", lambda frame: frame)
+    split = spark.range(3).selectExpr("id AS item_id", "int(6 + 2 * id) AS n_train", "transform(sequence(1, int(6 + 2 * id)), t -> double(t * t)) AS y_train")
+    fitted = forecasting._fit_both(split)
+    assert fitted._jdf.queryExecution().optimizedPlan().toString().lower().count("mapinarrow") == 1
+    assert [(r.item_id, r.ses is None, r.holt is None) for r in fitted.orderBy("item_id").collect()] == [(1, False, True), (2, False, False)]
