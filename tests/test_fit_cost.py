@@ -64,6 +64,13 @@ def test_series_of_any_length_are_searched_together(monkeypatch):
         assert season["sse"] == pytest.approx(alone["sse"][0]) and season["season"] == pytest.approx(alone["season"][0])
 
 
+def test_series_searched_together_are_bounded_for_any_lengths():
+    series = pa.array([[1.0] * (9 + i % 7) for i in range(5000)])
+    search = smoothing.Search("fit", ["size"], 9, lambda y, lengths: {"size": np.full(len(y), float(len(y)))})
+    sizes = [fit["size"] for fit in smoothing._fits(series, search).to_pylist()]
+    assert len(sizes) == 5000 and max(sizes) <= 2048
+
+
 def test_search_tries_each_candidate_once_where_moves_meet_a_bound():
     def errors(rows, x):
         points = x.reshape(-1, 3)
